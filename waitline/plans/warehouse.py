@@ -1,0 +1,32 @@
+"""Location of the tables this library writes.
+
+A warehouse folder holds the raw tables (date-partitioned Parquet), the
+quarantine tables and the published marts. A raw table is either a plain
+folder that ingestion appends to, or, after a full rebuild, a published
+version (see ``waitline.sources.storage``) that appends then extend.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitline import schemas
+from waitline.sources import storage
+
+QUARANTINE_LIVE = "quarantine_live_payloads"
+QUARANTINE_WEATHER = "quarantine_weather_payloads"
+
+
+def table_location(spark: SparkSession, warehouse: str, name: str) -> str:
+    base = f"{warehouse.rstrip('/')}/{name}"
+    version = storage.current_version(spark, base)
+    return storage.version_path(base, version) if version else base
+
+
+def read_raw(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """Read a raw table of the warehouse with its fixed schema (empty if absent)."""
+    schema = schemas.RAW_SCHEMAS[name]
+    path = table_location(spark, warehouse, name)
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
