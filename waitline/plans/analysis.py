@@ -151,3 +151,21 @@ def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
     return quality.data_quality_report(i.raw_wait_times, i.parks)
+
+
+def ride_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    from waitline.operators import models
+    i = Inputs(spark, tables_dir)
+    return models.ride_profile_clusters(i.raw_wait_times, i.parks, k)
+
+
+def wait_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from waitline.operators import models
+    i = Inputs(spark, tables_dir)
+    return models.wait_predictor(i.raw_wait_times, i.raw_weather, i.parks)
+
+
+def wait_distribution_sample(spark: SparkSession, tables_dir: str, per_park: int = 500) -> DataFrame:
+    from waitline.operators import models
+    i = Inputs(spark, tables_dir)
+    return models.wait_distribution_sample(i.raw_wait_times, i.parks, per_park)

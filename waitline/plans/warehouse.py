@@ -23,10 +23,37 @@ def table_location(spark: SparkSession, warehouse: str, name: str) -> str:
     return storage.version_path(base, version) if version else base
 
 
-def read_raw(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read a raw table of the warehouse with its fixed schema (empty if absent)."""
+STREAM_SEGMENT = "_stream"
+
+
+def stream_segment(warehouse: str, name: str) -> str:
+    """Folder a streaming file sink appends ``name`` to (its own commit log)."""
+    return f"{warehouse.rstrip('/')}/{STREAM_SEGMENT}/{name}"
+
+
+def read_raw(spark: SparkSession, warehouse: str, name: str, base_dir: str | None = None) -> DataFrame:
+    """Read a raw table with its fixed schema: the batch-written segment (or
+    ``base_dir``'s table when given) plus the streamed segment.
+
+    The streamed segment is read by its folder, so only files committed in
+    the sink's log are visible. An absent table reads as empty.
+    """
+    from waitline.sources.tables import read_table
     schema = schemas.RAW_SCHEMAS[name]
-    path = table_location(spark, warehouse, name)
-    if not storage.exists(spark, path):
+    cols = schema.fieldNames()
+    parts = []
+    if base_dir is not None:
+        parts.append(read_table(spark, base_dir, name).select(*cols))
+    else:
+        path = table_location(spark, warehouse, name)
+        if storage.exists(spark, path):
+            parts.append(spark.read.schema(schema).parquet(path).select(*cols))
+    seg = stream_segment(warehouse, name)
+    if storage.exists(spark, seg):
+        parts.append(spark.read.schema(schema).parquet(seg).select(*cols))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
