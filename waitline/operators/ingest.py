@@ -45,8 +45,15 @@ WEATHER_INTEGER_FIELDS = {"relative_humidity_2m", "weather_code"}
 
 
 def parse_documents(envelopes: DataFrame) -> DataFrame:
-    """Add ``doc``: the body parsed as VARIANT (NULL when it is not JSON)."""
-    return envelopes.withColumn("doc", F.try_parse_json("body"))
+    """Add ``doc``: the body parsed as VARIANT (NULL when it is not JSON).
+
+    The parsed value comes out of a one-row generator. Filters on checks
+    derived from ``doc`` then stop above the generator instead of being
+    pushed below it with the parse inlined into every reference, so each
+    document is parsed exactly once.
+    """
+    parsed = F.inline(F.array(F.struct(F.try_parse_json("body").alias("doc"))))
+    return envelopes.select(*envelopes.columns, parsed)
 
 
 def _is_object(doc: Column) -> Column:
