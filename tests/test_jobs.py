@@ -114,3 +114,23 @@ def test_park_hourly_stream_matches_batch(spark, sf_small, scratch):
     got = boards.run_park_hourly_stats(spark, raw_file, parks, f"{scratch}/state", f"{scratch}/upd", f"{scratch}/ck")
     want = marts.hourly_operating_waits(staging.stg_wait_times(spark.read.parquet(raw_file), parks))
     assert numeric_equal(spark_rows(got.drop("polls")), spark_rows(want))
+
+
+def test_hourly_run_rerun_appends_nothing(spark, sf_small, scratch):
+    from waitline.plans import streams
+    first = {r.target: r.rows_after for r in streams.hourly_run(spark, sf_small, warehouse=f"{scratch}/wh").collect()}
+    again = {r.target: r.rows_after for r in streams.hourly_run(spark, sf_small, warehouse=f"{scratch}/wh").collect()}
+    assert first == again
+    raw = spark.read.parquet(os.path.join(sf_small, "raw_wait_times.parquet")).count()
+    assert first["raw_wait_times"] > raw
+
+
+def test_rebuild_replay_is_idempotent(spark, sf_small, scratch):
+    from waitline.plans import ingest as ingest_plans
+    a = ingest_plans.rebuild_raw_from_landing(spark, sf_small, warehouse=f"{scratch}/wh")
+    rows_a = spark_rows(a)
+    b = ingest_plans.rebuild_raw_from_landing(spark, sf_small, warehouse=f"{scratch}/wh")
+    assert spark_rows(b) == rows_a
+    live = spark.read.parquet(os.path.join(sf_small, "live_payloads.parquet"))
+    once = live.dropDuplicates(["park_id", "collected_at", "body"])
+    assert len(rows_a) == ingest.wait_rows(once).count()
