@@ -30,8 +30,9 @@ WEATHER = [
     (ts(4, 6, 10, 31), 84.9, 70, 0.2, 95, 20.0),
     (ts(4, 5, 12, 1), None, None, None, None, None),
 ]
-PARKS = [("p0", "Magic Kingdom", "UTC"), ("p1", "EPCOT", "UTC"), ("p2", "Hollywood Studios", "UTC"),
-         ("p3", "Animal Kingdom", "UTC")]
+# Made-up park directory for the test.
+PARKS = [("p0", "North Park", "UTC"), ("p1", "East Park", "UTC"), ("p2", "South Park", "UTC"),
+         ("p3", "West Park", "UTC")]
 
 
 def frames(spark):
@@ -47,9 +48,9 @@ def test_park_mart(spark):
     got = {(r.park_name, r.hour_collected.hour): (r.total_rides, r.avg_wait_minutes, r.max_wait_minutes,
                                                   r.min_wait_minutes, r.rides_operating, r.rides_closed)
            for r in marts.mart_wait_times_by_park(stg, AS_OF).collect()}
-    assert got == {("EPCOT", 11): (1, 20.0, 20, 20, 0, 0), ("Magic Kingdom", 11): (2, 7.5, 15, 0, 1, 1),
-                   (None, 11): (1, 30.0, 30, 30, 1, 0), ("Magic Kingdom", 10): (2, 61.666667, 65, 60, 3, 0),
-                   ("EPCOT", 12): (1, 10.0, 10, 10, 1, 0)}
+    assert got == {("East Park", 11): (1, 20.0, 20, 20, 0, 0), ("North Park", 11): (2, 7.5, 15, 0, 1, 1),
+                   (None, 11): (1, 30.0, 30, 30, 1, 0), ("North Park", 10): (2, 61.666667, 65, 60, 3, 0),
+                   ("East Park", 12): (1, 10.0, 10, 10, 1, 0)}
 
 
 def test_ride_mart_and_top(spark):
@@ -68,9 +69,9 @@ def test_weather_mart_and_summaries(spark):
     wm = marts.mart_weather_vs_wait_times(stg, wx)
     rows = sorted(((r.wait_hour.isoformat(), r.park_name or "", r.avg_wait_minutes, r.temperature_f,
                     r.weather_condition, r.temp_category) for r in wm.collect()), key=str)
-    assert ("2026-04-06T10:00:00", "Magic Kingdom", 61.666667, 85.0, "CLOUDY", "HOT") in rows
-    assert ("2026-04-06T10:00:00", "Magic Kingdom", 61.666667, 84.9, "RAINY", "WARM") in rows
-    assert ("2026-04-05T12:00:00", "EPCOT", 50.0, None, "CLEAR", "COOL") in rows
+    assert ("2026-04-06T10:00:00", "North Park", 61.666667, 85.0, "CLOUDY", "HOT") in rows
+    assert ("2026-04-06T10:00:00", "North Park", 61.666667, 84.9, "RAINY", "WARM") in rows
+    assert ("2026-04-05T12:00:00", "East Park", 50.0, None, "CLEAR", "COOL") in rows
     latest = reports.latest_conditions(wm).collect()
     assert len(latest) == 1 and latest[0].temperature_f is None
     park_mart = marts.mart_wait_times_by_park(stg, AS_OF)
@@ -78,9 +79,9 @@ def test_weather_mart_and_summaries(spark):
     assert (k.total_snapshots, k.peak_wait_minutes, k.parks_tracked) == (5, 65, 2)
     assert abs(k.avg_wait_minutes - 25.8333334) < 1e-9
     rank = reports.park_ranking(park_mart).collect()
-    assert [r.park_name for r in rank] == ["Magic Kingdom", "EPCOT"]
+    assert [r.park_name for r in rank] == ["North Park", "East Park"]
     assert abs(rank[0].avg_wait_minutes - 34.5833335) < 1e-9
-    series = reports.park_temperature_series(wm, "Magic Kingdom").count()
+    series = reports.park_temperature_series(wm, "North Park").count()
     assert series == 2
     metrics = {r.metric: r.value for r in reports.dashboard_metrics(park_mart, latest_conditions_of(wm)).collect()}
     assert metrics["total_snapshots"] == "5" and metrics["peak_wait"] == "65 min"
