@@ -41,3 +41,39 @@ def test_trailing_window(spark):
         window = [r[2] for r in data if r[0] == k and t - dt.timedelta(days=1) < r[1] <= t]
         avg, n = got[(k, t.replace(tzinfo=None), v)]
         assert n == len(window) and abs(avg - sum(window) / len(window)) < 1e-9
+
+
+def test_name_history_merge_matches_full_rebuild(spark, sf_small, scratch):
+    import os
+    from waitline.operators.rides import ride_name_history
+    from waitline.plans import jobs
+    raw = spark.read.parquet(os.path.join(sf_small, "raw_wait_times.parquet"))
+    early = raw.where(F.col("collected_date") < "2026-03-25")
+    later = raw.where(F.col("collected_date") >= "2026-03-25")
+    jobs.merge_ride_name_history(spark, f"{scratch}/h", early)
+    merged = jobs.merge_ride_name_history(spark, f"{scratch}/h", later)
+    full = ride_name_history(raw)
+    def key(r):
+        return (r.ride_id, r.valid_from, r.ride_name)
+    assert sorted(merged.collect(), key=key) == sorted(full.collect(), key=key)
+
+
+def test_name_history_merge_with_late_repeats(spark, sf_small, scratch):
+    import os
+    import pyarrow.parquet as pq
+    from waitline.operators.rides import ride_name_history
+    from waitline.plans import jobs
+    path = os.path.join(sf_small, "raw_wait_times.parquet")
+    table = pq.read_table(path)
+    cut = int(table.num_rows * 0.97)  # the tail holds repeated rows appended late
+    os.makedirs(f"{scratch}/a")
+    os.makedirs(f"{scratch}/b")
+    pq.write_table(table.slice(0, cut), f"{scratch}/a/part.parquet")
+    pq.write_table(table.slice(cut), f"{scratch}/b/part.parquet")
+    jobs.merge_ride_name_history(spark, f"{scratch}/h", spark.read.parquet(f"{scratch}/a"))
+    merged = jobs.merge_ride_name_history(spark, f"{scratch}/h", spark.read.parquet(f"{scratch}/b"))
+    full = ride_name_history(spark.read.parquet(path))
+
+    def key(r):
+        return (r.ride_id, r.valid_from, r.ride_name)
+    assert sorted(merged.collect(), key=key) == sorted(full.collect(), key=key)

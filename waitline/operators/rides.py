@@ -208,3 +208,47 @@ def lightning_lane_availability(raw: DataFrame) -> DataFrame:
     total = F.sum("polls").over(Window.partitionBy("ride_id", "hour"))
     return per_state.select("ride_id", "hour", "state", "polls", (F.col("polls") / total).alias("share"),
                             "mean_lead_minutes")
+
+
+HISTORY_COLUMNS = ["ride_id", "ride_name", "valid_from", "valid_to", "is_current", "polls"]
+
+
+def merge_name_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Merge newly loaded polls into a stored name history.
+
+    Rides without new polls keep their rows. For a ride with new polls, its
+    closed runs that end before the new polls stay as they are; its current
+    run is re-opened as one seed poll per stored poll count, and the runs
+    are recomputed over seed plus new polls, so a continuing name extends
+    the current run and a new name closes it. For a ride whose new polls
+    reach back before its current run (late arrivals), all its stored runs
+    are expanded to seed polls at their start times and recomputed with the
+    new polls. That is exact when late polls carry the name of the run
+    covering their time (such as late repeated loads); a late poll with a
+    different name inside a closed run needs ``ride_name_history`` over the
+    raw table.
+    """
+    rows = new_rows.where(F.col("ride_id").isNotNull() & F.col("ride_name").isNotNull()).select(
+        "ride_id", "ride_name", "collected_at")
+    touched = rows.groupBy("ride_id").agg(F.min("collected_at").alias("_first_new"))
+    current = history.where(F.col("is_current")).select("ride_id", F.col("valid_from").alias("_cur_from"))
+    status = touched.join(current, "ride_id", "left")
+    in_order = status.where(F.col("_cur_from").isNull() | (F.col("_first_new") >= F.col("_cur_from")))
+    late = status.join(in_order.select("ride_id"), "ride_id", "left_anti")
+    keep = history.join(touched.select("ride_id"), "ride_id", "left_anti")
+    closed = (history.join(in_order.select("ride_id"), "ride_id", "left_semi").where(~F.col("is_current")))
+    # the open run of in-order rides, expanded to its polls at its start time
+    seeds = (history.join(in_order.select("ride_id"), "ride_id", "left_semi").where(F.col("is_current"))
+             .select("ride_id", "ride_name", F.col("valid_from").alias("collected_at"),
+                     F.explode(F.array_repeat(F.lit(1), F.col("polls").cast("int"))).alias("_one"))
+             .drop("_one"))
+    # late rides: every stored run expanded to its polls at its start time
+    late_seeds = (history.join(late.select("ride_id"), "ride_id", "left_semi")
+                  .select("ride_id", "ride_name", F.col("valid_from").alias("collected_at"),
+                          F.explode(F.array_repeat(F.lit(1), F.col("polls").cast("int"))).alias("_one"))
+                  .drop("_one"))
+    in_order_rows = rows.join(in_order.select("ride_id"), "ride_id", "left_semi")
+    late_rows = rows.join(late.select("ride_id"), "ride_id", "left_semi")
+    rebuilt = ride_name_history(seeds.unionByName(in_order_rows).unionByName(late_seeds).unionByName(late_rows))
+    return keep.select(*HISTORY_COLUMNS).unionByName(closed.select(*HISTORY_COLUMNS)).unionByName(
+        rebuilt.select(*HISTORY_COLUMNS))

@@ -231,3 +231,14 @@ def refresh_weather_mart_incremental(spark: SparkSession, raw_wait_path: str, ra
                                      "humidity_pct int, precipitation_mm double, weather_condition string, "
                                      "temp_category string, wind_speed_kmh double")
     return spark.read.parquet(mart_path).select(*marts.WEATHER_MART_COLUMNS)
+
+
+# ---- ride name history -----------------------------------------------------------------------
+
+def merge_ride_name_history(spark: SparkSession, history_base: str, new_rows: DataFrame) -> DataFrame:
+    """Merge new polls into the stored name history and publish it as a new version."""
+    from waitline.operators.rides import merge_name_history, ride_name_history
+    old = storage.read_current(spark, history_base)
+    merged = ride_name_history(new_rows) if old is None else merge_name_history(old, new_rows)
+    storage.publish(merged, history_base)
+    return storage.read_current(spark, history_base)
