@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import duck, duck_rows, numeric_equal, spark_rows
-from waitline.plans import analysis, dashboard, sql
+from waitline.plans import analysis, dashboard, ingest, jobs, sql, streams
 
 QUERIES = {
     "stg_wait_times": dashboard.stg_wait_times,
@@ -25,8 +25,9 @@ QUERIES = {
     "duplicate_load_report": analysis.duplicate_load_report,
 }
 for _name in sql.available():
-    if _name not in QUERIES and hasattr(analysis, _name):
-        QUERIES[_name] = getattr(analysis, _name)
+    for _module in (analysis, ingest, jobs, streams):
+        if _name not in QUERIES and hasattr(_module, _name):
+            QUERIES[_name] = getattr(_module, _name)
 
 
 @pytest.fixture(scope="module")
