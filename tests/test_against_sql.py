@@ -1,4 +1,7 @@
-"""Each query with reference SQL returns the same rows as DuckDB on sf0.01."""
+"""Each query with reference SQL returns the same rows as DuckDB, on sf0.01
+and on the odd tables (nulls, repeated rows, repeated keys)."""
+
+import os
 
 import pytest
 
@@ -30,15 +33,21 @@ for _name in sql.available():
             QUERIES[_name] = getattr(_module, _name)
 
 
-@pytest.fixture(scope="module")
-def con(sf_small):
-    return duck(sf_small)
+_CONNECTIONS = {}
+
+
+def _con(tables_dir):
+    if tables_dir not in _CONNECTIONS:
+        _CONNECTIONS[tables_dir] = duck(tables_dir)
+    return _CONNECTIONS[tables_dir]
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(n for n in sql.available() if n in QUERIES))
-def test_matches_reference_sql(spark, sf_small, con, name):
-    got = spark_rows(QUERIES[name](spark, sf_small))
-    want = duck_rows(con, sql.load(name))
+def test_matches_reference_sql(spark, data_dir, tables, name):
+    tables_dir = os.path.join(data_dir, tables)
+    got = spark_rows(QUERIES[name](spark, tables_dir))
+    want = duck_rows(_con(tables_dir), sql.load(name))
     assert len(got) == len(want), f"{name}: {len(got)} rows vs {len(want)}"
     if not numeric_equal(got, want):
         diffs = [(a, b) for a, b in zip(got, want) if not numeric_equal([a], [b])][:3]

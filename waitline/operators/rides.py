@@ -92,12 +92,14 @@ def status_transitions(raw: DataFrame, parks: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive polls, per park and pair.
 
     Exact repeats count once. NULL status is the value 'NULL' and sorts last
-    among equal times.
+    among equal times; a transition belongs to the park of its later poll
+    (equal polls ordered by park id, so the choice is deterministic).
     """
     rows = raw.where(F.col("ride_id").isNotNull()).distinct().select(
         "ride_id", "park_id", "collected_at", F.coalesce("status", F.lit("NULL")).alias("state"),
         F.col("status").isNull().alias("_null_status"))
-    seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("_null_status"), F.col("state")], ["state"])
+    seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("_null_status"), F.col("state"), F.col("park_id")],
+                        ["state"])
     changes = seq.where(F.col("prev_state").isNotNull() & (F.col("prev_state") != F.col("state")))
     named = with_park_name(changes, parks)
     return (named.groupBy("park_name", F.col("prev_state").alias("from_status"), F.col("state").alias("to_status"))
