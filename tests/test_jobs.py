@@ -107,13 +107,23 @@ def test_dedupe_swaps_only_repeated_dates(spark, scratch):
     spark.sql("DROP TABLE dedupe_case")
 
 
-def test_park_hourly_stream_matches_batch(spark, sf_small, scratch):
+def test_park_hourly_stream_resumes_and_matches_batch(spark, sf_small, scratch):
     from waitline.operators import marts, staging
     raw_file = os.path.join(sf_small, "raw_wait_times.parquet")
     parks = spark.read.parquet(os.path.join(sf_small, "parks.parquet"))
-    got = boards.run_park_hourly_stats(spark, raw_file, parks, f"{scratch}/state", f"{scratch}/upd", f"{scratch}/ck")
+    table = pq.read_table(raw_file)
+    os.makedirs(f"{scratch}/raw")
+    third = table.num_rows // 3
+    pq.write_table(table.slice(0, third), f"{scratch}/raw/a.parquet")
+    pq.write_table(table.slice(third, third), f"{scratch}/raw/b.parquet")
+    boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck",
+                                 max_files_per_trigger=1)
+    pq.write_table(table.slice(2 * third), f"{scratch}/raw/c.parquet")  # arrives after a stop
+    got = boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck")
+    again = boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck")
     want = marts.hourly_operating_waits(staging.stg_wait_times(spark.read.parquet(raw_file), parks))
     assert numeric_equal(spark_rows(got.drop("polls")), spark_rows(want))
+    assert spark_rows(again) == spark_rows(got)
 
 
 def test_hourly_run_rerun_appends_nothing(spark, sf_small, scratch):

@@ -1,15 +1,15 @@
 """Continuously maintained boards over raw wait rows read as a stream.
 
-Both boards merge each micro-batch into a stored, versioned table inside
-``foreachBatch``. Merges are idempotent (a replayed batch changes nothing),
-so together with the checkpoint a stopped query resumes without double
-counting. No watermark is used: late rows are always counted.
+The ride-status board max-merges each micro-batch into a stored, versioned
+table keyed by ride (bounded by the number of rides). The park-hour board
+keeps running totals in the state store and logs changed hours per batch.
+Both are idempotent under batch replay, so with the checkpoint a stopped
+query resumes without double counting. No watermark is used: late rows are
+always counted.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +20,6 @@ from waitline.session import use_utc
 from waitline.sources import landing, storage
 from waitline.sources.tables import bounded_broadcast
 
-HOURLY_KEYS = ["wait_hour", "park_name", "ride_id"]
-
-
 def stream_raw_wait_times(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw wait files as a stream, oldest file first, with the fixed schema."""
     return landing.stream_envelopes(spark, path, RAW_WAIT_TIMES, "parquet", max_files_per_trigger)
@@ -58,53 +55,44 @@ def _board_schema() -> str:
             "lightning_lane_state string, collected_at timestamp")
 
 
-def run_park_hourly_stats(spark: SparkSession, raw_path: str, parks: DataFrame, state_base: str,
-                          updates_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_park_hourly_stats(spark: SparkSession, raw_path: str, parks: DataFrame, updates_path: str,
+                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-park hourly operating-wait statistics, updated as rows arrive.
 
-    A streaming aggregation keeps running totals per (hour, park, ride) in
-    the state store and emits the changed keys each batch (update mode).
-    The batch's totals replace those keys in the stored table, and the
-    changed (hour, park) figures are appended to ``updates_path``. Exact
-    distinct rides come from the ride-level keys.
+    A streaming aggregation keeps each (hour, park)'s running totals and its
+    set of ride ids in the state store (fault tolerant through the
+    checkpoint; no watermark, so late rows always count). Update mode emits
+    only the hours a batch changed, with their full current figures; each
+    batch writes them to its own folder, overwritten if the batch is
+    replayed, so a restart never double counts. The board is the newest
+    emitted row per (hour, park).
     """
     use_utc(spark)
     src = stream_raw_wait_times(spark, raw_path, max_files_per_trigger)
     dim = bounded_broadcast(parks.select("park_id", "park_name"))
     rows = (src.where((F.col("status") == "OPERATING") & F.col("standby_wait").isNotNull())
             .join(dim, "park_id", "left"))
-    totals = (rows.groupBy(hour_bucket("collected_at").alias("wait_hour"), "park_name", "ride_id")
-              .agg(F.sum(F.col("standby_wait").cast("long")).alias("total"), F.count(F.lit(1)).alias("n"),
-                   F.max("standby_wait").alias("max_wait")))
+    stats = (rows.groupBy(hour_bucket("collected_at").alias("wait_hour"), "park_name")
+             .agg(F.sum(F.col("standby_wait").cast("long")).alias("_total"), F.count(F.lit(1)).alias("polls"),
+                  F.max("standby_wait").alias("max_wait_minutes"), F.collect_set("ride_id").alias("_rides"))
+             .select("wait_hour", "park_name", mean_half_up(F.col("_total"), F.col("polls")).alias("avg_wait_minutes"),
+                     "max_wait_minutes", F.size("_rides").cast("long").alias("rides_tracked"), "polls"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        old = storage.read_current(spark, state_base)
-        if old is None:
-            merged = batch
-        else:
-            cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(batch[k]) for k in HOURLY_KEYS])
-            merged = old.join(batch.select(*HOURLY_KEYS), cond, "left_anti").unionByName(batch)
-        storage.publish(merged, state_base)
-        touched = batch.select("wait_hour", "park_name").distinct()
-        current = storage.read_current(spark, state_base)
-        cond = current["wait_hour"].eqNullSafe(touched["wait_hour"]) & current["park_name"].eqNullSafe(touched["park_name"])
-        changed = current.join(touched, cond, "left_semi")
-        summarize(changed).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_path)
-        batch.unpersist()
-
-    _run(totals, merge, checkpoint, "update")
-    state = storage.read_current(spark, state_base)
-    if state is None:
-        return spark.createDataFrame([], "wait_hour timestamp, park_name string, avg_wait_minutes double, "
-                                         "max_wait_minutes int, rides_tracked bigint, polls bigint")
-    return summarize(state)
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+
+    _run(stats, emit, checkpoint, "update")
+    return read_park_hourly_board(spark, updates_path)
 
 
-def summarize(state: DataFrame) -> DataFrame:
-    """Per (hour, park) figures from the per-ride running totals."""
-    return (state.groupBy("wait_hour", "park_name")
-            .agg(mean_half_up(F.sum("total"), F.sum("n")).alias("avg_wait_minutes"),
-                 F.max("max_wait").alias("max_wait_minutes"),
-                 F.count("ride_id").alias("rides_tracked"),
-                 F.sum("n").cast("long").alias("polls")))
+def read_park_hourly_board(spark: SparkSession, updates_path: str) -> DataFrame:
+    """Current figures per (hour, park): the row of the latest batch that emitted it."""
+    if not storage.exists(spark, updates_path):
+        return spark.createDataFrame([], "wait_hour timestamp, park_name string, avg_wait_minutes double, "
+                                         "max_wait_minutes int, rides_tracked bigint, polls bigint")
+    log = spark.read.parquet(updates_path)
+    latest = (log.groupBy("wait_hour", "park_name")
+              .agg(F.max_by(F.struct("avg_wait_minutes", "max_wait_minutes", "rides_tracked", "polls"),
+                            "batch_id").alias("b")))
+    return latest.select("wait_hour", "park_name", "b.avg_wait_minutes", "b.max_wait_minutes", "b.rides_tracked",
+                         "b.polls")
