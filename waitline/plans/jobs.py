@@ -76,7 +76,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out = df.toDF(*[c.upper() for c in df.columns])
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_lines(spark: SparkSession, path: str, label: str) -> DataFrame:
@@ -108,9 +108,9 @@ def split_quarantine(raw: DataFrame, parks: DataFrame, clean_path: str, quaranti
     """Write clean rows and quarantined rows (with the first broken rule) apart."""
     tagged = quality.with_quarantine_reason(raw, parks)
     (tagged.where(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").partitionBy("collected_date").parquet(clean_path))
+     .write.mode("errorifexists").partitionBy("collected_date").parquet(clean_path))
     (tagged.where(F.col("reason").isNotNull())
-     .write.mode("overwrite").partitionBy("collected_date").parquet(quarantine_path))
+     .write.mode("errorifexists").partitionBy("collected_date").parquet(quarantine_path))
 
 
 def quarantine_invalid_waits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -196,41 +196,63 @@ def upsert_current_ride_status(spark: SparkSession, tables_dir: str, board_base:
 
 # ---- incremental weather mart ---------------------------------------------------------------
 
+MART_DDL = ("wait_hour timestamp, park_name string, avg_wait_minutes double, max_wait_minutes int, "
+            "rides_tracked bigint, temperature_f double, humidity_pct int, precipitation_mm double, "
+            "weather_condition string, temp_category string, wind_speed_kmh double, wait_date date")
+
+
+def replace_partitions(spark: SparkSession, table: str, df: DataFrame, column: str, root: str) -> list:
+    """Write ``df`` into a new folder and point the catalog partitions of
+    ``table`` for the dates it holds at the new files (adding new dates).
+
+    Each repoint is one metadata change, so readers see a date's old or new
+    rows, never a mix; the old files are left in place.
+    """
+    target = f"{root}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(target)
+    values = [r[0] for r in df.select(column).distinct().collect()]
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for v in values:
+        spec = f"{column}='{v.isoformat()}'"
+        location = f"{target}/{column}={v.isoformat()}"
+        if f"{column}={v.isoformat()}" in existing:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return values
+
+
 def refresh_weather_mart_incremental(spark: SparkSession, raw_wait_path: str, raw_weather_path: str,
-                                     parks: DataFrame, mart_path: str, state_path: str) -> DataFrame:
+                                     parks: DataFrame, mart_table: str, mart_root: str, state_path: str) -> DataFrame:
     """Recompute the weather mart only for UTC dates touched by new raw files.
 
     New rows are those in files not yet listed in the state table (the
     remembered position), so late rows appended with old times are caught.
-    Touched dates are recomputed from the full raw history of those dates
-    and written with dynamic partition overwrite; the state is updated after
-    the mart write succeeds.
+    Touched dates are recomputed from the full raw history of those dates and
+    swapped in as catalog partitions of ``mart_table`` (created on first use
+    over ``mart_root``); the state is appended after the mart is updated.
     """
     use_utc(spark)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {mart_table} ({MART_DDL}) USING parquet PARTITIONED BY (wait_date) "
+              f"LOCATION '{mart_root}/table'")
     waits = spark.read.parquet(raw_wait_path).withColumn("_file", F.col("_metadata.file_path"))
     readings = spark.read.parquet(raw_weather_path).withColumn("_file", F.col("_metadata.file_path"))
     seen = (spark.read.parquet(state_path) if storage.exists(spark, state_path)
             else spark.createDataFrame([], "file string"))
     new_w = waits.join(seen.withColumnRenamed("file", "_file"), "_file", "left_anti")
     new_r = readings.join(seen.withColumnRenamed("file", "_file"), "_file", "left_anti")
-    touched = [r[0] for r in new_w.select(F.to_date(F.date_trunc("hour", "collected_at")).alias("d"))
-               .unionByName(new_r.select(F.to_date(F.date_trunc("hour", "collected_at")).alias("d")))
-               .distinct().collect()]
+    touched = [r[0] for r in new_w.select(F.col("collected_date").alias("d"))
+               .unionByName(new_r.select(F.col("collected_date").alias("d"))).distinct().collect()]
     if touched:
         w = waits.where(F.col("collected_date").isin(touched)).drop("_file")
         r = readings.where(F.col("collected_date").isin(touched)).drop("_file")
         mart = (marts.mart_weather_vs_wait_times(staging.stg_wait_times(w, parks), staging.stg_weather(r))
                 .withColumn("wait_date", F.to_date("wait_hour")))
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        mart.write.mode("overwrite").partitionBy("wait_date").parquet(mart_path)
+        replace_partitions(spark, mart_table, mart, "wait_date", mart_root)
         files = new_w.select(F.col("_file").alias("file")).unionByName(new_r.select(F.col("_file").alias("file")))
         files.distinct().write.mode("append").parquet(state_path)
-    if not storage.exists(spark, mart_path):
-        return spark.createDataFrame([], "wait_hour timestamp, park_name string, avg_wait_minutes double, "
-                                     "max_wait_minutes int, rides_tracked bigint, temperature_f double, "
-                                     "humidity_pct int, precipitation_mm double, weather_condition string, "
-                                     "temp_category string, wind_speed_kmh double")
-    return spark.read.parquet(mart_path).select(*marts.WEATHER_MART_COLUMNS)
+    return spark.table(mart_table).select(*marts.WEATHER_MART_COLUMNS)
 
 
 # ---- ride name history -----------------------------------------------------------------------

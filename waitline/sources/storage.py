@@ -2,19 +2,21 @@
 
 Parquet folders have no transactions, so a table that must be replaced
 while readers use it is stored as immutable versions under
-``{base}/_versions/{version}`` plus a one-line pointer file ``{base}/_CURRENT``.
-A new version is fully written before the pointer is swapped (write a temp
-file, then rename), so readers see the old or the new table, never a partial
-one, and a failed run leaves the old version readable.
+``{base}/_versions/{version}`` plus one-line pointer files in ``{base}/_pointers``.
+A new version is fully written before its pointer file appears (written under
+a temporary name, then renamed); the newest pointer names the current
+version. Readers see the old or the new table, never a partial one, a failed
+run leaves the old version current, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+POINTERS = "_pointers"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,21 +31,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace the small text file ``path`` atomically (temp file + rename)."""
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small text file ``path`` so that it appears complete or not
+    at all (written under a temporary name, then renamed). Nothing is deleted."""
     fs, p, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        # rename does not overwrite on every file system: swap via a second name
-        old = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.old")
-        fs.rename(p, old)
-        fs.rename(tmp, p)
-        fs.delete(old, False)
-    else:
-        fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise IOError(f"could not publish {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -68,7 +65,14 @@ def append_partitioned(df: DataFrame, path: str, partition_by: str = "collected_
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
-    return read_text(spark, f"{base}/{POINTER}")
+    """The version named by the newest pointer file of ``base`` (None if none)."""
+    fs, p, _ = _fs(spark, f"{base}/{POINTERS}")
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().endswith(".ptr"))
+    if not names:
+        return None
+    return read_text(spark, f"{base}/{POINTERS}/{names[-1]}")
 
 
 def version_path(base: str, version: str) -> str:
@@ -76,15 +80,19 @@ def version_path(base: str, version: str) -> str:
 
 
 def publish(df: DataFrame, base: str, version: str | None = None, partition_by: str | None = None) -> str:
-    """Write ``df`` as a new version of table ``base`` and make it current."""
+    """Write ``df`` as a new version of table ``base`` and make it current.
+
+    The version folder is new, and it becomes current when a new pointer
+    file appears; earlier versions and pointers stay untouched.
+    """
     spark = df.sparkSession
-    version = version or uuid.uuid4().hex
+    version = version or f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = version_path(base, version)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)
-    write_text(spark, f"{base}/{POINTER}", version)
+    write_new_text(spark, f"{base}/{POINTERS}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.ptr", version)
     return target
 
 
@@ -97,14 +105,3 @@ def read_current(spark: SparkSession, base: str, schema=None) -> DataFrame | Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(version_path(base, version))
-
-
-def remove_versions(spark: SparkSession, base: str, keep: set[str]) -> None:
-    """Delete versions of ``base`` other than ``keep`` (all written by this library)."""
-    fs, p, jvm = _fs(spark, f"{base}/_versions")
-    if not fs.exists(p):
-        return
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name not in keep:
-            fs.delete(status.getPath(), True)

@@ -10,6 +10,8 @@ always counted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,9 +65,9 @@ def run_park_hourly_stats(spark: SparkSession, raw_path: str, parks: DataFrame,
     set of ride ids in the state store (fault tolerant through the
     checkpoint; no watermark, so late rows always count). Update mode emits
     only the hours a batch changed, with their full current figures; each
-    batch writes them to its own folder, overwritten if the batch is
-    replayed, so a restart never double counts. The board is the newest
-    emitted row per (hour, park).
+    batch writes them to its own folder (a replay writes an identical
+    attempt beside it), so a restart never double counts. The board is the
+    newest emitted row per (hour, park).
     """
     use_utc(spark)
     src = stream_raw_wait_times(spark, raw_path, max_files_per_trigger)
@@ -79,7 +81,8 @@ def run_park_hourly_stats(spark: SparkSession, raw_path: str, parks: DataFrame,
                      "max_wait_minutes", F.size("_rides").cast("long").alias("rides_tracked"), "polls"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+        # a replayed batch writes a second, identical attempt folder; readers take either
+        batch.write.mode("errorifexists").parquet(f"{updates_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     _run(stats, emit, checkpoint, "update")
     return read_park_hourly_board(spark, updates_path)
@@ -90,7 +93,7 @@ def read_park_hourly_board(spark: SparkSession, updates_path: str) -> DataFrame:
     if not storage.exists(spark, updates_path):
         return spark.createDataFrame([], "wait_hour timestamp, park_name string, avg_wait_minutes double, "
                                          "max_wait_minutes int, rides_tracked bigint, polls bigint")
-    log = spark.read.parquet(updates_path)
+    log = spark.read.parquet(updates_path).drop("attempt")
     latest = (log.groupBy("wait_hour", "park_name")
               .agg(F.max_by(F.struct("avg_wait_minutes", "max_wait_minutes", "rides_tracked", "polls"),
                             "batch_id").alias("b")))
