@@ -149,9 +149,12 @@ def ride_rolling_average(raw: DataFrame, hours: int = 24) -> DataFrame:
 
 def wait_spikes(raw: DataFrame, parks: DataFrame, jump: int = 30) -> DataFrame:
     """Operating polls whose wait rose by at least ``jump`` minutes since the
-    ride's previous operating poll (exact repeats once; ties: smaller wait first)."""
+    ride's previous operating poll (exact repeats once; ties: smaller wait
+    first, then park id with missing ids last, so a ride id reported by two
+    parks at the same instant orders the same way on every run)."""
     rows = _operating_distinct(raw).select("ride_id", "park_id", "collected_at", "standby_wait")
-    seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("standby_wait")],
+    seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("standby_wait"),
+                                          F.col("park_id").isNull(), F.col("park_id")],
                         ["standby_wait", "collected_at"])
     spikes = seq.where((F.col("standby_wait") - F.col("prev_standby_wait")) >= jump)
     named = with_park_name(spikes, parks)
