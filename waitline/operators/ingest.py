@@ -21,7 +21,7 @@ from waitline.functions.json_checks import (
     wall_clock,
 )
 from waitline.schemas import FORECAST_COLUMNS, WAIT_COLUMNS, WEATHER_COLUMNS
-from waitline.sources.tables import bounded_broadcast
+from waitline.sources.tables import bounded_broadcast, spread_scan
 
 ATTRACTION = "ATTRACTION"
 
@@ -53,7 +53,16 @@ def parse_documents(envelopes: DataFrame) -> DataFrame:
     document is parsed exactly once.
     """
     parsed = F.inline(F.array(F.struct(F.try_parse_json("body").alias("doc"))))
-    return envelopes.select(*envelopes.columns, parsed)
+    return spread_documents(envelopes).select(*envelopes.columns, parsed)
+
+
+def spread_documents(envelopes: DataFrame) -> DataFrame:
+    """Spread a batch of envelopes over every core before parsing.
+
+    Parsing dominates ingestion, so a landing held in a few files is
+    hash-partitioned on ``payload_id`` rather than parsed by a few tasks.
+    """
+    return spread_scan(envelopes, "payload_id")
 
 
 def _is_object(doc: Column) -> Column:

@@ -94,8 +94,11 @@ def status_transitions(raw: DataFrame, parks: DataFrame) -> DataFrame:
     Exact repeats count once. NULL status is the value 'NULL' and sorts last
     among equal times; a transition belongs to the park of its later poll
     (equal polls ordered by park id, so the choice is deterministic).
+
+    Repeated rows need no de-duplication shuffle: they tie on every sort key,
+    so they sit next to each other with the same status and add no change.
     """
-    rows = raw.where(F.col("ride_id").isNotNull()).distinct().select(
+    rows = raw.where(F.col("ride_id").isNotNull()).select(
         "ride_id", "park_id", "collected_at", F.coalesce("status", F.lit("NULL")).alias("state"),
         F.col("status").isNull().alias("_null_status"))
     seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("_null_status"), F.col("state"), F.col("park_id")],
@@ -152,7 +155,9 @@ def wait_spikes(raw: DataFrame, parks: DataFrame, jump: int = 30) -> DataFrame:
     ride's previous operating poll (exact repeats once; ties: smaller wait
     first, then park id with missing ids last, so a ride id reported by two
     parks at the same instant orders the same way on every run)."""
-    rows = _operating_distinct(raw).select("ride_id", "park_id", "collected_at", "standby_wait")
+    # repeats are dropped on the four columns used (narrower shuffle than whole rows, same result)
+    rows = (filter_operating(filter_reported_waits(raw)).where(F.col("ride_id").isNotNull())
+            .select("ride_id", "park_id", "collected_at", "standby_wait").distinct())
     seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("standby_wait"),
                                           F.col("park_id").isNull(), F.col("park_id")],
                         ["standby_wait", "collected_at"])

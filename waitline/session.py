@@ -23,9 +23,10 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, as in tests) a private
-    folder is created once and registered both as the setting and as the
-    context's checkpoint directory.
+    A cluster session must name it: a folder on one machine is not visible
+    to the executors. Only a local-mode session without the setting (as in
+    tests) gets a private folder, created once and registered both as the
+    setting and as the context's checkpoint directory.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
@@ -34,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             value = None
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         value = tempfile.mkdtemp(prefix="waitline-")
         try:
             spark.conf.set(CHECKPOINT_CONF, value)

@@ -40,6 +40,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df
 
 
+def spread_scan(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a narrow batch scan over every core of the session.
+
+    A Parquet scan yields one task per file split, so a table kept in a few
+    small files is processed by a few tasks while the other cores wait. When
+    the scan has fewer tasks than the session has cores, the rows are
+    repartitioned (on ``key`` when given, else evenly) into one partition
+    per core. A large input of many files already yields enough tasks and is
+    returned untouched, so this never adds a shuffle at scale. Worth it only
+    before CPU-heavy per-row work (parsing documents); before a plain
+    aggregate the extra shuffle costs more than it saves.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= cores or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
 def read_parks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "parks").select("park_id", "park_name", "time_zone")
 
