@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from waitline.operators.sequences import trailing_window, with_previous
+from waitline.operators.sequences import trailing_window, with_next, with_previous
 
 
 def rows():
@@ -32,6 +32,39 @@ def test_with_previous(spark):
             assert got[(k, r[1].replace(tzinfo=None), r[2])] == (seq[i - 1][2] if i else None, i + 1)
 
 
+def test_with_previous_running_sum(spark):
+    data = rows()
+    df = spark.createDataFrame(data, "k string, t timestamp, v int").withColumn("big", (F.col("v") > 60).cast("long"))
+    got = {(r.k, r.t, r.v): r.run_big for r in
+           with_previous(df, "k", [F.col("t"), F.col("v")], [], ts="t", running=["big"]).collect()}
+    for k in "abc":
+        seq = sorted((r for r in data if r[0] == k), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            assert got[(k, r[1].replace(tzinfo=None), r[2])] == sum(1 for x in seq[:i + 1] if x[2] > 60)
+
+
+def test_with_next(spark):
+    data = rows()
+    df = spark.createDataFrame(data, "k string, t timestamp, v int")
+    got = {(r.k, r.t, r.v): r.next_v for r in
+           with_next(df, "k", [F.col("t"), F.col("v")], ["v"], ts="t").collect()}
+    assert len(got) == len(data)
+    for k in "abc":
+        seq = sorted((r for r in data if r[0] == k), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            assert got[(k, r[1].replace(tzinfo=None), r[2])] == (seq[i + 1][2] if i + 1 < len(seq) else None)
+
+
+def test_with_next_without_key(spark):
+    data = sorted({(t, v) for _, t, v in rows()})  # distinct, so each row can be looked up by value
+    df = spark.createDataFrame(data, "t timestamp, v int")
+    got = {(r.t, r.v): r.next_t for r in with_next(df, None, [F.col("t"), F.col("v")], ["t"], ts="t").collect()}
+    seq = sorted(data)
+    for i, (t, v) in enumerate(seq):
+        want = seq[i + 1][0].replace(tzinfo=None) if i + 1 < len(seq) else None
+        assert got[(t.replace(tzinfo=None), v)] == want
+
+
 def test_trailing_window(spark):
     data = rows()
     df = spark.createDataFrame(data, "k string, t timestamp, v int")

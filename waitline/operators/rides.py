@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waitline.functions.columns import VERY_LONG_WAIT, hour_bucket, wait_mean
 from waitline.operators.marts import filter_operating, filter_reported_waits
-from waitline.operators.sequences import trailing_window, with_previous
+from waitline.operators.sequences import trailing_window, with_next, with_previous
 from waitline.sources.tables import bounded_broadcast, with_local_time, with_park_name
 
 OPEN_FROM = "09:00:00"
@@ -44,21 +44,21 @@ def ride_catalog(raw: DataFrame, parks: DataFrame) -> DataFrame:
 def ride_name_history(raw: DataFrame) -> DataFrame:
     """Validity intervals of each ride's names (one row per run of equal names).
 
-    A run starts where the name differs from the previous poll's. Only run
-    starts are windowed per ride, to find where the next run begins.
+    A run starts where the name differs from the previous poll's. Each run
+    start then finds the next one (where its run ends) with the same
+    day-split sequence, so a ride with many renames never lands on one task.
     """
     rows = raw.where(F.col("ride_id").isNotNull() & F.col("ride_name").isNotNull()).select(
         "ride_id", "ride_name", "collected_at")
     seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("ride_name")], ["ride_name"])
     totals = rows.groupBy("ride_id").agg(F.count(F.lit(1)).alias("_total"))
     starts = seq.where(F.col("prev_ride_name").isNull() | (F.col("prev_ride_name") != F.col("ride_name")))
-    w = Window.partitionBy("ride_id").orderBy("seq_no")
-    runs = (starts.withColumn("valid_to", F.lead("collected_at").over(w))
-                  .withColumn("_next_seq", F.lead("seq_no").over(w))
-                  .join(totals, "ride_id"))
-    return runs.select("ride_id", "ride_name", F.col("collected_at").alias("valid_from"), "valid_to",
-                       F.col("valid_to").isNull().alias("is_current"),
-                       F.coalesce(F.col("_next_seq") - F.col("seq_no"),
+    runs = (with_next(starts, "ride_id", [F.col("collected_at"), F.col("seq_no")], ["collected_at", "seq_no"])
+            .join(totals, "ride_id"))
+    return runs.select("ride_id", "ride_name", F.col("collected_at").alias("valid_from"),
+                       F.col("next_collected_at").alias("valid_to"),
+                       F.col("next_collected_at").isNull().alias("is_current"),
+                       F.coalesce(F.col("next_seq_no") - F.col("seq_no"),
                                   F.col("_total") - F.col("seq_no") + 1).alias("polls"))
 
 
@@ -66,25 +66,27 @@ def ride_outage_episodes(raw: DataFrame, parks: DataFrame) -> DataFrame:
     """Runs of consecutive DOWN polls per ride, with start, end and length.
 
     A poll (ride, collected_at) is DOWN if any of its rows is; NULL-status
-    polls break runs. Starts and ends are rare, so only those are windowed
-    per ride to pair each start with its end.
+    polls break runs. One day-split sequence pass numbers the polls and
+    counts DOWN polls so far: within a run both grow by one per poll, so
+    ``seq_no - run_down`` names the run, and the poll that ends it (the
+    first non-DOWN poll after a DOWN one) carries the same name minus one.
+    A grouped aggregate over those rows then gives each episode, so no task
+    ever holds a ride's whole history, however long or hot.
     """
     polls = (raw.where(F.col("ride_id").isNotNull())
              .groupBy("ride_id", "collected_at")
              .agg(F.max(F.coalesce(F.col("status") == "DOWN", F.lit(False))).alias("down"),
-                  F.min("park_id").alias("park_id")))
-    seq = with_previous(polls, "ride_id", [F.col("collected_at")], ["down"])
-    prev_down = F.coalesce(F.col("prev_down"), F.lit(False))
-    events = seq.where((F.col("down") & ~prev_down) | (~F.col("down") & prev_down))
-    w = Window.partitionBy("ride_id").orderBy("seq_no")
-    totals = polls.groupBy("ride_id").agg(F.count(F.lit(1)).alias("_total"))
-    paired = (events.withColumn("ended_at", F.lead("collected_at").over(w))
-                    .withColumn("_end_seq", F.lead("seq_no").over(w))
-                    .where(F.col("down"))
-                    .join(totals, "ride_id"))
-    episodes = paired.select("ride_id", "park_id", F.col("collected_at").alias("started_at"), "ended_at",
-                             F.coalesce(F.col("_end_seq") - F.col("seq_no"),
-                                        F.col("_total") - F.col("seq_no") + 1).alias("down_polls"))
+                  F.min("park_id").alias("park_id"))
+             .withColumn("_down_n", F.col("down").cast("long")))
+    seq = with_previous(polls, "ride_id", [F.col("collected_at")], ["down"], running=["_down_n"])
+    ends_run = ~F.col("down") & F.coalesce(F.col("prev_down"), F.lit(False))
+    run = F.col("seq_no") - F.col("run__down_n") - F.when(F.col("down"), 0).otherwise(1)
+    episodes = (seq.where(F.col("down") | ends_run)
+                .groupBy("ride_id", run.alias("_run"))
+                .agg(F.min_by("park_id", F.when(F.col("down"), F.col("collected_at"))).alias("park_id"),
+                     F.min(F.when(F.col("down"), F.col("collected_at"))).alias("started_at"),
+                     F.min(F.when(~F.col("down"), F.col("collected_at"))).alias("ended_at"),
+                     F.count_if(F.col("down")).alias("down_polls")))
     return with_park_name(episodes, parks).select("ride_id", "park_name", "started_at", "ended_at", "down_polls")
 
 

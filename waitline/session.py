@@ -59,11 +59,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (checkpoint to the shared folder).
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a fresh folder under the
+    shared folder and return a read of it.
 
     Used where a plan would otherwise be recomputed from the raw scan by
-    several consumers, or where lineage would grow across iterations.
+    several consumers, or where lineage would grow across iterations. The
+    written table survives lost executors (unlike a cache), and Parquet keeps
+    it columnar and compressed.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(f"{path}/table")
+    return df.sparkSession.read.parquet(f"{path}/table")
