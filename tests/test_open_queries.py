@@ -113,3 +113,25 @@ def test_pivot_matches_mart(spark, sf_small):
         for park, v in d.items():
             if park != "hour_collected":
                 assert mart.get((d["hour_collected"], park)) == v
+
+
+def test_missing_poll_hours_brute_force(spark):
+    import datetime as dt
+    from waitline.operators.parks import missing_poll_hours
+    t0 = dt.datetime(2026, 3, 1, 22, 10)
+    # made-up polls: park "a" polls with gaps across midnight, "x" is not in the directory
+    polls = [("a", t0), ("a", t0 + dt.timedelta(minutes=20)), ("a", t0 + dt.timedelta(hours=3)),
+             ("a", t0 + dt.timedelta(hours=30)), ("x", t0 + dt.timedelta(hours=40)), (None, t0)]
+    raw = spark.createDataFrame(polls, "park_id string, collected_at timestamp")
+    # "b" is never polled, "a" is listed twice, one row has no id
+    parks = spark.createDataFrame([("a", "A"), ("a", "A again"), ("b", "B"), (None, "Nameless")],
+                                  "park_id string, park_name string")
+    order = lambda r: (r[0] is None, r[0] or "", r[1], r[2])
+    got = sorted((tuple(r) for r in missing_poll_hours(raw, parks).collect()), key=order)
+    hour = lambda t: t.replace(minute=0, second=0, microsecond=0)
+    lo, hi = min(hour(t) for _, t in polls), max(hour(t) for _, t in polls)
+    span = [lo + dt.timedelta(hours=i) for i in range(int((hi - lo).total_seconds() // 3600) + 1)]
+    seen = {(p, hour(t)) for p, t in polls}
+    want = ((pid, name, h) for pid, name in [("a", "A"), ("a", "A again"), ("b", "B"), (None, "Nameless")]
+            for h in span if pid is None or (pid, h) not in seen)
+    assert got == sorted(want, key=order)

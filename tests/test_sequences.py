@@ -32,6 +32,18 @@ def test_with_previous(spark):
             assert got[(k, r[1].replace(tzinfo=None), r[2])] == (seq[i - 1][2] if i else None, i + 1)
 
 
+def test_missing_key_is_one_sequence(spark):
+    data = [(None if k == "a" else k, t, v) for k, t, v in rows()]
+    df = spark.createDataFrame(data, "k string, t timestamp, v int")
+    prev = {(r.k, r.t, r.v): r.prev_v for r in with_previous(df, "k", [F.col("t"), F.col("v")], ["v"], ts="t").collect()}
+    nxt = {(r.k, r.t, r.v): r.next_v for r in with_next(df, "k", [F.col("t"), F.col("v")], ["v"], ts="t").collect()}
+    seq = sorted((r for r in data if r[0] is None), key=lambda r: (r[1], r[2]))
+    for i, r in enumerate(seq):
+        key = (None, r[1].replace(tzinfo=None), r[2])
+        assert prev[key] == (seq[i - 1][2] if i else None)
+        assert nxt[key] == (seq[i + 1][2] if i + 1 < len(seq) else None)
+
+
 def test_with_previous_running_sum(spark):
     data = rows()
     df = spark.createDataFrame(data, "k string, t timestamp, v int").withColumn("big", (F.col("v") > 60).cast("long"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitline.functions.columns import hour_bucket, mean_half_up, wait_mean
+from waitline.operators.sequences import with_previous
 from waitline.sources.tables import bounded_broadcast, with_local_time
 
 
@@ -62,19 +63,31 @@ def crowd_index(daily_kpis: DataFrame) -> DataFrame:
 def missing_poll_hours(raw: DataFrame, parks: DataFrame) -> DataFrame:
     """Directory parks x UTC hours in the table's span with no wait row.
 
-    The span's two end points are read first; the hour grid is then built
-    per park with ``sequence`` (parks x hours rows, small) and anti-joined
-    with the distinct (park, hour) pairs that have rows.
+    Rather than building the full parks x hours grid, each park's distinct
+    polled hours are put in order (with a sentinel hour just outside each
+    end of the span) and only the gaps between consecutive hours are
+    expanded, so the work follows the rows and the missing hours, and the
+    ordering is split by park and day. Every parks row gets its park's
+    missing hours; a park never polled misses the whole span.
     """
     span = raw.agg(F.min(hour_bucket("collected_at")).alias("lo"), F.max(hour_bucket("collected_at")).alias("hi")).first()
     spark = raw.sparkSession
     if span["lo"] is None:
         return spark.createDataFrame([], "park_id string, park_name string, hour timestamp")
-    grid = parks.select("park_id", "park_name", F.explode(
-        F.sequence(F.lit(span["lo"]).cast("timestamp"), F.lit(span["hi"]).cast("timestamp"),
-                   F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    seen = raw.select("park_id", hour_bucket("collected_at").alias("hour")).distinct()
-    return grid.join(seen, on=["park_id", "hour"], how="left_anti").select("park_id", "park_name", "hour")
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    lo, hi = F.lit(span["lo"]).cast("timestamp"), F.lit(span["hi"]).cast("timestamp")
+    ids = bounded_broadcast(parks.select("park_id").distinct())
+    seen = (raw.select("park_id", hour_bucket("collected_at").alias("hour"))
+            .join(ids, "park_id", "left_semi").distinct())
+    ends = ids.select("park_id", F.explode(F.array(lo - one_hour, hi + one_hour)).alias("hour"))
+    ordered = with_previous(seen.unionByName(ends), "park_id", [F.col("hour")], ["hour"], ts="hour")
+    gaps = ordered.where(F.col("hour") - F.col("prev_hour") > one_hour)
+    missing = gaps.select(F.col("park_id").alias("_id"),
+                          F.explode(F.sequence(F.col("prev_hour") + one_hour, F.col("hour") - one_hour,
+                                               one_hour)).alias("hour"))
+    dim = bounded_broadcast(parks.select("park_id", "park_name"))
+    return (missing.join(dim, F.col("_id").eqNullSafe(F.col("park_id")), "inner")
+            .select("park_id", "park_name", "hour"))
 
 
 def approx_distinct_rides(raw: DataFrame, parks: DataFrame, rsd: float = 0.01) -> DataFrame:
