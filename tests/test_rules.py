@@ -41,3 +41,33 @@ def test_lookback_filter_is_pushed(spark, sf_small):
     from waitline.plans import dashboard
     plan = dashboard.mart_wait_times_by_park(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "collected_at" in plan
+
+
+def _query_functions():
+    import inspect
+    from waitline.plans import analysis, dashboard, ingest
+    skip = {"ride_profile_clusters", "wait_predictor",  # model fits run at build time; covered elsewhere
+            "ingest_live_payloads", "ingest_weather_payloads", "rebuild_raw_from_landing"}  # write tables
+    for module in (dashboard, analysis, ingest):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters.values())
+            if (fn.__module__ == module.__name__ and name not in skip and not name.startswith("_")
+                    and [p.name for p in params[:2]] == ["spark", "tables_dir"]
+                    and all(p.default is not inspect.Parameter.empty for p in params[2:])):
+                yield name, fn
+
+
+def test_no_query_plan_evaluates_python(spark, sf_small):
+    names = []
+    for name, fn in _query_functions():
+        plan = fn(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        names.append(name)
+    assert len(names) > 40
+
+
+def test_top_k_reports_sort_per_partition(spark, sf_small):
+    from waitline.plans import dashboard
+    for df in (dashboard.top_rides(spark, sf_small), dashboard.latest_conditions(spark, sf_small)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
