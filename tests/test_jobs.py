@@ -107,7 +107,8 @@ def test_dedupe_swaps_only_repeated_dates(spark, scratch):
     spark.sql("DROP TABLE dedupe_case")
 
 
-def test_park_hourly_stream_resumes_and_matches_batch(spark, sf_small, scratch):
+@pytest.mark.parametrize("late_after", [None, "3650 days"])
+def test_park_hourly_stream_resumes_and_matches_batch(spark, sf_small, scratch, late_after):
     from waitline.operators import marts, staging
     raw_file = os.path.join(sf_small, "raw_wait_times.parquet")
     parks = spark.read.parquet(os.path.join(sf_small, "parks.parquet"))
@@ -117,15 +118,35 @@ def test_park_hourly_stream_resumes_and_matches_batch(spark, sf_small, scratch):
     pq.write_table(table.slice(0, third), f"{scratch}/raw/a.parquet")
     pq.write_table(table.slice(third, third), f"{scratch}/raw/b.parquet")
     boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck",
-                                 max_files_per_trigger=1)
+                                 max_files_per_trigger=1, late_after=late_after)
     pq.write_table(table.slice(2 * third), f"{scratch}/raw/c.parquet")  # arrives after a stop
-    got = boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck")
-    again = boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck")
+    got = boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck",
+                                       late_after=late_after)
+    again = boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck",
+                                         late_after=late_after)
     want = marts.hourly_operating_waits(staging.stg_wait_times(spark.read.parquet(raw_file), parks))
     assert numeric_equal(spark_rows(got.drop("polls")), spark_rows(want))
     assert spark_rows(again) == spark_rows(got)
 
 
+def test_park_hourly_stream_lateness_bound_finalises_old_hours(spark, scratch):
+    def poll(ride, wait, at):
+        return (ride, ride.upper(), "p0", "OPERATING", wait, None, None, at, at.date())
+    recent = dt.datetime(2026, 4, 6, 12, 5, tzinfo=dt.timezone.utc)
+    old = dt.datetime(2026, 4, 1, 9, 5, tzinfo=dt.timezone.utc)
+    parks = spark.createDataFrame([("p0", "Park Zero")], "park_id string, park_name string")
+    # made-up polls: one batch at midday, then a late file with a poll five days older
+    spark.createDataFrame([poll("a", 10, recent), poll("b", 30, recent)], RAW_WAIT_TIMES) \
+        .coalesce(1).write.parquet(f"{scratch}/raw/1")
+    args = (spark, f"{scratch}/raw/*", parks, f"{scratch}/upd", f"{scratch}/ck")
+    boards.run_park_hourly_stats(*args, late_after="1 day")
+    spark.createDataFrame([poll("a", 50, old), poll("c", 20, recent)], RAW_WAIT_TIMES) \
+        .coalesce(1).write.parquet(f"{scratch}/raw/2")
+    board = {r.wait_hour: (r.avg_wait_minutes, r.rides_tracked, r.polls)
+             for r in boards.run_park_hourly_stats(*args, late_after="1 day").collect()}
+    assert board == {dt.datetime(2026, 4, 6, 12): (20.0, 3, 3)}
+
+
 def test_hourly_run_rerun_appends_nothing(spark, sf_small, scratch):
     from waitline.plans import streams
     first = {r.target: r.rows_after for r in streams.hourly_run(spark, sf_small, warehouse=f"{scratch}/wh").collect()}

@@ -5,7 +5,7 @@ table keyed by ride (bounded by the number of rides). The park-hour board
 keeps running totals in the state store and logs changed hours per batch.
 Both are idempotent under batch replay, so with the checkpoint a stopped
 query resumes without double counting. No watermark is used: late rows are
-always counted.
+always counted unless a lateness bound is given.
 """
 
 from __future__ import annotations
@@ -58,25 +58,40 @@ def _board_schema() -> str:
 
 
 def run_park_hourly_stats(spark: SparkSession, raw_path: str, parks: DataFrame, updates_path: str,
-                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                          checkpoint: str, max_files_per_trigger: int | None = None,
+                          late_after: str | None = None) -> DataFrame:
     """Per-park hourly operating-wait statistics, updated as rows arrive.
 
     A streaming aggregation keeps each (hour, park)'s running totals and its
     set of ride ids in the state store (fault tolerant through the
-    checkpoint; no watermark, so late rows always count). Update mode emits
-    only the hours a batch changed, with their full current figures; each
-    batch writes them to its own folder (a replay writes an identical
-    attempt beside it), so a restart never double counts. The board is the
-    newest emitted row per (hour, park).
+    checkpoint). Update mode emits only the hours a batch changed, with
+    their full current figures; each batch writes them to its own folder (a
+    replay writes an identical attempt beside it), so a restart never double
+    counts. The board is the newest emitted row per (hour, park).
+
+    By default there is no watermark: late rows always count, and the state
+    keeps one entry per park-hour ever seen. ``late_after`` (for example
+    ``"3 days"``) sets a watermark on ``collected_at`` instead: hours older
+    than the newest poll time minus that delay are final, their state is
+    evicted and rows arriving for them are ignored, which bounds the state of
+    a stream that runs for years.
     """
     use_utc(spark)
     src = stream_raw_wait_times(spark, raw_path, max_files_per_trigger)
+    if late_after:
+        # a watermark evicts state only for keys grouped on a window of the event time;
+        # a one-hour tumbling window starts on the UTC hour, like hour_bucket
+        src = src.withWatermark("collected_at", late_after)
+        hour = F.window("collected_at", "1 hour")
+    else:
+        hour = hour_bucket("collected_at")
     dim = bounded_broadcast(parks.select("park_id", "park_name"))
     rows = (src.where((F.col("status") == "OPERATING") & F.col("standby_wait").isNotNull())
             .join(dim, "park_id", "left"))
-    stats = (rows.groupBy(hour_bucket("collected_at").alias("wait_hour"), "park_name")
+    stats = (rows.groupBy(hour.alias("_hour"), "park_name")
              .agg(F.sum(F.col("standby_wait").cast("long")).alias("_total"), F.count(F.lit(1)).alias("polls"),
                   F.max("standby_wait").alias("max_wait_minutes"), F.collect_set("ride_id").alias("_rides"))
+             .withColumn("wait_hour", F.col("_hour.start") if late_after else F.col("_hour"))
              .select("wait_hour", "park_name", mean_half_up(F.col("_total"), F.col("polls")).alias("avg_wait_minutes"),
                      "max_wait_minutes", F.size("_rides").cast("long").alias("rides_tracked"), "polls"))
 
