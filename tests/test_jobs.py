@@ -119,9 +119,14 @@ def test_park_hourly_stream_resumes_and_matches_batch(spark, sf_small, scratch,
     pq.write_table(table.slice(third, third), f"{scratch}/raw/b.parquet")
     boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck",
                                  max_files_per_trigger=1, late_after=late_after)
+    boards.compact_park_hourly_board(spark, f"{scratch}/upd", f"{scratch}/compacted")
     pq.write_table(table.slice(2 * third), f"{scratch}/raw/c.parquet")  # arrives after a stop
     got = boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck",
                                        late_after=late_after)
+    via_compacted = boards.read_park_hourly_board(spark, f"{scratch}/upd", f"{scratch}/compacted")
+    assert spark_rows(via_compacted) == spark_rows(got)
+    boards.compact_park_hourly_board(spark, f"{scratch}/upd", f"{scratch}/compacted")
+    assert spark_rows(boards.read_park_hourly_board(spark, f"{scratch}/upd", f"{scratch}/compacted")) == spark_rows(got)
     again = boards.run_park_hourly_stats(spark, f"{scratch}/raw", parks, f"{scratch}/upd", f"{scratch}/ck",
                                          late_after=late_after)
     want = marts.hourly_operating_waits(staging.stg_wait_times(spark.read.parquet(raw_file), parks))

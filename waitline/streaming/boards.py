@@ -103,14 +103,49 @@ def run_park_hourly_stats(spark: SparkSession, raw_path: str, parks: DataFrame,
     return read_park_hourly_board(spark, updates_path)
 
 
-def read_park_hourly_board(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Current figures per (hour, park): the row of the latest batch that emitted it."""
+BOARD_FIGURES = ["avg_wait_minutes", "max_wait_minutes", "rides_tracked", "polls"]
+
+
+def _newest_per_hour(log: DataFrame) -> DataFrame:
+    """The row of the latest batch per (hour, park), keeping that batch id."""
+    latest = (log.groupBy("wait_hour", "park_name")
+              .agg(F.max_by(F.struct("batch_id", *BOARD_FIGURES), "batch_id").alias("b")))
+    return latest.select("wait_hour", "park_name", "b.batch_id", *[f"b.{c}" for c in BOARD_FIGURES])
+
+
+def _board_rows(spark: SparkSession, updates_path: str, compacted_base: str | None) -> DataFrame | None:
+    """Newest row per (hour, park) with its batch id: the compacted board (if
+    any) plus only the logged batches after it, read by partition pruning."""
+    base = storage.read_current(spark, compacted_base) if compacted_base else None
     if not storage.exists(spark, updates_path):
+        return base
+    log = spark.read.parquet(updates_path).drop("attempt")
+    if base is not None:
+        upto = base.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            log = log.where(F.col("batch_id") > F.lit(upto))
+        log = log.select("wait_hour", "park_name", "batch_id", *BOARD_FIGURES).unionByName(
+            base.select("wait_hour", "park_name", "batch_id", *BOARD_FIGURES))
+    return _newest_per_hour(log)
+
+
+def read_park_hourly_board(spark: SparkSession, updates_path: str, compacted_base: str | None = None) -> DataFrame:
+    """Current figures per (hour, park): the row of the latest batch that emitted it."""
+    rows = _board_rows(spark, updates_path, compacted_base)
+    if rows is None:
         return spark.createDataFrame([], "wait_hour timestamp, park_name string, avg_wait_minutes double, "
                                          "max_wait_minutes int, rides_tracked bigint, polls bigint")
-    log = spark.read.parquet(updates_path).drop("attempt")
-    latest = (log.groupBy("wait_hour", "park_name")
-              .agg(F.max_by(F.struct("avg_wait_minutes", "max_wait_minutes", "rides_tracked", "polls"),
-                            "batch_id").alias("b")))
-    return latest.select("wait_hour", "park_name", "b.avg_wait_minutes", "b.max_wait_minutes", "b.rides_tracked",
-                         "b.polls")
+    return rows.select("wait_hour", "park_name", *BOARD_FIGURES)
+
+
+def compact_park_hourly_board(spark: SparkSession, updates_path: str, compacted_base: str) -> None:
+    """Publish the current board, with the last batch id it includes, as a new
+    version under ``compacted_base``.
+
+    Reads then take that version plus the batches logged after it, so their
+    cost follows the board and the recent log, not the stream's whole
+    history. Logged batches and earlier versions are left in place.
+    """
+    rows = _board_rows(spark, updates_path, compacted_base)
+    if rows is not None:
+        storage.publish(rows, compacted_base)
