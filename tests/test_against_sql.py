@@ -28,7 +28,7 @@ QUERIES = {
     "duplicate_load_report": analysis.duplicate_load_report,
 }
 for _name in sql.available():
-    for _module in (analysis, ingest, jobs, streams):
+    for _module in (dashboard, analysis, ingest, jobs, streams):
         if _name not in QUERIES and hasattr(_module, _name):
             QUERIES[_name] = getattr(_module, _name)
 
