@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from waitline.operators.sequences import trailing_window, with_next, with_previous
@@ -21,11 +22,12 @@ def rows():
     return out
 
 
-def test_with_previous(spark):
+@pytest.mark.parametrize("bucket", ["day", "hour"])
+def test_with_previous(spark, bucket):
     data = rows()
     df = spark.createDataFrame(data, "k string, t timestamp, v int")
     got = {(r.k, r.t, r.v): (r.prev_v, r.seq_no) for r in
-           with_previous(df, "k", [F.col("t"), F.col("v")], ["v"], ts="t").collect()}
+           with_previous(df, "k", [F.col("t"), F.col("v")], ["v"], ts="t", bucket=bucket).collect()}
     for k in "abc":
         seq = sorted((r for r in data if r[0] == k), key=lambda r: (r[1], r[2]))
         for i, r in enumerate(seq):
@@ -55,11 +57,12 @@ def test_with_previous_running_sum(spark):
             assert got[(k, r[1].replace(tzinfo=None), r[2])] == sum(1 for x in seq[:i + 1] if x[2] > 60)
 
 
-def test_with_next(spark):
+@pytest.mark.parametrize("bucket", ["day", "hour"])
+def test_with_next(spark, bucket):
     data = rows()
     df = spark.createDataFrame(data, "k string, t timestamp, v int")
     got = {(r.k, r.t, r.v): r.next_v for r in
-           with_next(df, "k", [F.col("t"), F.col("v")], ["v"], ts="t").collect()}
+           with_next(df, "k", [F.col("t"), F.col("v")], ["v"], ts="t", bucket=bucket).collect()}
     assert len(got) == len(data)
     for k in "abc":
         seq = sorted((r for r in data if r[0] == k), key=lambda r: (r[1], r[2]))
