@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,11 @@ from waitline.sources.tables import read_parks, read_table
 
 
 class Inputs:
-    """Lazy handles on the tables of one folder (nothing is read until used)."""
+    """Lazy handles on the tables of one folder (nothing is read until used).
+
+    Each table is listed once per instance; the handles are immutable
+    DataFrames, so every use builds on the same scan.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         use_utc(spark)
@@ -23,27 +28,27 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
-    @property
+    @cached_property
     def parks(self) -> DataFrame:
         return read_parks(self.spark, self.tables_dir)
 
-    @property
+    @cached_property
     def raw_wait_times(self) -> DataFrame:
         return self.table("raw_wait_times")
 
-    @property
+    @cached_property
     def raw_forecast(self) -> DataFrame:
         return self.table("raw_forecast")
 
-    @property
+    @cached_property
     def raw_weather(self) -> DataFrame:
         return self.table("raw_weather")
 
-    @property
+    @cached_property
     def live_payloads(self) -> DataFrame:
         return self.table("live_payloads")
 
-    @property
+    @cached_property
     def weather_payloads(self) -> DataFrame:
         return self.table("weather_payloads")
 
