@@ -41,25 +41,30 @@ def ride_catalog(raw: DataFrame, parks: DataFrame) -> DataFrame:
                                               "last_seen", "polls", "operating_polls", "names")
 
 
-def ride_name_history(raw: DataFrame) -> DataFrame:
+def ride_name_history(raw: DataFrame, weight: str | None = None) -> DataFrame:
     """Validity intervals of each ride's names (one row per run of equal names).
 
     A run starts where the name differs from the previous poll's. Each run
     start then finds the next one (where its run ends) with the same
     day-split sequence, so a ride with many renames never lands on one task.
+    A run's poll count comes from running sums of the rows' weights (1 each,
+    or the numeric column ``weight``, so one row can stand for many polls).
     """
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     rows = raw.where(F.col("ride_id").isNotNull() & F.col("ride_name").isNotNull()).select(
-        "ride_id", "ride_name", "collected_at")
-    seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("ride_name")], ["ride_name"])
-    totals = rows.groupBy("ride_id").agg(F.count(F.lit(1)).alias("_total"))
-    starts = seq.where(F.col("prev_ride_name").isNull() | (F.col("prev_ride_name") != F.col("ride_name")))
-    runs = (with_next(starts, "ride_id", [F.col("collected_at"), F.col("seq_no")], ["collected_at", "seq_no"])
+        "ride_id", "ride_name", "collected_at", w.alias("_w"))
+    seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("ride_name")], ["ride_name"],
+                        running=["_w"])
+    totals = rows.groupBy("ride_id").agg(F.sum("_w").alias("_total"))
+    starts = (seq.where(F.col("prev_ride_name").isNull() | (F.col("prev_ride_name") != F.col("ride_name")))
+              .withColumn("_before", F.col("run__w") - F.col("_w")))
+    runs = (with_next(starts, "ride_id", [F.col("collected_at"), F.col("seq_no")], ["collected_at", "_before"])
             .join(totals, "ride_id"))
     return runs.select("ride_id", "ride_name", F.col("collected_at").alias("valid_from"),
                        F.col("next_collected_at").alias("valid_to"),
                        F.col("next_collected_at").isNull().alias("is_current"),
-                       F.coalesce(F.col("next_seq_no") - F.col("seq_no"),
-                                  F.col("_total") - F.col("seq_no") + 1).alias("polls"))
+                       F.coalesce(F.col("next__before") - F.col("_before"),
+                                  F.col("_total") - F.col("_before")).alias("polls"))
 
 
 def ride_outage_episodes(raw: DataFrame, parks: DataFrame) -> DataFrame:
@@ -249,18 +254,15 @@ def merge_name_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     late = status.join(in_order.select("ride_id"), "ride_id", "left_anti")
     keep = history.join(touched.select("ride_id"), "ride_id", "left_anti")
     closed = (history.join(in_order.select("ride_id"), "ride_id", "left_semi").where(~F.col("is_current")))
-    # the open run of in-order rides, expanded to its polls at its start time
+    # the open run of in-order rides: one row at its start time standing for all its polls
     seeds = (history.join(in_order.select("ride_id"), "ride_id", "left_semi").where(F.col("is_current"))
-             .select("ride_id", "ride_name", F.col("valid_from").alias("collected_at"),
-                     F.explode(F.array_repeat(F.lit(1), F.col("polls").cast("int"))).alias("_one"))
-             .drop("_one"))
-    # late rides: every stored run expanded to its polls at its start time
+             .select("ride_id", "ride_name", F.col("valid_from").alias("collected_at"), F.col("polls").alias("_w")))
+    # late rides: every stored run, likewise one weighted row at its start time
     late_seeds = (history.join(late.select("ride_id"), "ride_id", "left_semi")
-                  .select("ride_id", "ride_name", F.col("valid_from").alias("collected_at"),
-                          F.explode(F.array_repeat(F.lit(1), F.col("polls").cast("int"))).alias("_one"))
-                  .drop("_one"))
-    in_order_rows = rows.join(in_order.select("ride_id"), "ride_id", "left_semi")
-    late_rows = rows.join(late.select("ride_id"), "ride_id", "left_semi")
-    rebuilt = ride_name_history(seeds.unionByName(in_order_rows).unionByName(late_seeds).unionByName(late_rows))
+                  .select("ride_id", "ride_name", F.col("valid_from").alias("collected_at"), F.col("polls").alias("_w")))
+    in_order_rows = rows.join(in_order.select("ride_id"), "ride_id", "left_semi").withColumn("_w", F.lit(1).cast("long"))
+    late_rows = rows.join(late.select("ride_id"), "ride_id", "left_semi").withColumn("_w", F.lit(1).cast("long"))
+    rebuilt = ride_name_history(seeds.unionByName(in_order_rows).unionByName(late_seeds).unionByName(late_rows),
+                                weight="_w")
     return keep.select(*HISTORY_COLUMNS).unionByName(closed.select(*HISTORY_COLUMNS)).unionByName(
         rebuilt.select(*HISTORY_COLUMNS))
