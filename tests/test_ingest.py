@@ -101,3 +101,21 @@ def test_weather(spark):
     assert out[1].temperature_f is None
     reasons = {r.payload_id: r.reason for r in ingest.invalid_weather_report(env).collect()}
     assert reasons == {3 + i: r for i, (_, r) in enumerate(bad)}
+
+
+def test_narrow_landing_is_spread_before_parsing(spark, scratch):
+    from waitline.sources import landing
+    from waitline.sources.tables import spread_scan
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(i, "p0", T0, T0, json.dumps(GOOD_BODY)) for i in range(4 * cores)]
+    df = spark.createDataFrame(rows, LIVE_ENVELOPE)
+    df.coalesce(1).write.parquet(f"{scratch}/one")
+    df.repartition(cores).write.parquet(f"{scratch}/many")
+    one = landing.read_live(spark, f"{scratch}/one")
+    assert one.rdd.getNumPartitions() < cores
+    spread = spread_scan(one, "payload_id")
+    assert spread.rdd.getNumPartitions() == cores and spread.count() == len(rows)
+    many = landing.read_live(spark, f"{scratch}/many")
+    assert spread_scan(many, "payload_id") is many
+    # spreading changes where documents are parsed, not what comes out
+    assert sorted(map(tuple, ingest.wait_rows(one).collect())) == sorted(map(tuple, ingest.wait_rows(many).collect()))
