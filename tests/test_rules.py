@@ -71,3 +71,20 @@ def test_top_k_reports_sort_per_partition(spark, sf_small):
     for df in (dashboard.top_rides(spark, sf_small), dashboard.latest_conditions(spark, sf_small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("name", ["status_transitions", "ride_outage_episodes", "ride_name_history", "wait_spikes",
+                                  "waits_with_asof_weather", "missing_poll_hours"])
+def test_sequences_never_window_a_whole_key(spark, sf_small, name):
+    import re
+    from waitline.plans import analysis
+    keyed = re.compile(r"\], \[([^\[\]]*)\], \[([^\[\]]*)\]\s*$")
+    unkeyed = re.compile(r"\], \[([^\[\]]*)\]\s*$")  # no partition list is printed when there is none
+    plan = getattr(analysis, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    lines = [line for line in plan.splitlines() if "Window [" in line]
+    assert lines
+    for line in lines:
+        m = keyed.search(line)
+        partition, order = (m.group(1), m.group(2)) if m else ("", unkeyed.search(line).group(1))
+        # rows are windowed per (key, day); only the one-row-per-day summary is ordered per key
+        assert "_seq_day" in partition or order.startswith("_seq_day"), (partition, order)
