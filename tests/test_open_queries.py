@@ -68,6 +68,15 @@ def test_sample_is_reproducible_and_sized(spark, sf_small):
     for r in a:
         counts[r[0]] = counts.get(r[0], 0) + 1
     assert all(n <= 200 + 4 * math.sqrt(200) for n in counts.values())
+    # every sampled row is an operating poll of the table, with its park's name and wait category
+    raw = spark.read.parquet(os.path.join(sf_small, "raw_wait_times.parquet"))
+    parks = spark.read.parquet(os.path.join(sf_small, "parks.parquet")).select("park_id", "park_name")
+    polls = (raw.where((F.col("status") == "OPERATING") & F.col("standby_wait").isNotNull())
+             .join(parks, "park_id", "left").select("park_name", "ride_id", "collected_at", "standby_wait").distinct())
+    sample = analysis.wait_distribution_sample(spark, sf_small, per_park=200)
+    same = [sample[c].eqNullSafe(polls[c]) for c in ("park_name", "ride_id", "collected_at", "standby_wait")]
+    assert sample.join(polls, same[0] & same[1] & same[2] & same[3], "left_anti").count() == 0
+    assert sample.where(F.col("wait_category").isNull()).count() == 0
 
 
 def test_refresh_marts_counts_match_sql(spark, sf_small, scratch):
