@@ -1,6 +1,7 @@
 """Writing jobs: streaming resume, idempotent merges, atomic publish, CSV."""
 
 import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tests.compare import numeric_equal, spark_rows
 from waitline.operators import ingest
 from waitline.plans import jobs
 from waitline.plans.warehouse import read_raw
-from waitline.schemas import RAW_WAIT_TIMES
+from waitline.schemas import LIVE_ENVELOPE, RAW_WAIT_TIMES, RAW_WEATHER
 from waitline.sources import landing, storage
 from waitline.streaming import boards, ingest as stream_ingest
 
@@ -170,3 +171,21 @@ def test_rebuild_replay_is_idempotent(spark, sf_small, scratch):
     live = spark.read.parquet(os.path.join(sf_small, "live_payloads.parquet"))
     once = live.dropDuplicates(["park_id", "collected_at", "body"])
     assert len(rows_a) == ingest.wait_rows(once).count()
+
+
+def test_counts_of_empty_appends_and_marts_are_zero(spark, scratch):
+    from waitline.plans.ingest import ingest_live
+    # made-up landing: one valid document with no forecasts, so the forecast append is empty
+    body = json.dumps({"liveData": [{"id": "a", "name": "Alpha", "entityType": "ATTRACTION", "status": "OPERATING",
+                                     "queue": {"STANDBY": {"waitTime": 10}}}]})
+    t0 = dt.datetime(2026, 4, 6, 14, 0, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(1, "p0", t0, t0, body)], LIVE_ENVELOPE).write.parquet(f"{scratch}/landing")
+    counts = ingest_live(spark, f"{scratch}/landing", f"{scratch}/wh").counts
+    assert counts["raw_wait_times"] == 1 and counts["raw_forecast"] == 0
+    far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)  # a cut-off after every poll: lookback marts are empty
+    parks = spark.createDataFrame([("p0", "Park Zero", "UTC")], "park_id string, park_name string, time_zone string")
+    raw = read_raw(spark, f"{scratch}/wh", "raw_wait_times")
+    weather = spark.createDataFrame([], RAW_WEATHER)
+    rows = {r.mart: r.row_count for r in
+            jobs.publish_marts(jobs.build_marts(raw, weather, parks, far, 24), f"{scratch}/marts").collect()}
+    assert rows["mart_wait_times_by_park"] == 0 and rows["mart_wait_times_by_ride"] == 0

@@ -29,9 +29,11 @@ class Appended:
 
 
 def _append_counted(df: DataFrame, path: str, name: str) -> int:
+    """Append ``df`` and return the number of rows written, observed during
+    the write itself (no second pass over the data)."""
     obs = Observation(name)
     storage.append_partitioned(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return int(obs.get.get("rows", 0) or 0)
+    return storage.observed_rows(obs)
 
 
 def ingest_live(spark: SparkSession, landing_path: str, warehouse: str, per_poll: bool = True,

@@ -40,7 +40,7 @@ def publish_marts(built: dict[str, DataFrame], marts_dir: str) -> DataFrame:
     for name, df in built.items():
         obs = Observation(f"{name}-{uuid.uuid4().hex[:6]}")
         storage.publish(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{marts_dir}/{name}")
-        counts.append((name, int(obs.get.get("rows", 0) or 0)))
+        counts.append((name, storage.observed_rows(obs)))
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 

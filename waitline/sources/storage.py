@@ -14,7 +14,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 POINTERS = "_pointers"
 
@@ -105,3 +106,19 @@ def read_current(spark: SparkSession, base: str, schema=None) -> DataFrame | Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(version_path(base, version))
+
+
+def observed_rows(obs: Observation, name: str = "rows") -> int:
+    """The count observed as ``name`` during a write (0 when nothing ran).
+
+    When the planner proves a write's input empty no task runs, so the
+    observed row is never filled in and Spark fails an assertion on reading
+    it; that case wrote no rows.
+    """
+    try:
+        metrics = obs.get
+    except Py4JJavaError as err:
+        if "assertion failed" not in str(err):
+            raise
+        return 0
+    return int(metrics.get(name, 0) or 0)
