@@ -189,3 +189,24 @@ def test_counts_of_empty_appends_and_marts_are_zero(spark, scratch):
     rows = {r.mart: r.row_count for r in
             jobs.publish_marts(jobs.build_marts(raw, weather, parks, far, 24), f"{scratch}/marts").collect()}
     assert rows["mart_wait_times_by_park"] == 0 and rows["mart_wait_times_by_ride"] == 0
+
+
+def test_cluster_session_needs_a_shared_folder():
+    from waitline.session import shared_dir
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:  # stands in for a cluster session with no spark.checkpoint.dir
+        conf = Conf()
+        sparkContext = Context()
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(Session())
