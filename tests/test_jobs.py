@@ -210,3 +210,11 @@ def test_cluster_session_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(Session())
+
+
+def test_compaction_before_any_batch_is_a_no_op(spark, scratch):
+    boards.compact_park_hourly_board(spark, f"{scratch}/upd", f"{scratch}/compacted")
+    assert storage.read_current(spark, f"{scratch}/compacted") is None
+    board = boards.read_park_hourly_board(spark, f"{scratch}/upd", f"{scratch}/compacted")
+    assert board.count() == 0 and board.columns == ["wait_hour", "park_name", "avg_wait_minutes",
+                                                     "max_wait_minutes", "rides_tracked", "polls"]
