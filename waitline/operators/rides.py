@@ -11,8 +11,9 @@ from waitline.operators.marts import filter_operating, filter_reported_waits
 from waitline.operators.sequences import trailing_window, with_next, with_previous
 from waitline.sources.tables import bounded_broadcast, with_local_time, with_park_name
 
-OPEN_FROM = "09:00:00"
-OPEN_UNTIL = "22:00:00"
+# opening hours on the park's wall clock: from 09:00 (inclusive) to 22:00 (exclusive)
+OPEN_FROM_HOUR = 9
+OPEN_UNTIL_HOUR = 22
 
 
 def _micros_desc(col: str):
@@ -119,8 +120,8 @@ def status_transitions(raw: DataFrame, parks: DataFrame) -> DataFrame:
 def ride_uptime_daily(raw: DataFrame, parks: DataFrame) -> DataFrame:
     """Operating share of polls within local opening hours (09:00-22:00)."""
     local = with_local_time(raw.where(F.col("ride_id").isNotNull()), parks)
-    clock = F.date_format("local_ts", "HH:mm:ss.SSSSSS")
-    open_rows = local.where((clock >= F.lit(OPEN_FROM)) & (clock < F.lit(OPEN_UNTIL)))
+    # [09:00, 22:00) on the wall clock is exactly local hours 9 to 21
+    open_rows = local.where((F.col("local_hour") >= OPEN_FROM_HOUR) & (F.col("local_hour") < OPEN_UNTIL_HOUR))
     return (open_rows.groupBy("ride_id", "local_date")
             .agg(F.count(F.lit(1)).alias("polls"),
                  F.count_if(F.col("status") == "OPERATING").alias("operating"),
