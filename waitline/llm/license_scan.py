@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitline.llm.bind import bind
 from waitline.session import cut_lineage
 
 #: Phrases whose every place counts as a mention of the licence.
@@ -63,12 +64,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     vocabulary = sorted({w for t in templates for w in t[2]})
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     # lower() also changes letters beyond ASCII, but none of those becomes or leaves a licence word.
-    words = rows.select("_id", F.xxhash64("_text").alias("_key"), F.length("_text").alias("_length"),
-                        F.regexp_extract_all(F.lower("_text"), F.lit(_WORDS), F.lit(0)).alias("_words"))
-    known = F.array(*[F.lit(w) for w in vocabulary])
-    places = "filter(transform(_words, (w, i) -> if(array_contains(_known, w), struct(w as word, i as place), null)), x -> x is not null)"
-    counted = cut_lineage(words.withColumn("_known", known)
-                          .select("_id", "_key", "_length", F.size("_words").cast("long").alias("n_words"), F.expr(places).alias("_hits")), "words")
+    known = "array({})".format(", ".join(f"'{w}'" for w in vocabulary))
+    words = bind("w", rf"regexp_extract_all(lower(_text), r'{_WORDS}', 0)", f"""struct(cast(size(w) as long) as n_words,
+        if(arrays_overlap(w, {known}), filter(transform(w, (x, i) -> if(x in ({known[6:-1]}), struct(x as word, i as place), null)), x -> x is not null),
+           array()) as hits)""")
+    counted = cut_lineage(rows.select("_id", F.xxhash64("_text").alias("_key"), F.length("_text").alias("_length"), F.expr(words).alias("w")), "words")
+    counted = counted.select("_id", "_key", "_length", "w.n_words", F.col("w.hits").alias("_hits"))
 
     # Document frequencies of licence words: one row per word of the templates.
     n = counted.count()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waitline.llm.bind import bind
 from waitline.session import cut_lineage
 
 WINDOW_WORDS = 8
@@ -30,29 +31,24 @@ def text_counts(docs: DataFrame, id_col: str, text_col: str, group_cols: list[st
     """Word, symbol, line and repetition counts of every text, with a ``_group`` hash."""
     rows = docs.select(F.col(id_col).alias("_id"), F.xxhash64(F.lit(0), *group_cols).alias("_group"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    rows = rows.withColumn("_words", F.expr(r"filter(split(_text, '[ \\t-\\r]+'), x -> x != '')"))
-    rows = rows.withColumn("_hashes", F.expr("transform(_words, x -> xxhash64(x))"))
-    each = ", ".join(f"_hashes[i + {k}]" for k in range(WINDOW_WORDS))
-    rows = rows.withColumn("_windows", F.expr(
-        f"if(size(_hashes) >= {WINDOW_WORDS}, transform(sequence(0, size(_hashes) - {WINDOW_WORDS}), i -> xxhash64({each})), array())"))
-    lines = F.expr(r"filter(split(_text, '\n'), x -> x rlike '[^ \\t-\\r]')")
-    left = lambda pattern: F.length(F.regexp_replace("_text", pattern, "")).cast("long")
-    rows = rows.select(
-        "_id", "_group", F.size("_words").cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        left(r"[^#*$%&|<>]+").alias("n_symbols"), left("[^A-Z]+").alias("_capitals"), lines.alias("_lines"),
-        F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"),
-               F.expr("array_sort(transform(_windows, (h, i) -> struct(h as h, i as i)))")).alias("_sorted"))
+    each = ", ".join(f"h[i + {k}]" for k in range(WINDOW_WORDS))
+    windows = f"if(size(h) >= {WINDOW_WORDS}, transform(sequence(0, size(h) - {WINDOW_WORDS}), i -> xxhash64({each})), array())"
     # Places of windows found twice or more, then the words they cover.
-    twice = """array_sort(transform(filter(sequence(0, size(_sorted) - 1), k ->
-        (k > 0 and _sorted[greatest(k - 1, 0)].h = _sorted[k].h)
-        or (k < size(_sorted) - 1 and _sorted[least(k + 1, size(_sorted) - 1)].h = _sorted[k].h)), k -> _sorted[k].i))"""
-    rows = rows.withColumn("_at", F.when(F.col("_sorted").isNotNull(), F.expr(twice)))
-    covered = f"""aggregate(_at, named_struct('n', 0L, 'end', -1), (s, p) -> named_struct(
-        'n', s.n + p + {WINDOW_WORDS} - greatest(p, s.end), 'end', p + {WINDOW_WORDS}), s -> s.n)"""
-    return rows.select("_id", "_group", "n_words", "word_chars", "n_symbols", "_capitals",
-                       F.size("_lines").cast("long").alias("_n_lines"),
-                       (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                       F.coalesce(F.expr(covered), F.lit(0)).cast("long").alias("n_repeat_words"))
+    twice = """array_sort(transform(filter(sequence(0, size(s) - 1), k ->
+        (k > 0 and s[greatest(k - 1, 0)].h = s[k].h)
+        or (k < size(s) - 1 and s[least(k + 1, size(s) - 1)].h = s[k].h)), k -> s[k].i))"""
+    covered = f"""aggregate({bind("s", "array_sort(transform(v, (x, i) -> struct(x as h, i as i)))", twice)},
+        named_struct('n', 0L, 'end', -1), (c, p) -> named_struct(
+        'n', c.n + p + {WINDOW_WORDS} - greatest(p, c.end), 'end', p + {WINDOW_WORDS}), c -> c.n)"""
+    repeated = bind("h", "transform(w, x -> xxhash64(x))", bind("v", windows, f"if(size(array_distinct(v)) = size(v), 0L, {covered})"))
+    words = bind("w", r"array_remove(split(_text, '[ \\t-\\r]+'), '')", f"""struct(cast(size(w) as long) as n_words,
+        cast(length(array_join(w, '')) as long) as word_chars, {repeated} as n_repeat_words)""")
+    lines = bind("l", r"filter(split(_text, '\n'), x -> x rlike '[^ \\t-\\r]')",
+                 "struct(cast(size(l) as long) as _n_lines, cast(size(l) - size(array_distinct(l)) as long) as n_dup_lines)")
+    left = lambda pattern: F.length(F.regexp_replace("_text", pattern, "")).cast("long")
+    counts = cut_lineage(rows.select("_id", "_group", F.expr(words).alias("w"), F.expr(lines).alias("l"),
+                                     left(r"[^#*$%&|<>]+").alias("n_symbols"), left("[^A-Z]+").alias("_capitals")), "counts")
+    return counts.select("_id", "_group", "w.*", "l.*", "n_symbols", "_capitals")
 
 
 def _statistics() -> list[Column]:
@@ -100,7 +96,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     fewer than ``MIN_GROUP`` texts are judged together. Null group values count as a
     value. Repeated rows each get the same verdict; other columns are ignored.
     """
-    counts = cut_lineage(text_counts(docs, id_col, text_col, list(group_cols)), "counts")
+    counts = text_counts(docs, id_col, text_col, list(group_cols))
     sizes = counts.groupBy("_group").agg((F.count("*") < MIN_GROUP).alias("_small"))
     vectors = (counts.join(sizes, "_group").withColumn("_group", F.when(F.col("_small"), 0).otherwise(F.col("_group")))
                .select("_id", "_group", *_COUNTS, *[s.alias(f"x{i}") for i, s in enumerate(_statistics())]))
