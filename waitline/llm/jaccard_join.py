@@ -142,6 +142,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     least = F.floor(F.ceil(F.col("n") * percent / 100) / 8) + 1
     close = (shared.groupBy("set_hash").agg(F.max("n").alias("n"), F.count("*").alias("found"))
              .filter(F.col("found") >= least).select("set_hash"))
+    close = cut_lineage(close, "close")
     named = close.join(classes, "set_hash").filter("id is not null")
     texts = rows.join(named, "id").select("set_hash", "text").dropDuplicates(["set_hash"])
     sets = cut_lineage(texts.mapInArrow(_sets(width), "set_hash long, shingles binary"), "sets")
@@ -151,22 +152,25 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
            .withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1")
            .groupBy("set_hash").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("df", "token"))).alias("own"))
            .withColumn("kept", F.size("own") - F.ceil(F.col("n") * percent / 100).cast("int") + 1).filter("kept > 0"))
-    posted = cut_lineage(own.select("set_hash", "n", (1 - F.size("own") / F.col("n")).alias("apart"),
-                                    F.explode(F.expr("slice(own, 1, kept)")).alias("own"))
-                         .select("set_hash", "n", "apart", "own.token"), "posted")
-    fits = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
-    hubs = posted.groupBy("token").agg(F.min(F.struct("apart", "set_hash", "n")).alias("hub"))
-    pairs = (posted.join(hubs, "token").withColumn("other_n", F.col("hub.n"))
+    posted = cut_lineage(own.select("set_hash", "n", (F.col("n") - F.size("own")).alias("single"),
+                                    F.posexplode(F.expr("slice(own, 1, kept)")).alias("i", "own"))
+                         .select("set_hash", "n", (F.col("single") / F.col("n")).alias("apart"), (F.col("single") + F.col("i")).alias("pos"),
+                                 "own.token"), "posted")
+    # Sizes must be close, and enough must be left from the first common shingle on.
+    fits = f"""100 * least(n, other_n) >= {percent} * greatest(n, other_n)
+               and (100 + {percent}) * least(n - pos, other_n - other_pos) >= {percent} * (n + other_n)"""
+    hubs = posted.groupBy("token").agg(F.min(F.struct("apart", "set_hash", "n", "pos")).alias("hub"))
+    pairs = (posted.join(hubs, "token").withColumn("other_n", F.col("hub.n")).withColumn("other_pos", F.col("hub.pos"))
              .filter(f"set_hash != hub.set_hash and {fits}")
              .select(F.col("set_hash").alias("a"), F.col("hub.set_hash").alias("b")).distinct())
     links = _links(pairs, sets, percent)
 
     groups = connected_components(links, "a", "b")
     grouped = cut_lineage(posted.join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left")
-                          .select("token", "set_hash", "n", F.coalesce("component", "set_hash").alias("component")), "posted")
+                          .select("token", "set_hash", "n", "pos", F.coalesce("component", "set_hash").alias("component")), "posted")
     mixed = grouped.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("token")
     open_ = grouped.join(mixed, "token")
-    other = open_.select("token", F.col("set_hash").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
+    other = open_.select("token", F.col("set_hash").alias("other"), F.col("n").alias("other_n"), F.col("pos").alias("other_pos"), F.col("component").alias("other_component"))
     rest = (open_.join(other, "token").filter(f"component < other_component and {fits}")
             .select(F.col("set_hash").alias("a"), F.col("other").alias("b")).distinct())
     links = links.unionByName(_links(rest, sets, percent))
