@@ -22,17 +22,21 @@ FREQUENT_LINES = 10_000
 LEADERS = 3
 
 
+_WORDS = r"array_remove(split(lower(raw), '[ \\t-\\r]+'), '')"
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines with words: ``at`` (document, line number), ``words``, and their hash ``line``."""
+    """Lines with words: ``at`` (document, line number), ``raw`` text, ``words``, and their hash ``line``."""
     row = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("doc")
-    words = bind("w", r"array_remove(split(lower(raw), '[ \\t-\\r]+'), '')", "if(size(w) > 0, array(struct(w as words, xxhash64(w) as line)), array())")
+    words = bind("w", _WORDS, "if(size(w) > 0, array(struct(w as words, xxhash64(w) as line)), array())")
     return (docs.filter(F.col(text_col).isNotNull()).select(row, F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
-            .select(F.struct("doc", "place").alias("at"), F.expr(f"inline({words})")))
+            .select(F.struct("doc", "place").alias("at"), "raw", F.expr(f"inline({words})")))
 
 
 def _tokens(width: int) -> str:
-    return bind("w", "words", f"""array_sort(array_distinct(transform(sequence(1, greatest(size(w) - {width - 1}, 1)),
-                                  i -> xxhash64(slice(w, i, {width})))))""")
+    each = ", ".join(f"h[i + {k}]" for k in range(width))
+    return bind("h", "transform(words, w -> xxhash64(w))", f"""sort_array(array_distinct(if(size(h) < {width}, array(xxhash64(h)),
+        transform(sequence(0, size(h) - {width}), i -> xxhash64({each})))))""")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -61,7 +65,9 @@ def similar_lines(docs: DataFrame, first: DataFrame, id_col: str, text_col: str,
               .withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1"))
     close = (shared.groupBy("line").agg(F.count("*").alias("found"), F.max("n").alias("n"))
              .filter(F.col("found") >= F.floor(F.ceil(F.col("n") * percent / 100) / 8) + 1).join(first, "line").select("line", F.col("first").alias("at")))
-    sets = cut_lineage(lines.join(close, ["line", "at"]).dropDuplicates(["line"]).select("line", "at", F.expr(_tokens(width)).alias("tokens")), "line-sets")
+    close = cut_lineage(close, "close-lines")
+    texts = lines.select("line", "at", "raw").join(close, ["line", "at"]).dropDuplicates(["line"]).withColumn("words", F.expr(_WORDS))
+    sets = cut_lineage(texts.select("line", "at", F.expr(_tokens(width)).alias("tokens")), "line-sets")
 
     ranked = (sets.select("line", "at", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
               .withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1")

@@ -34,10 +34,10 @@ def text_counts(docs: DataFrame, id_col: str, text_col: str, group_cols: list[st
     each = ", ".join(f"h[i + {k}]" for k in range(WINDOW_WORDS))
     windows = f"if(size(h) >= {WINDOW_WORDS}, transform(sequence(0, size(h) - {WINDOW_WORDS}), i -> xxhash64({each})), array())"
     # Places of windows found twice or more, then the words they cover.
-    twice = """array_sort(transform(filter(sequence(0, size(s) - 1), k ->
+    twice = """sort_array(transform(filter(sequence(0, size(s) - 1), k ->
         (k > 0 and s[greatest(k - 1, 0)].h = s[k].h)
         or (k < size(s) - 1 and s[least(k + 1, size(s) - 1)].h = s[k].h)), k -> s[k].i))"""
-    covered = f"""aggregate({bind("s", "array_sort(transform(v, (x, i) -> struct(x as h, i as i)))", twice)},
+    covered = f"""aggregate({bind("s", "sort_array(transform(v, (x, i) -> struct(x as h, i as i)))", twice)},
         named_struct('n', 0L, 'end', -1), (c, p) -> named_struct(
         'n', c.n + p + {WINDOW_WORDS} - greatest(p, c.end), 'end', p + {WINDOW_WORDS}), c -> c.n)"""
     repeated = bind("h", "transform(w, x -> xxhash64(x))", bind("v", windows, f"if(size(array_distinct(v)) = size(v), 0L, {covered})"))
