@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import numeric_equal, spark_rows
 from waitline.operators import ingest
-from waitline.plans import jobs
+from waitline.plans import jobs, streams
 from waitline.plans.warehouse import read_raw
 from waitline.schemas import LIVE_ENVELOPE, RAW_WAIT_TIMES, RAW_WEATHER
 from waitline.sources import landing, storage
@@ -84,7 +84,7 @@ def test_csv_quoting(spark, scratch):
             ("r2", "Rock, Roll", dt.datetime(2026, 4, 6, 22, tzinfo=dt.timezone.utc)),
             ("r3", "Über", None)]
     df = spark.createDataFrame(rows, "ride_id string, ride_name string, hour timestamp").orderBy("ride_id")
-    jobs.write_csv(df, f"{scratch}/out")
+    jobs.write_csv(df, f"{scratch}/out", [F.asc("ride_id")])
     lines = [r.line for r in jobs.read_csv_lines(spark, f"{scratch}/out", "x").orderBy("line_no").collect()]
     assert lines == ['r1,"Say ""Hi""",2026-04-06 21:00:00+00:00', 'r2,"Rock, Roll",2026-04-06 22:00:00+00:00',
                      "r3,Über,"]
@@ -218,3 +218,18 @@ def test_compaction_before_any_batch_is_a_no_op(spark, scratch):
     board = boards.read_park_hourly_board(spark, f"{scratch}/upd", f"{scratch}/compacted")
     assert board.count() == 0 and board.columns == ["wait_hour", "park_name", "avg_wait_minutes",
                                                      "max_wait_minutes", "rides_tracked", "polls"]
+
+
+def test_folder_tables_stream_like_single_files(spark, sf_small, scratch):
+    """A table kept as a folder of part files gives the same rows as one file."""
+    for name in ("live_payloads", "weather_payloads", "raw_wait_times", "raw_weather", "raw_forecast", "parks"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (streams.stream_ingest_live_payloads, streams.stream_current_ride_status):
+        assert spark_rows(job(spark, scratch)) == spark_rows(job(spark, sf_small))
+
+
+def test_csv_keeps_spaces_and_order(spark, scratch):
+    rows = [(" Made-up ride ", 5), ("b, \"c\"  ", 9), ("d", 7)]
+    jobs.write_csv(spark.createDataFrame(rows, "name string, wait int"), f"{scratch}/rides", [F.desc("wait")])
+    back = spark.read.options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(f"{scratch}/rides")
+    assert [tuple(r) for r in back.collect()] == [(n, str(w)) for n, w in sorted(rows, key=lambda r: -r[1])]

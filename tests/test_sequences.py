@@ -125,3 +125,11 @@ def test_name_history_merge_with_late_repeats(spark, sf_small, scratch):
     def key(r):
         return (r.ride_id, r.valid_from, r.ride_name)
     assert sorted(merged.collect(), key=key) == sorted(full.collect(), key=key)
+
+
+def test_trailing_window_over_two_days_counts_ties_and_leaves_out_its_far_end(spark):
+    rows = [("a", "2026-03-01 00:00:00", 10), ("a", "2026-03-02 12:00:00", 20), ("a", "2026-03-02 12:00:00", 60),
+            ("a", "2026-03-03 00:00:00", 30), ("b", "2026-03-03 00:00:00", None)]
+    df = spark.createDataFrame(rows, "k string, t string, v int").withColumn("t", F.to_timestamp("t"))
+    got = sorted((r.k, r.t.day, r.v or 0, r.rolling_avg, r.rolling_polls) for r in trailing_window(df, "k", "t", 2 * 86_400, "v").collect())
+    assert got == [("a", 1, 10, 10.0, 1), ("a", 2, 20, 30.0, 3), ("a", 2, 60, 30.0, 3), ("a", 3, 30, 110 / 3, 3), ("b", 3, 0, None, 0)]

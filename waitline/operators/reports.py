@@ -54,16 +54,24 @@ def hourly_park_pivot(park_mart: DataFrame, park_names: list[str]) -> DataFrame:
             .orderBy("hour_collected"))
 
 
+def park_mart_order(mart: DataFrame) -> list[Column]:
+    """Display order of the park and weather marts: hour descending, then park name."""
+    hour = "hour_collected" if "hour_collected" in mart.columns else "wait_hour"
+    return [F.desc(hour), F.asc_nulls_last("park_name")]
+
+
+def ride_mart_order() -> list[Column]:
+    """Display order of the ride mart: mean wait descending; ties by ride id, name and park."""
+    return [F.desc_nulls_last("avg_wait_minutes"), F.asc_nulls_last("ride_id"),
+            F.asc_nulls_last("ride_name"), F.asc_nulls_last("park_name")]
+
+
 def ordered_park_mart(park_mart: DataFrame) -> DataFrame:
-    """Park (or weather) mart by hour descending, then park name."""
-    hour = "hour_collected" if "hour_collected" in park_mart.columns else "wait_hour"
-    return park_mart.orderBy(F.desc(hour), F.asc_nulls_last("park_name"))
+    return park_mart.orderBy(*park_mart_order(park_mart))
 
 
 def ordered_ride_mart(ride_mart: DataFrame) -> DataFrame:
-    """Ride mart by mean wait descending; ties by ride id, name and park."""
-    return ride_mart.orderBy(F.desc_nulls_last("avg_wait_minutes"), F.asc_nulls_last("ride_id"),
-                             F.asc_nulls_last("ride_name"), F.asc_nulls_last("park_name"))
+    return ride_mart.orderBy(*ride_mart_order())
 
 
 def top_rides(ride_mart: DataFrame, k: int = TOP_RIDES) -> DataFrame:

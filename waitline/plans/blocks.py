@@ -155,3 +155,13 @@ def conditional_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ordered_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The park mart in display order: hour descending, then park name."""
     return reports.ordered_park_mart(dashboard.mart_wait_times_by_park(spark, tables_dir))
+
+
+def ordered_ride_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ride mart in display order: longest mean wait first."""
+    return reports.ordered_ride_mart(dashboard.mart_wait_times_by_ride(spark, tables_dir))
+
+
+def ordered_weather_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather mart in display order: hour descending, then park name."""
+    return reports.ordered_park_mart(dashboard.mart_weather_vs_wait_times(spark, tables_dir))

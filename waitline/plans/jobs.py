@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.operators import marts, quality, reports, staging
@@ -64,18 +64,18 @@ def refresh_marts(spark: SparkSession, tables_dir: str, marts_dir: str | None =
 # ---- CSV export ----------------------------------------------------------------------------
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-               "timestampFormat": "yyyy-MM-dd HH:mm:ssxxx", "lineSep": "\n"}
+               "timestampFormat": "yyyy-MM-dd HH:mm:ssxxx", "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, order: list[Column]) -> None:
     """CSV with upper-case header, doubled embedded quotes and +00:00 stamps.
 
-    The order of ``df`` is kept: a sorted frame is coalesced (not shuffled)
-    into one file when ``single_file``.
+    A mart is small, so it becomes one file, sorted by ``order`` inside its
+    only partition. Text is written as it is, spaces at its ends included.
     """
-    out = df.toDF(*[c.upper() for c in df.columns])
-    if single_file:
-        out = out.coalesce(1)
+    out = df.repartition(1).sortWithinPartitions(*order)
+    out = out.toDF(*[c.upper() for c in df.columns])
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
@@ -94,10 +94,10 @@ def export_marts_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     as_of = as_of if as_of is not None else end_of_latest_day(i.raw_wait_times)
     out_dir = out_dir or work_dir(spark, "export")
     stg = i.stg_wait_times()
-    park = reports.ordered_park_mart(marts.mart_wait_times_by_park(stg, as_of))
-    ride = reports.ordered_ride_mart(marts.mart_wait_times_by_ride(stg, as_of))
-    write_csv(park, f"{out_dir}/mart_wait_times_by_park")
-    write_csv(ride, f"{out_dir}/mart_wait_times_by_ride")
+    park = marts.mart_wait_times_by_park(stg, as_of)
+    ride = marts.mart_wait_times_by_ride(stg, as_of)
+    write_csv(park, f"{out_dir}/mart_wait_times_by_park", reports.park_mart_order(park))
+    write_csv(ride, f"{out_dir}/mart_wait_times_by_ride", reports.ride_mart_order())
     return (read_csv_lines(spark, f"{out_dir}/mart_wait_times_by_park", "park")
             .unionByName(read_csv_lines(spark, f"{out_dir}/mart_wait_times_by_ride", "ride")))
 

@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create the small text file ``path`` so that it appears complete or not
     at all (written under a temporary name, then renamed). Nothing is deleted."""
@@ -58,10 +63,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def append_partitioned(df: DataFrame, path: str, partition_by: str = "collected_date") -> None:
     """Append rows to a date-partitioned Parquet table.
 
-    Rows are clustered by date before the write so each task writes few
-    files per partition instead of one per date it happens to hold.
+    Rows are clustered by date before the write, so each task writes few
+    dates; a date with very many rows is split over several tasks.
     """
-    (df.repartition(partition_by).write.mode("append")
+    (df.hint("rebalance", partition_by).write.mode("append")
        .partitionBy(partition_by).parquet(path))
 
 

@@ -8,12 +8,11 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline import schemas
+from waitline.sources import storage
 
 # Largest dimension that may be broadcast to every task. A park directory has
 # tens of rows; the bound protects against a mis-sized input being shipped.
@@ -23,10 +22,8 @@ MAX_BROADCAST_ROWS = 200_000
 def table_path(tables_dir: str, name: str) -> str:
     """Resolve the storage path of table ``name`` under ``tables_dir``."""
     base = tables_dir.rstrip("/")
-    local = base.replace("file:", "")
-    if "://" in base and not base.startswith("file:"):
-        return f"{base}/{name}.parquet"
-    if os.path.exists(f"{local}/{name}.parquet"):
+    spark = SparkSession.active()
+    if storage.exists(spark, f"{base}/{name}.parquet") or not storage.exists(spark, f"{base}/{name}"):
         return f"{base}/{name}.parquet"
     return f"{base}/{name}"
 
