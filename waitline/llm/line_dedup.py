@@ -17,26 +17,25 @@ from waitline.session import cut_lineage
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-#: No more lines than this can each be a larger share of all lines than its inverse.
-FREQUENT_LINES = 10_000
-LEADERS = 3
 
+#: A line in lower case with one space between words and none around them.
+_PLAIN = r"""trim(if(contains(raw, '  ') or raw rlike '[\\t-\\r]', regexp_replace(lower(raw), '[ \\t-\\r]+', ' '), lower(raw)))"""
 
-_WORDS = r"array_remove(split(lower(raw), '[ \\t-\\r]+'), '')"
 
-
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines with words: ``at`` (document, line number), ``raw`` text, ``words``, and their hash ``line``."""
+def _raw_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc``, ``place`` (line number) and ``raw`` text of every line."""
     row = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("doc")
-    words = bind("w", _WORDS, "if(size(w) > 0, array(struct(w as words, xxhash64(w) as line)), array())")
-    return (docs.filter(F.col(text_col).isNotNull()).select(row, F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
-            .select(F.struct("doc", "place").alias("at"), "raw", F.expr(f"inline({words})")))
+    return docs.filter(F.col(text_col).isNotNull()).select(row, F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
 
 
-def _tokens(width: int) -> str:
-    each = ", ".join(f"h[i + {k}]" for k in range(width))
-    return bind("h", "transform(words, w -> xxhash64(w))", f"""sort_array(array_distinct(if(size(h) < {width}, array(xxhash64(h)),
-        transform(sequence(0, size(h) - {width}), i -> xxhash64({each})))))""")
+def _shingled(lines: DataFrame, width: int) -> DataFrame:
+    """Lines with words, their hash as ``line``, and ``tokens``: the hashes of their distinct shingles in order, none for short lines."""
+    each = ", ".join(f"get(h, i + {k})" for k in range(width))
+    shingles = bind("h", "transform(split(s, ' '), w -> xxhash64(w))",
+                    f"if(size(h) < {width}, array(), transform(sequence(0, size(h) - {width}), i -> xxhash64({each})))")
+    found = bind("s", _PLAIN, f"if(s = '', array(), array(struct(xxhash64(s) as line, {shingles} as shingles)))")
+    return (lines.select(*[c for c in lines.columns if c != "raw"], F.expr(f"inline({found})"))
+            .withColumn("tokens", F.sort_array(F.array_distinct("shingles"))).drop("shingles"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -48,26 +47,21 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * both >= percent * (F.size("tokens") + F.size("other_tokens") - both)).select("line").distinct())
 
 
-def similar_lines(docs: DataFrame, first: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+def similar_lines(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """The distinct lines (as ``line``) that are similar to an earlier, different line.
 
-    ``first`` has each distinct line's first place and number of occurrences.
+    ``lines`` has the index entries of every line, ``first`` each distinct line's first place.
     """
-    lines = _lines(docs, id_col, text_col).filter(F.size("words") > width)
-    total = first.agg(F.sum("n")).first()[0] or 0
-    # Very frequent lines enter the index from their first place alone; at most FREQUENT_LINES lines can be that frequent.
-    frequent = F.broadcast(first.filter(F.col("n") > total / FREQUENT_LINES).select("line", F.col("first").alias("only")))
-    once = lines.join(frequent, "line", "left").filter("only is null or only = at").drop("only")
-    index = bind("t", _tokens(width), f"""if(size(t) > 2, transform(slice(t, 1,
-        size(t) - cast(ceil(size(t) * {percent} / 100) as int) + size(t) div 8 + 1), x -> struct(x as token, size(t) as n)), array())""")
-    entries = once.select("line", F.expr(f"inline({index})"))
-    shared = (entries.repartition("token").dropDuplicates(["token", "line"])
-              .withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1"))
+    # Each distinct line enters the index once, however often it occurs.
+    entries = lines.filter("n > 0").join(first.select("line", "first.*"), ["line", "doc", "place", "row"]).select("line", "n", F.explode("index").alias("token"))
+    shared = entries.withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1")
     close = (shared.groupBy("line").agg(F.count("*").alias("found"), F.max("n").alias("n"))
-             .filter(F.col("found") >= F.floor(F.ceil(F.col("n") * percent / 100) / 8) + 1).join(first, "line").select("line", F.col("first").alias("at")))
+             .filter(F.col("found") >= F.floor(F.ceil(F.col("n") * percent / 100) / 8) + 1)
+             .join(first, "line").select(F.col("line").alias("close"), "first.doc", "first.place"))
     close = cut_lineage(close, "close-lines")
-    texts = lines.select("line", "at", "raw").join(close, ["line", "at"]).dropDuplicates(["line"]).withColumn("words", F.expr(_WORDS))
-    sets = cut_lineage(texts.select("line", "at", F.expr(_tokens(width)).alias("tokens")), "line-sets")
+    texts = _raw_lines(docs, id_col, text_col).join(close, ["doc", "place"])
+    sets = cut_lineage(_shingled(texts, width).filter("line = close").dropDuplicates(["line"])
+                       .select("line", F.struct("doc", "place").alias("at"), "tokens"), "line-sets")
 
     ranked = (sets.select("line", "at", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
               .withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1")
@@ -80,18 +74,13 @@ def similar_lines(docs: DataFrame, first: DataFrame, id_col: str, text_col: str,
                and (100 + {percent}) * (1 + least(n - pos, other_n - other_pos) - 1) >= {percent} * (n + other_n)"""
     as_other = [F.col(c).alias(f"other_{c}") for c in ("at", "n", "pos")] + [F.col("line").alias("other")]
 
-    # Most similar lines are copies of a few leaders, the earliest of each posting list that are still open.
-    open_, found = posted, None
-    leaders = posted
-    for _ in range(LEADERS):
-        lead = leaders.groupBy("token").agg(F.min(F.struct("at", "n", "pos", "line")).alias("lead")).select("token", "lead.*").select("token", *as_other)
-        pairs = open_.join(lead, "token").filter(f"other_at < at and {fits}").select("line", "other").distinct()
-        matched = cut_lineage(_similar(pairs, sets, percent), "line-matches")
-        found = matched if found is None else found.unionByName(matched)
-        open_ = cut_lineage(open_.join(matched, "line", "left_anti"), "line-postings")
-        leaders = leaders.join(lead.select("token", F.col("other").alias("line")), ["token", "line"], "left_anti").join(matched, "line", "left_anti")
-    rest = open_.join(posted.select("token", *as_other), "token").filter(f"other_at < at and {fits}").select("line", "other").distinct()
-    return found.unionByName(_similar(rest, sets, percent))
+    # Most similar lines are copies of the earliest in a posting list; only lines that aren't meet the rest of the list.
+    lead = posted.groupBy("token").agg(F.min(F.struct("at", "n", "pos", "line")).alias("lead")).select("token", "lead.*").select("token", *as_other)
+    pairs = posted.join(lead, "token").filter(f"other_at < at and {fits}").select("line", "other").distinct()
+    matched = cut_lineage(_similar(pairs, sets, percent), "line-matches")
+    rest = (posted.join(matched, "line", "left_anti").join(posted.select("token", *as_other), "token")
+            .filter(f"other_at < at and {fits}").select("line", "other").distinct())
+    return matched.unionByName(_similar(rest, sets, percent))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -102,10 +91,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     numbered from 0 and come in the order of documents, then lines. Upper and
     lower case and white space make no difference. Blank lines stay.
     """
-    places = cut_lineage(_lines(docs, id_col, text_col).select("at", "line").distinct(), "lines")
-    first = cut_lineage(places.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n")), "first-lines")
-    similar = similar_lines(docs, first, id_col, text_col, width, percent).withColumn("similar", F.lit(True))
-    judged = first.join(similar, "line", "left").select("line", F.when(F.col("similar").isNull(), F.col("first")).alias("keeps"))
+    kept = f"size(tokens) - cast(ceil(size(tokens) * {percent} / 100) as int) + size(tokens) div 8 + 1"
+    lines = cut_lineage(_shingled(_raw_lines(docs, id_col, text_col), width)
+                        .select("doc", "place", "line", F.monotonically_increasing_id().alias("row"), F.size("tokens").alias("n"),
+                                F.expr(f"slice(tokens, 1, {kept})").alias("index")), "lines")
+    first = cut_lineage(lines.groupBy("line").agg(F.min(F.struct("doc", "place", "row")).alias("first")), "first-lines")
+    similar = similar_lines(docs, lines, first, id_col, text_col, width, percent).withColumn("similar", F.lit(True))
+    places = lines.select(F.struct("doc", "place").alias("at"), "line").distinct()
+    judged = first.join(similar, "line", "left").select("line", F.when(F.col("similar").isNull(), F.struct("first.doc", "first.place")).alias("keeps"))
     gone = F.when(F.col("keeps").isNull() | (F.col("keeps") != F.col("at")), F.col("at.place"))
     return (places.join(judged, "line").groupBy(F.col("at.doc").alias("doc"))
             .agg(F.count("*").alias("n_lines"), F.count(gone).alias("n_removed"), F.sort_array(F.collect_list(gone)).alias("removed")))
