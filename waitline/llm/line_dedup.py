@@ -17,6 +17,8 @@ from waitline.session import cut_lineage
 
 SHINGLE_WORDS = 5
 PERCENT = 75
+#: No more lines than this can each be a larger share of all lines than its inverse.
+FREQUENT_LINES = 10_000
 
 #: A line in lower case with one space between words and none around them.
 _PLAIN = r"""trim(if(contains(raw, '  ') or raw rlike '[\\t-\\r]', regexp_replace(lower(raw), '[ \\t-\\r]+', ' '), lower(raw)))"""
@@ -52,9 +54,14 @@ def similar_lines(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: s
 
     ``lines`` has the index entries of every line, ``first`` each distinct line's first place.
     """
-    # Each distinct line enters the index once, however often it occurs.
-    entries = lines.filter("n > 0").join(first.select("line", "first.*"), ["line", "doc", "place", "row"]).select("line", "n", F.explode("index").alias("token"))
-    shared = entries.withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1")
+    # Very frequent lines enter the index from their first place alone; at most FREQUENT_LINES lines can be that frequent.
+    total = first.agg(F.sum("times")).first()[0] or 0
+    frequent = F.broadcast(first.filter(F.col("times") > total / FREQUENT_LINES).select("line", F.col("first.row").alias("only")))
+    entries = (lines.filter("n > 0").join(frequent, "line", "left").filter("only is null or only = row")
+               .select("line", "n", F.explode("index").alias("token")))
+    same = Window.partitionBy("token")
+    shared = (entries.withColumn("least", F.min("line").over(same)).withColumn("most", F.max("line").over(same))
+              .filter("least < most").dropDuplicates(["token", "line"]))
     close = (shared.groupBy("line").agg(F.count("*").alias("found"), F.max("n").alias("n"))
              .filter(F.col("found") >= F.floor(F.ceil(F.col("n") * percent / 100) / 8) + 1)
              .join(first, "line").select(F.col("line").alias("close"), "first.doc", "first.place"))
@@ -95,7 +102,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = cut_lineage(_shingled(_raw_lines(docs, id_col, text_col), width)
                         .select("doc", "place", "line", F.monotonically_increasing_id().alias("row"), F.size("tokens").alias("n"),
                                 F.expr(f"slice(tokens, 1, {kept})").alias("index")), "lines")
-    first = cut_lineage(lines.groupBy("line").agg(F.min(F.struct("doc", "place", "row")).alias("first")), "first-lines")
+    first = cut_lineage(lines.groupBy("line").agg(F.min(F.struct("doc", "place", "row")).alias("first"), F.count("*").alias("times")), "first-lines")
     similar = similar_lines(docs, lines, first, id_col, text_col, width, percent).withColumn("similar", F.lit(True))
     places = lines.select(F.struct("doc", "place").alias("at"), "line").distinct()
     judged = first.join(similar, "line", "left").select("line", F.when(F.col("similar").isNull(), F.struct("first.doc", "first.place")).alias("keeps"))
