@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -66,8 +67,15 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     Used where a plan would otherwise be recomputed from the raw scan by
     several consumers, or where lineage would grow across iterations. The
     written table survives lost executors (unlike a cache), and Parquet keeps
-    it columnar and compressed.
+    it columnar and compressed. The shuffle files behind the table are freed as
+    soon as it is written, so a job of many steps holds those of one at a time.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(f"{path}/table")
-    return df.sparkSession.read.parquet(f"{path}/table")
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.mode("errorifexists").parquet(f"{path}/table")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    return spark.read.parquet(f"{path}/table")
