@@ -19,15 +19,29 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: No more lines than this can each be a larger share of all lines than its inverse.
 FREQUENT_LINES = 10_000
+#: Similar lines share this many index entries, or all they have in common if that is less.
+SHARED_ENTRIES = 2
 
 #: A line in lower case with one space between words and none around them.
 _PLAIN = r"""trim(if(contains(raw, '  ') or raw rlike '[\\t-\\r]', regexp_replace(lower(raw), '[ \\t-\\r]+', ' '), lower(raw)))"""
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc`` (the id, or a hash of the text without one) and ``text`` of every document that has one."""
+    row = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("doc")
+    return docs.filter(F.col(text_col).isNotNull()).select(row, F.col(text_col).alias("text"))
+
+
 def _raw_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc``, ``place`` (line number) and ``raw`` text of every line."""
-    row = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("doc")
-    return docs.filter(F.col(text_col).isNotNull()).select(row, F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
+    return _texts(docs, id_col, text_col).select("doc", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
+
+
+def _lines_at(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc``, ``place``, ``raw`` text and ``close`` of the lines that ``places`` (doc, place, close) names."""
+    wanted = places.groupBy("doc").agg(F.collect_list(F.struct("close", "place")).alias("wanted"))
+    picked = bind("texts", r"split(text, '\n')", "transform(wanted, w -> struct(w.close as close, w.place as place, get(texts, w.place) as raw))")
+    return _texts(docs, id_col, text_col).join(wanted, "doc").select("doc", F.expr(f"inline({picked})")).filter("raw is not null")
 
 
 def _shingled(lines: DataFrame, width: int) -> DataFrame:
@@ -58,16 +72,15 @@ def similar_lines(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: s
     total = first.agg(F.sum("times")).first()[0] or 0
     frequent = F.broadcast(first.filter(F.col("times") > total / FREQUENT_LINES).select("line", F.col("first.row").alias("only")))
     entries = (lines.filter("n > 0").join(frequent, "line", "left").filter("only is null or only = row")
-               .select("line", "n", F.explode("index").alias("token")))
+               .select("line", F.explode("index").alias("token")))
     same = Window.partitionBy("token")
     shared = (entries.withColumn("least", F.min("line").over(same)).withColumn("most", F.max("line").over(same))
               .filter("least < most").dropDuplicates(["token", "line"]))
-    close = (shared.groupBy("line").agg(F.count("*").alias("found"), F.max("n").alias("n"))
-             .filter(F.col("found") >= F.floor(F.ceil(F.col("n") * percent / 100) / 8) + 1)
-             .join(first, "line").select(F.col("line").alias("close"), "first.doc", "first.place"))
+    close = (shared.groupBy("line").agg(F.count("*").alias("found")).join(first, "line")
+             .filter(f"found >= least({SHARED_ENTRIES}, ceil(n * {percent} / 100))")
+             .select(F.col("line").alias("close"), "first.doc", "first.place"))
     close = cut_lineage(close, "close-lines")
-    texts = _raw_lines(docs, id_col, text_col).join(close, ["doc", "place"])
-    sets = cut_lineage(_shingled(texts, width).filter("line = close").dropDuplicates(["line"])
+    sets = cut_lineage(_shingled(_lines_at(docs, close, id_col, text_col), width).filter("line = close").dropDuplicates(["line"])
                        .select("line", F.struct("doc", "place").alias("at"), "tokens"), "line-sets")
 
     ranked = (sets.select("line", "at", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
@@ -98,11 +111,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     numbered from 0 and come in the order of documents, then lines. Upper and
     lower case and white space make no difference. Blank lines stay.
     """
-    kept = f"size(tokens) - cast(ceil(size(tokens) * {percent} / 100) as int) + size(tokens) div 8 + 1"
+    common = f"cast(ceil(size(tokens) * {percent} / 100) as int)"
+    kept = f"size(tokens) - {common} + least({SHARED_ENTRIES}, {common})"
     lines = cut_lineage(_shingled(_raw_lines(docs, id_col, text_col), width)
                         .select("doc", "place", "line", F.monotonically_increasing_id().alias("row"), F.size("tokens").alias("n"),
                                 F.expr(f"slice(tokens, 1, {kept})").alias("index")), "lines")
-    first = cut_lineage(lines.groupBy("line").agg(F.min(F.struct("doc", "place", "row")).alias("first"), F.count("*").alias("times")), "first-lines")
+    first = cut_lineage(lines.groupBy("line").agg(F.min(F.struct("doc", "place", "row")).alias("first"), F.max("n").alias("n"), F.count("*").alias("times")), "first-lines")
     similar = similar_lines(docs, lines, first, id_col, text_col, width, percent).withColumn("similar", F.lit(True))
     places = lines.select(F.struct("doc", "place").alias("at"), "line").distinct()
     judged = first.join(similar, "line", "left").select("line", F.when(F.col("similar").isNull(), F.struct("first.doc", "first.place")).alias("keeps"))
