@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import numeric_equal, spark_rows
 from waitline.operators import ingest
 from waitline.plans import jobs, streams
-from waitline.plans.warehouse import read_raw
+from waitline.sources.warehouse import read_raw
 from waitline.schemas import LIVE_ENVELOPE, RAW_WAIT_TIMES, RAW_WEATHER
 from waitline.sources import landing, storage
 from waitline.streaming import boards, ingest as stream_ingest
@@ -233,3 +233,37 @@ def test_csv_keeps_spaces_and_order(spark, scratch):
     jobs.write_csv(spark.createDataFrame(rows, "name string, wait int"), f"{scratch}/rides", [F.desc("wait")])
     back = spark.read.options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(f"{scratch}/rides")
     assert [tuple(r) for r in back.collect()] == [(n, str(w)) for n, w in sorted(rows, key=lambda r: -r[1])]
+
+
+def test_streams_and_rebuilds_share_one_raw_table(spark, sf_small, scratch):
+    from waitline.plans import dashboard, ingest as ingest_plans
+    files = split_landing(os.path.join(sf_small, "live_payloads.parquet"), f"{scratch}/landing", 2)
+    wh, ck = f"{scratch}/wh", f"{scratch}/ck"
+    pq.write_table(pq.read_table(os.path.join(sf_small, "parks.parquet")), f"{scratch}/parks.parquet")
+    spark.read.parquet(f"{scratch}/parks.parquet").write.parquet(f"{wh}/parks")
+    pq.write_table(files[0][1], files[0][0])
+    stream_ingest.stream_live(spark, f"{scratch}/landing", wh, ck)
+    streamed = dashboard.stg_wait_times(spark, wh).count()
+    ingest_plans.rebuild_raw(spark, f"{scratch}/landing", wh)
+    replayed = read_raw(spark, wh, "raw_wait_times").count()
+    assert 0 < replayed <= streamed  # documents delivered twice count once, streamed rows no longer
+    pq.write_table(files[1][1], files[1][0])
+    stream_ingest.stream_live(spark, f"{scratch}/landing", wh, ck)
+    later = ingest.wait_rows(spark.read.schema(LIVE_ENVELOPE).parquet(files[1][0]), per_poll=False).count()
+    assert read_raw(spark, wh, "raw_wait_times").count() == replayed + later
+    mart = dashboard.mart_wait_times_by_park(spark, wh)
+    assert mart.count() > 0
+
+
+def test_incremental_weather_mart_outlives_the_catalog_and_takes_late_rows(spark, sf_small, scratch):
+    from waitline.plans import dashboard
+    waits = spark.read.parquet(os.path.join(sf_small, "raw_wait_times.parquet"))
+    weather = spark.read.parquet(os.path.join(sf_small, "raw_weather.parquet"))
+    late = F.col("collected_date").isin("2026-03-01", "2026-03-10") & (F.hour("collected_at") < 18)
+    weather.write.partitionBy("collected_date").parquet(f"{scratch}/weather")
+    for load in (waits.where(~late), waits.where(late)):
+        load.write.mode("append").partitionBy("collected_date").parquet(f"{scratch}/waits")
+        session = spark.newSession()
+        got = jobs.refresh_weather_mart_incremental(session, f"{scratch}/waits", f"{scratch}/weather",
+                                                    session.read.parquet(os.path.join(sf_small, "parks.parquet")), f"{scratch}/mart")
+    assert numeric_equal(spark_rows(got), spark_rows(dashboard.mart_weather_vs_wait_times(spark, sf_small)))

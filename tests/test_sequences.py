@@ -98,8 +98,8 @@ def test_name_history_merge_matches_full_rebuild(spark, sf_small, scratch):
     raw = spark.read.parquet(os.path.join(sf_small, "raw_wait_times.parquet"))
     early = raw.where(F.col("collected_date") < "2026-03-25")
     later = raw.where(F.col("collected_date") >= "2026-03-25")
-    jobs.merge_ride_name_history(spark, f"{scratch}/h", early)
-    merged = jobs.merge_ride_name_history(spark, f"{scratch}/h", later)
+    jobs.merge_ride_name_history(spark, f"{scratch}/h", early, early)
+    merged = jobs.merge_ride_name_history(spark, f"{scratch}/h", raw, later)
     full = ride_name_history(raw)
     def key(r):
         return (r.ride_id, r.valid_from, r.ride_name)
@@ -118,8 +118,9 @@ def test_name_history_merge_with_late_repeats(spark, sf_small, scratch):
     os.makedirs(f"{scratch}/b")
     pq.write_table(table.slice(0, cut), f"{scratch}/a/part.parquet")
     pq.write_table(table.slice(cut), f"{scratch}/b/part.parquet")
-    jobs.merge_ride_name_history(spark, f"{scratch}/h", spark.read.parquet(f"{scratch}/a"))
-    merged = jobs.merge_ride_name_history(spark, f"{scratch}/h", spark.read.parquet(f"{scratch}/b"))
+    first, late = spark.read.parquet(f"{scratch}/a"), spark.read.parquet(f"{scratch}/b")
+    jobs.merge_ride_name_history(spark, f"{scratch}/h", first, first)
+    merged = jobs.merge_ride_name_history(spark, f"{scratch}/h", first.unionByName(late), late)
     full = ride_name_history(spark.read.parquet(path))
 
     def key(r):
@@ -133,3 +134,14 @@ def test_trailing_window_over_two_days_counts_ties_and_leaves_out_its_far_end(sp
     df = spark.createDataFrame(rows, "k string, t string, v int").withColumn("t", F.to_timestamp("t"))
     got = sorted((r.k, r.t.day, r.v or 0, r.rolling_avg, r.rolling_polls) for r in trailing_window(df, "k", "t", 2 * 86_400, "v").collect())
     assert got == [("a", 1, 10, 10.0, 1), ("a", 2, 20, 30.0, 3), ("a", 2, 60, 30.0, 3), ("a", 3, 30, 110 / 3, 3), ("b", 3, 0, None, 0)]
+
+
+def test_late_poll_splits_a_stored_name_run(spark, scratch):
+    from waitline.plans import jobs
+    polls = spark.createDataFrame([("r", "A", f"2026-03-01 {h:02d}:00:00") for h in range(10)], "ride_id string, ride_name string, t string")
+    late = spark.createDataFrame([("r", "B", "2026-03-01 04:30:00")], polls.schema)
+    polls, late = (d.select("ride_id", "ride_name", F.to_timestamp("t").alias("collected_at")) for d in (polls, late))
+    jobs.merge_ride_name_history(spark, f"{scratch}/h", polls, polls)
+    merged = jobs.merge_ride_name_history(spark, f"{scratch}/h", polls.unionByName(late), late)
+    got = [(r.ride_name, r.polls, r.is_current) for r in merged.orderBy("valid_from").collect()]
+    assert got == [("A", 5, False), ("B", 1, False), ("A", 5, True)]

@@ -42,18 +42,16 @@ def ride_catalog(raw: DataFrame, parks: DataFrame) -> DataFrame:
                                               "last_seen", "polls", "operating_polls", "names")
 
 
-def ride_name_history(raw: DataFrame, weight: str | None = None) -> DataFrame:
+def ride_name_history(raw: DataFrame) -> DataFrame:
     """Validity intervals of each ride's names (one row per run of equal names).
 
     A run starts where the name differs from the previous poll's. Each run
     start then finds the next one (where its run ends) with the same
     day-split sequence, so a ride with many renames never lands on one task.
-    A run's poll count comes from running sums of the rows' weights (1 each,
-    or the numeric column ``weight``, so one row can stand for many polls).
+    A run's poll count comes from running counts of the rows.
     """
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     rows = raw.where(F.col("ride_id").isNotNull() & F.col("ride_name").isNotNull()).select(
-        "ride_id", "ride_name", "collected_at", w.alias("_w"))
+        "ride_id", "ride_name", "collected_at", F.lit(1).cast("long").alias("_w"))
     seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("ride_name")], ["ride_name"],
                         running=["_w"])
     totals = rows.groupBy("ride_id").agg(F.sum("_w").alias("_total"))
@@ -231,39 +229,14 @@ def lightning_lane_availability(raw: DataFrame) -> DataFrame:
 HISTORY_COLUMNS = ["ride_id", "ride_name", "valid_from", "valid_to", "is_current", "polls"]
 
 
-def merge_name_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge newly loaded polls into a stored name history.
-
-    Rides without new polls keep their rows. For a ride with new polls, its
-    closed runs that end before the new polls stay as they are; its current
-    run is re-opened as one seed poll per stored poll count, and the runs
-    are recomputed over seed plus new polls, so a continuing name extends
-    the current run and a new name closes it. For a ride whose new polls
-    reach back before its current run (late arrivals), all its stored runs
-    are expanded to seed polls at their start times and recomputed with the
-    new polls. That is exact when late polls carry the name of the run
-    covering their time (such as late repeated loads); a late poll with a
-    different name inside a closed run needs ``ride_name_history`` over the
-    raw table.
+def merge_name_history(history: DataFrame, raw: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Bring a stored name history up to date with newly loaded polls.
+
+    Rides without new polls keep their rows. Those with some are rebuilt from
+    all their polls in ``raw``, which includes the new ones, so a poll that
+    arrives late splits or extends the run it falls into.
     """
-    rows = new_rows.where(F.col("ride_id").isNotNull() & F.col("ride_name").isNotNull()).select(
-        "ride_id", "ride_name", "collected_at")
-    touched = rows.groupBy("ride_id").agg(F.min("collected_at").alias("_first_new"))
-    current = history.where(F.col("is_current")).select("ride_id", F.col("valid_from").alias("_cur_from"))
-    status = touched.join(current, "ride_id", "left")
-    in_order = status.where(F.col("_cur_from").isNull() | (F.col("_first_new") >= F.col("_cur_from")))
-    late = status.join(in_order.select("ride_id"), "ride_id", "left_anti")
-    keep = history.join(touched.select("ride_id"), "ride_id", "left_anti")
-    closed = (history.join(in_order.select("ride_id"), "ride_id", "left_semi").where(~F.col("is_current")))
-    # the open run of in-order rides: one row at its start time standing for all its polls
-    seeds = (history.join(in_order.select("ride_id"), "ride_id", "left_semi").where(F.col("is_current"))
-             .select("ride_id", "ride_name", F.col("valid_from").alias("collected_at"), F.col("polls").alias("_w")))
-    # late rides: every stored run, likewise one weighted row at its start time
-    late_seeds = (history.join(late.select("ride_id"), "ride_id", "left_semi")
-                  .select("ride_id", "ride_name", F.col("valid_from").alias("collected_at"), F.col("polls").alias("_w")))
-    in_order_rows = rows.join(in_order.select("ride_id"), "ride_id", "left_semi").withColumn("_w", F.lit(1).cast("long"))
-    late_rows = rows.join(late.select("ride_id"), "ride_id", "left_semi").withColumn("_w", F.lit(1).cast("long"))
-    rebuilt = ride_name_history(seeds.unionByName(in_order_rows).unionByName(late_seeds).unionByName(late_rows),
-                                weight="_w")
-    return keep.select(*HISTORY_COLUMNS).unionByName(closed.select(*HISTORY_COLUMNS)).unionByName(
-        rebuilt.select(*HISTORY_COLUMNS))
+    touched = new_rows.where(F.col("ride_id").isNotNull()).select("ride_id").distinct()
+    rebuilt = ride_name_history(raw.join(touched, "ride_id", "left_semi"))
+    kept = history.join(touched, "ride_id", "left_anti")
+    return kept.select(*HISTORY_COLUMNS).unionByName(rebuilt.select(*HISTORY_COLUMNS))

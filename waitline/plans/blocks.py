@@ -13,7 +13,7 @@ from waitline.functions.columns import hour_bucket
 from waitline.operators import ingest, marts, reports, staging
 from waitline.plans import dashboard
 from waitline.plans.inputs import Inputs, end_of_latest_day
-from waitline.plans.warehouse import read_raw
+from waitline.sources.warehouse import read_raw
 from waitline.schemas import FORECAST_COLUMNS, RAW_SCHEMAS, WAIT_COLUMNS, WEATHER_COLUMNS
 from waitline.session import work_dir
 from waitline.sources import landing, storage

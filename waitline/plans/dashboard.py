@@ -72,7 +72,11 @@ def top_rides(spark: SparkSession, tables_dir: str, as_of=None, k: int = reports
 
 
 def latest_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.latest_conditions(mart_weather_vs_wait_times(spark, tables_dir))
+    """Only the newest date with an operating wait is aggregated."""
+    i = Inputs(spark, tables_dir)
+    stg, weather = i.stg_wait_times(), i.stg_weather()
+    newest = marts.filter_operating(marts.filter_reported_waits(i.raw_wait_times)).agg(F.max("collected_date")).first()[0]
+    return reports.latest_conditions(marts.mart_weather_vs_wait_times(stg.where(F.col("collected_date") == F.lit(newest)), weather))
 
 
 def park_temperature_series(spark: SparkSession, tables_dir: str, park: str | None = None) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from waitline.operators import ingest
 from waitline.plans.inputs import Inputs
-from waitline.plans.warehouse import QUARANTINE_LIVE, QUARANTINE_WEATHER, read_raw, table_location
 from waitline.schemas import FORECAST_COLUMNS, WAIT_COLUMNS, WEATHER_COLUMNS
 from waitline.session import use_utc, work_dir
 from waitline.sources import landing, storage
 from waitline.sources.tables import table_path, with_park_name
+from waitline.sources.warehouse import QUARANTINE_LIVE, QUARANTINE_WEATHER, read_raw, replace_raw, table_location
 
 
 @dataclass
@@ -87,19 +87,21 @@ def rebuild_raw(spark: SparkSession, landing_path: str, warehouse: str, fmt: str
     Redelivered documents (same park, poll time and body) count once, the
     lowest payload id winning; validity is judged per document. The new
     tables are published as versions, so readers switch atomically and a
-    rerun yields the same rows.
+    rerun yields the same rows. They take the place of loaded and streamed rows
+    alike; documents that land later are added by the next load or stream.
     """
     use_utc(spark)
     envelopes = landing.read_live(spark, landing_path, fmt)
     once = (envelopes.groupBy("park_id", "collected_at", "body")
             .agg(F.min("payload_id").alias("payload_id"), F.min("landed_at").alias("landed_at")))
+    last = envelopes.agg(F.max("payload_id")).first()[0]
     validated = ingest.validate_live(once)
     rides = ingest.attractions(validated.where(F.col("reason").isNull())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         waits = ingest.flatten_wait_rows(rides).select(*WAIT_COLUMNS)
         forecasts = ingest.flatten_forecast_rows(rides).select(*FORECAST_COLUMNS)
-        storage.publish(waits, f"{warehouse}/raw_wait_times", partition_by="collected_date")
-        storage.publish(forecasts, f"{warehouse}/raw_forecast", partition_by="collected_date")
+        replace_raw(waits, warehouse, "raw_wait_times", last)
+        replace_raw(forecasts, warehouse, "raw_forecast", last)
         quarantined = validated.where(F.col("reason").isNotNull()).select(
             "payload_id", "park_id", "collected_at", "landed_at", "body", "reason",
             F.to_date("collected_at").alias("collected_date"))

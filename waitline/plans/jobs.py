@@ -8,10 +8,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from waitline.operators import marts, quality, reports, staging
+from waitline.operators import marts, quality, reports, rides, staging
 from waitline.plans.inputs import Inputs, end_of_latest_day
 from waitline.schemas import WAIT_COLUMNS
-from waitline.session import use_utc, work_dir
+from waitline.session import cut_lineage, use_utc, work_dir
 from waitline.sources import storage
 
 MART_NAMES = ["mart_wait_times_by_park", "mart_wait_times_by_ride", "mart_weather_vs_wait_times"]
@@ -196,71 +196,61 @@ def upsert_current_ride_status(spark: SparkSession, tables_dir: str, board_base:
 
 # ---- incremental weather mart ---------------------------------------------------------------
 
-MART_DDL = ("wait_hour timestamp, park_name string, avg_wait_minutes double, max_wait_minutes int, "
-            "rides_tracked bigint, temperature_f double, humidity_pct int, precipitation_mm double, "
-            "weather_condition string, temp_category string, wind_speed_kmh double, wait_date date")
+MART_SCHEMA = ("wait_hour timestamp, park_name string, avg_wait_minutes double, max_wait_minutes int, "
+               "rides_tracked bigint, temperature_f double, humidity_pct int, precipitation_mm double, "
+               "weather_condition string, temp_category string, wind_speed_kmh double")
 
 
-def replace_partitions(spark: SparkSession, table: str, df: DataFrame, column: str, root: str) -> list:
-    """Write ``df`` into a new folder and point the catalog partitions of
-    ``table`` for the dates it holds at the new files (adding new dates).
-
-    Each repoint is one metadata change, so readers see a date's old or new
-    rows, never a mix; the old files are left in place.
-    """
-    target = f"{root}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(target)
-    values = [r[0] for r in df.select(column).distinct().collect()]
-    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    for v in values:
-        spec = f"{column}='{v.isoformat()}'"
-        location = f"{target}/{column}={v.isoformat()}"
-        if f"{column}={v.isoformat()}" in existing:
-            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
-        else:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
-    return values
+def read_weather_mart(spark: SparkSession, mart_base: str) -> DataFrame:
+    """The incrementally refreshed weather mart: the current files of every date."""
+    dates = storage.read_current(spark, f"{mart_base}/dates")
+    folders = [] if dates is None else [r.folder for r in dates.select("folder").collect()]
+    if not folders:
+        return spark.createDataFrame([], MART_SCHEMA)
+    return spark.read.schema(MART_SCHEMA).parquet(*folders)
 
 
 def refresh_weather_mart_incremental(spark: SparkSession, raw_wait_path: str, raw_weather_path: str,
-                                     parks: DataFrame, mart_table: str, mart_root: str, state_path: str) -> DataFrame:
+                                     parks: DataFrame, mart_base: str) -> DataFrame:
     """Recompute the weather mart only for UTC dates touched by new raw files.
 
-    New rows are those in files not yet listed in the state table (the
-    remembered position), so late rows appended with old times are caught.
-    Touched dates are recomputed from the full raw history of those dates and
-    swapped in as catalog partitions of ``mart_table`` (created on first use
-    over ``mart_root``); the state is appended after the mart is updated.
+    Two small tables beside the mart hold its state, so it outlives the
+    session and its catalog: ``dates`` names the folder of each date's current
+    rows, ``files`` the raw files seen so far. Late rows in new files are caught
+    whatever their times. A touched date is recomputed from its full raw
+    history into a new folder; readers switch to all new folders at once. The
+    files count as seen only after that, so a run that breaks off is repeated.
     """
     use_utc(spark)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {mart_table} ({MART_DDL}) USING parquet PARTITIONED BY (wait_date) "
-              f"LOCATION '{mart_root}/table'")
-    waits = spark.read.parquet(raw_wait_path).withColumn("_file", F.col("_metadata.file_path"))
-    readings = spark.read.parquet(raw_weather_path).withColumn("_file", F.col("_metadata.file_path"))
-    seen = (spark.read.parquet(state_path) if storage.exists(spark, state_path)
-            else spark.createDataFrame([], "file string"))
-    new_w = waits.join(seen.withColumnRenamed("file", "_file"), "_file", "left_anti")
-    new_r = readings.join(seen.withColumnRenamed("file", "_file"), "_file", "left_anti")
-    touched = [r[0] for r in new_w.select(F.col("collected_date").alias("d"))
-               .unionByName(new_r.select(F.col("collected_date").alias("d"))).distinct().collect()]
+    waits, readings = spark.read.parquet(raw_wait_path), spark.read.parquet(raw_weather_path)
+    file = F.col("_metadata.file_path").alias("file")
+    files = cut_lineage(waits.select(file, "collected_date").unionByName(readings.select(file, "collected_date")).distinct(), "raw-files")
+    seen = storage.read_current(spark, f"{mart_base}/files")
+    new = files if seen is None else files.join(seen, "file", "left_anti")
+    touched = [r[0] for r in new.select("collected_date").distinct().collect()]
     if touched:
-        w = waits.where(F.col("collected_date").isin(touched)).drop("_file")
-        r = readings.where(F.col("collected_date").isin(touched)).drop("_file")
-        mart = (marts.mart_weather_vs_wait_times(staging.stg_wait_times(w, parks), staging.stg_weather(r))
-                .withColumn("wait_date", F.to_date("wait_hour")))
-        replace_partitions(spark, mart_table, mart, "wait_date", mart_root)
-        files = new_w.select(F.col("_file").alias("file")).unionByName(new_r.select(F.col("_file").alias("file")))
-        files.distinct().write.mode("append").parquet(state_path)
-    return spark.table(mart_table).select(*marts.WEATHER_MART_COLUMNS)
+        of_dates = F.col("collected_date").isin(touched)
+        mart = marts.mart_weather_vs_wait_times(staging.stg_wait_times(waits.where(of_dates), parks),
+                                                staging.stg_weather(readings.where(of_dates)))
+        target = f"{mart_base}/parts/{storage.new_version()}"
+        (mart.withColumn("wait_date", F.to_date("wait_hour")).hint("rebalance", "wait_date")
+         .write.mode("errorifexists").partitionBy("wait_date").parquet(target))
+        held = [(d, f"{target}/wait_date={d.isoformat()}") for d in touched
+                if storage.exists(spark, f"{target}/wait_date={d.isoformat()}")]
+        dates = spark.createDataFrame(held, "wait_date date, folder string")
+        old = storage.read_current(spark, f"{mart_base}/dates")
+        if old is not None:
+            dates = old.where(~F.col("wait_date").isin(touched)).unionByName(dates)
+        storage.publish(dates, f"{mart_base}/dates")
+        storage.publish(files.select("file").distinct(), f"{mart_base}/files")
+    return read_weather_mart(spark, mart_base).select(*marts.WEATHER_MART_COLUMNS)
 
 
 # ---- ride name history -----------------------------------------------------------------------
 
-def merge_ride_name_history(spark: SparkSession, history_base: str, new_rows: DataFrame) -> DataFrame:
-    """Merge new polls into the stored name history and publish it as a new version."""
-    from waitline.operators.rides import merge_name_history, ride_name_history
+def merge_ride_name_history(spark: SparkSession, history_base: str, raw: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Merge new polls, already part of ``raw``, into the stored name history and publish it as a new version."""
     old = storage.read_current(spark, history_base)
-    merged = ride_name_history(new_rows) if old is None else merge_name_history(old, new_rows)
+    merged = rides.ride_name_history(raw) if old is None else rides.merge_name_history(old, raw, new_rows)
     storage.publish(merged, history_base)
     return storage.read_current(spark, history_base)

@@ -81,6 +81,11 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return read_text(spark, f"{base}/{POINTERS}/{names[-1]}")
 
 
+def new_version() -> str:
+    """A name for a version; later ones sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def version_path(base: str, version: str) -> str:
     return f"{base}/_versions/{version}"
 
@@ -92,13 +97,13 @@ def publish(df: DataFrame, base: str, version: str | None = None, partition_by:
     file appears; earlier versions and pointers stay untouched.
     """
     spark = df.sparkSession
-    version = version or f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = version or new_version()
     target = version_path(base, version)
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(target)
-    write_new_text(spark, f"{base}/{POINTERS}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.ptr", version)
+        df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(target)
+    else:
+        df.write.mode("errorifexists").parquet(target)
+    write_new_text(spark, f"{base}/{POINTERS}/{new_version()}.ptr", version)
     return target
 
 
