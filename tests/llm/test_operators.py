@@ -121,6 +121,14 @@ def test_quality_counts_equal_plain_python(docs, rows):
     assert not any(r.kept for r in got if r.n_words < 20)
 
 
+def test_texts_labelled_low_quality_fail(spark, data_dir):
+    assert abs(quality_outliers.chi_square_cutoff(0.05, 5) - 11.0705) < 1e-3 and abs(quality_outliers.chi_square_cutoff(0.01, 2) - 9.2103) < 1e-3
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    judged = quality_outliers.quality_verdicts(docs).where("not base_failed").join(labels, "doc_id").groupBy("quality", "kept").count().collect()
+    n = {(r[0], r[1]): r[2] for r in judged}
+    assert n[0, False] > 0.95 * (n[0, False] + n.get((0, True), 0)) and n.get((1, False), 0) < 0.005 * n[1, True]
+
+
 def test_license_phrases_are_found_at_their_places(spark):
     texts = ["The MIT License. mit license", "GNU General  Public-License v", "a cc, by b", "mit licenses", None,
              "Licensed under the Apache License, Version 2.0."]

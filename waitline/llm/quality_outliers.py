@@ -8,6 +8,8 @@ can't widen the norm that judges it. Texts far out by Mahalanobis distance fail.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,39 @@ WINDOW_WORDS = 8
 MIN_GROUP = 200
 CORE = 0.75
 STEPS = 3
-CUTOFF = 60.0
+#: Share of the texts of a normal distribution that fall outside the cut-off.
+TAIL = 1e-5
 #: Words (or lines) of an average text that each text's rates are averaged with, so that short texts aren't outliers by chance.
 PRIOR = 50
 #: Least standard deviation of each statistic: smaller differences mean nothing.
 LEAST_SPREAD = (0.25, 0.08, 0.08, 0.08, 0.08)
 
+
+def chi_square_tail(x: float, p: int) -> float:
+    """Share of a chi-square distribution with ``p`` degrees of freedom above ``x``."""
+    k = 2 - p % 2
+    tail = math.erfc(math.sqrt(x / 2)) if k == 1 else math.exp(-x / 2)
+    for n in range(k, p, 2):
+        tail += (x / 2) ** (n / 2) * math.exp(-x / 2) / math.gamma(n / 2 + 1)
+    return tail
+
+
+def chi_square_cutoff(tail: float, p: int) -> float:
+    """The value that a share ``tail`` of the distribution lies above."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square_tail(middle, p) > tail else (low, middle)
+    return high
+
+
+def core_correction(p: int) -> float:
+    """What the scatter of a normal distribution's core is multiplied with to give that of the whole."""
+    return CORE / (1 - chi_square_tail(chi_square_cutoff(1 - CORE, p), p + 2))
+
+
+CUTOFF = chi_square_cutoff(TAIL, len(LEAST_SPREAD))
+
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -78,8 +107,8 @@ def robust_distances(vectors: DataFrame, p: int, spread: tuple[float, ...]) -> D
     for _ in range(STEPS):
         edge = far.groupBy("_group").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
         core = far.drop(*[f"m{i}" for i in range(p)]).join(edge, "_group").filter("distance <= edge")
-        # Doubled, as the core lacks the tails; never below the least spread.
-        scatter = F.array(*[F.array(*[F.covar_pop(f"x{min(i, j)}", f"x{max(i, j)}") * 2 + (spread[i] ** 2 if i == j else 0.0)
+        # Corrected, as the core lacks the tails; never below the least spread.
+        scatter = F.array(*[F.array(*[F.covar_pop(f"x{min(i, j)}", f"x{max(i, j)}") * core_correction(p) + (spread[i] ** 2 if i == j else 0.0)
                                       for j in range(p)]) for i in range(p)])
         fitted = core.groupBy("_group").agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(p)], scatter.alias("scatter"))
         fitted = cut_lineage(fitted.withColumn("s", F.expr(_SWEPT)).drop("scatter"), "core")
