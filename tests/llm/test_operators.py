@@ -154,6 +154,15 @@ def test_automaton_finds_one_edit():
     assert places.tolist() == [0, 1, 2, 3, 5, 6] and quoted.tolist() == [False] * 4 + [True, False]
 
 
+def test_typographic_punctuation_ends_words():
+    import pyarrow as pa
+    automaton = toxicity.LexiconAutomaton([("idiot", True), ("écœurant", False)])
+    texts = ["—idiot", "idiot…", "idiot’s", "¡idiota!", "x\u00a0idiot\u00a0y", "ÉCŒURANT", "“idiot”", "«idiot»"]
+    found = list(toxicity.hits(automaton, pa.array(texts)))
+    assert [len(places) for _, places, _, _ in found] == [1] * len(texts)
+    assert [bool(quoted[0]) for *_, quoted in found] == [False] * 6 + [True] * 2
+
+
 def test_held_out_accuracy(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")

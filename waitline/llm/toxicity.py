@@ -9,8 +9,10 @@ sums into a score.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,37 @@ SAMPLE_TOXIC = 3000
 SAMPLE_CLEAN = 6000
 MAX_TERMS = 80
 MIN_STEM, MAX_STEM = 4, 12
-#: Terms of so many bytes may have one edit; their first letter must be right.
-FUZZY_BYTES = 6
+#: Terms of so many letters may have one edit; their first letter must be right.
+FUZZY_LETTERS = 6
 CONTEXT_WORDS = 25
 
-_IS_WORD = np.zeros(256, dtype=bool)
-_IS_WORD[48:58] = _IS_WORD[65:91] = _IS_WORD[97:123] = _IS_WORD[128:] = True
+#: Letters, marks and digits make up words, for training and matching alike.
+WORD = r"[\p{L}\p{M}\p{N}]+"
+QUOTES = '"\u201c\u201d\u201e\u201f\u00ab\u00bb'
+
+
+@cache
+def characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each Unicode character: its lower case, whether it belongs to words, and whether it is a quotation mark."""
+    every = [chr(c) for c in range(0x110000)]
+    lower = np.array([ord(low) if len(low := c.lower()) == 1 else ord(c) for c in every], np.uint32)
+    is_word = np.array([unicodedata.category(c)[0] in "LMN" for c in every])
+    is_quote = np.zeros(len(every), bool)
+    is_quote[[ord(c) for c in QUOTES]] = True
+    return lower, is_word, is_quote
+
+
+def text_characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of UTF-8 bytes, and the rows' offsets in them; bytes that aren't valid give some other character."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    out = data[starts].astype(np.uint32)
+    long = np.flatnonzero(out >= 0xC0)
+    lead, at = out[long], starts[long]
+    second, third, fourth = (data[np.minimum(at + k, len(data) - 1)].astype(np.uint32) & 0x3F for k in (1, 2, 3))
+    three = (lead & 0x0F) << 12 | second << 6 | third
+    out[long] = np.where(lead < 0xE0, (lead & 0x1F) << 6 | second,
+                         np.where(lead < 0xF0, three, np.minimum((lead & 0x07) << 18 | second << 12 | third << 6 | fourth, 0x10FFFF)))
+    return out, np.searchsorted(starts, bounds)
 
 
 class LexiconAutomaton:
@@ -39,14 +66,15 @@ class LexiconAutomaton:
 
     def __init__(self, terms: list[tuple[str, bool]]):
         self.terms = terms
-        raw = [t.encode() for t, _ in terms]
+        raw = [[ord(c) for c in t] for t, _ in terms]
         letters = sorted({b for r in raw for b in r})
-        self.classes = np.zeros(256, np.int32)
-        self.classes[letters] = np.arange(1, len(letters) + 1)
+        classes = np.zeros(0x110000, np.int16)
+        classes[letters] = np.arange(1, len(letters) + 1)
+        self.classes = classes[characters()[0]]
 
         def settle(items: dict) -> frozenset:
             for (t, i), e in sorted(items.items()):
-                while i < len(raw[t]) and i > 0 and e < 1 and len(raw[t]) >= FUZZY_BYTES and items.get((t, i + 1), 9) > e + 1:
+                while i < len(raw[t]) and i > 0 and e < 1 and len(raw[t]) >= FUZZY_LETTERS and items.get((t, i + 1), 9) > e + 1:
                     items[t, i + 1] = e + 1
                     i, e = i + 1, e + 1
             return frozenset((t, i, e) for (t, i), e in items.items())
@@ -61,7 +89,7 @@ class LexiconAutomaton:
                     reach(t, i, e)
                 if i < len(own) and own[i] == letter:
                     reach(t, i + 1, e)
-                elif i > 0 and e < 1 and len(own) >= FUZZY_BYTES:
+                elif i > 0 and e < 1 and len(own) >= FUZZY_LETTERS:
                     if i < len(own):
                         reach(t, i + 1, e + 1)
                     reach(t, i, e + 1)
@@ -106,21 +134,12 @@ class LexiconAutomaton:
 
 def hits(automaton: LexiconAutomaton, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each text: number of words, places of its hits in words, their outputs, and whether they are quoted."""
+    _, is_word, is_quote = characters()
     data, offsets = wordhash.text_bytes(column)
     for a, b in wordhash.blocks(offsets):
-        part, bounds = wordhash.LOWER[data[offsets[a]:offsets[b]]], offsets[a:b + 1] - offsets[a]
-        plain = part == 34
-        curly = np.flatnonzero((part[:-2] == 0xE2) & (part[1:-1] == 0x80) & (part[2:] >= 0x9C) & (part[2:] <= 0x9F)) if len(part) > 2 else []
-        angle = np.flatnonzero((part[:-1] == 0xC2) & ((part[1:] == 0xAB) | (part[1:] == 0xBB))) if len(part) > 1 else []
-        if len(curly) or len(angle):
-            part = part.copy()
-            for shift in range(3):
-                part[np.asarray(curly, int) + shift] = 32
-            for shift in range(2):
-                part[np.asarray(angle, int) + shift] = 32
-            plain[curly] = plain[angle] = True
-        quotes = np.flatnonzero(plain)
-        first, last, rows = wordhash.word_bounds(part, bounds, _IS_WORD)
+        part, bounds = text_characters(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        quotes = np.flatnonzero(is_quote[part])
+        first, last, rows = wordhash.word_bounds(part, bounds, is_word)
         found, outputs = automaton.match(part, first, last)
         cut = np.searchsorted(found, rows)
         before = np.searchsorted(quotes, first[found])
@@ -154,7 +173,7 @@ class ToxicityModel:
 
 def _stems(sample: DataFrame) -> list[tuple[str, int, int, int]]:
     """(stem, toxic texts, texts, toxic texts where it is a whole word) of stems that lean to toxic texts."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     cut = f"explode(transform(sequence({MIN_STEM}, least(length(word), {MAX_STEM})), n -> left(word, n)))"
     return [tuple(r) for r in (
         sample.select("id", "toxic", F.explode(words).alias("word")).filter(F.length("word") >= MIN_STEM)
