@@ -151,7 +151,20 @@ def test_automaton_finds_one_edit():
     import pyarrow as pa
     words = ["scoundrel", "scoundral", "scondrel", "scoundrels", "scoundr", "roguish", "rogu", "rgu", "xcoundrel"]
     _, places, _, quoted = next(toxicity.hits(automaton, pa.array([" ".join(words[:4]) + ' "' + words[4] + " " + words[5] + '" ' + " ".join(words[6:])])))
-    assert places.tolist() == [0, 1, 2, 3, 5, 6] and quoted.tolist() == [False] * 4 + [True, False]
+    assert places.tolist() == [0, 1, 2, 3, 5, 6, 7, 8] and quoted.tolist() == [False] * 4 + [True] + [False] * 3
+
+
+def test_misspelled_short_terms_count_less_than_exact_ones(spark):
+    import pyarrow as pa
+    # Invented texts; the misspellings are made up for the test.
+    rng = random.Random(4)
+    texts = [(k, _sentence(rng, 30) + [" you idiot moron trash", ""][k % 2], 1 - k % 2) for k in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    clean = _sentence(rng, 30)
+    weigh = lambda word: sum(model.weights[next(toxicity.hits(model.automaton, pa.array([f"{clean} {word}"])))[2]])
+    for exact, *edited in (("idiot", "idi0t", "odiot"), ("moron", "mooron"), ("trash", "trsh", "rash")):
+        assert all(0 < weigh(word) < weigh(exact) for word in edited)
 
 
 def test_typographic_punctuation_ends_words():

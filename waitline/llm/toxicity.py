@@ -25,8 +25,10 @@ SAMPLE_TOXIC = 3000
 SAMPLE_CLEAN = 6000
 MAX_TERMS = 80
 MIN_STEM, MAX_STEM = 4, 12
-#: Terms of so many letters may have one edit; their first letter must be right.
-FUZZY_LETTERS = 6
+#: Terms of so many letters may have one edit.
+FUZZY_LETTERS = 4
+#: Share of a term's own evidence that counts for its misspellings too, which a sample rarely holds.
+EDITED_SHARE = 0.1
 CONTEXT_WORDS = 25
 
 #: Letters, marks and digits make up words, for training and matching alike.
@@ -37,10 +39,13 @@ QUOTES = '"\u201c\u201d\u201e\u201f\u00ab\u00bb'
 @cache
 def characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each Unicode character: its lower case, whether it belongs to words, and whether it is a quotation mark."""
-    every = [chr(c) for c in range(0x110000)]
-    lower = np.array([ord(low) if len(low := c.lower()) == 1 else ord(c) for c in every], np.uint32)
-    is_word = np.array([unicodedata.category(c)[0] in "LMN" for c in every])
-    is_quote = np.zeros(len(every), bool)
+    every = [chr(c) for c in range(0x20000)]
+    lower = np.arange(0x110000, dtype=np.uint32)
+    lower[:len(every)] = [ord(low) if len(low := c.lower()) == 1 else ord(c) for c in every]
+    is_word = np.zeros(len(lower), bool)
+    is_word[:len(every)] = [unicodedata.category(c)[0] in "LMN" for c in every]
+    is_word[len(every):0x40000] = True  # ideographs only
+    is_quote = np.zeros(len(lower), bool)
     is_quote[[ord(c) for c in QUOTES]] = True
     return lower, is_word, is_quote
 
@@ -72,11 +77,15 @@ class LexiconAutomaton:
         classes[letters] = np.arange(1, len(letters) + 1)
         self.classes = classes[characters()[0]]
 
+        fuzzy = [len(r) >= FUZZY_LETTERS for r in raw]
+        # An edit of a stem's last letter would make it match as a shorter stem.
+        editable = [len(r) - is_open for r, (_, is_open) in zip(raw, terms)]
+
         def settle(items: dict) -> frozenset:
-            for (t, i), e in sorted(items.items()):
-                while i < len(raw[t]) and i > 0 and e < 1 and len(raw[t]) >= FUZZY_LETTERS and items.get((t, i + 1), 9) > e + 1:
-                    items[t, i + 1] = e + 1
-                    i, e = i + 1, e + 1
+            """With the states that leaving out a letter leads to."""
+            for (t, i), e in list(items.items()):
+                if e < 1 and fuzzy[t] and i < editable[t]:
+                    items.setdefault((t, i + 1), 1)
             return frozenset((t, i, e) for (t, i), e in items.items())
 
         def step(state: frozenset, letter: int) -> frozenset:
@@ -89,23 +98,28 @@ class LexiconAutomaton:
                     reach(t, i, e)
                 if i < len(own) and own[i] == letter:
                     reach(t, i + 1, e)
-                elif i > 0 and e < 1 and len(own) >= FUZZY_LETTERS:
-                    if i < len(own):
-                        reach(t, i + 1, e + 1)
-                    reach(t, i, e + 1)
+                if e < 1 and fuzzy[t]:
+                    if i < editable[t]:
+                        reach(t, i + 1, 1)
+                    reach(t, i, 1)
             return settle(found)
 
-        start = frozenset((t, 0, 0) for t in range(len(raw)))
+        start = settle({(t, 0): 0 for t in range(len(raw))})
         number, todo, table = {frozenset(): 0, start: 1}, [start], {0: [0] * (len(letters) + 1)}
+        place = {letter: k for k, letter in enumerate(letters, 1)}
         while todo:
             state = todo.pop()
-            row = []
-            for letter in [-1, *letters]:
+            row = None
+            # All letters that no term goes on with lead to the same state.
+            for letter in [-1, *sorted({raw[t][i] for t, i, _ in state if i < len(raw[t])})]:
                 after = step(state, letter)
                 if after not in number:
                     number[after] = len(number)
                     todo.append(after)
-                row.append(number[after])
+                if row is None:
+                    row = [number[after]] * (len(letters) + 1)
+                else:
+                    row[place[letter]] = number[after]
             table[number[state]] = row
         self.table = np.array([table[k] for k in range(len(number))], np.int32)
         self.output = np.full(len(number), -1, np.int32)
@@ -227,7 +241,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     seen = np.zeros((2 * len(terms), 2))
     for (_, _, outputs, _), label in zip(hits(automaton, column), y):
         seen[np.unique(outputs), int(label)] += 1
+    seen[1::2] += EDITED_SHARE * seen[::2]
     weights = np.maximum(0.0, np.log((seen[:, 1] + 0.2) / (n_toxic + 1)) - np.log((seen[:, 0] + 0.2) / (n_clean + 1)))
+    weights[1::2] = np.minimum(weights[1::2], weights[::2])
     model = ToxicityModel(automaton, weights, np.zeros(6))
     x = np.array([model.features(*h) for h in hits(automaton, column)])
     for _ in range(30):
