@@ -176,6 +176,22 @@ def test_typographic_punctuation_ends_words():
     assert [bool(quoted[0]) for *_, quoted in found] == [False] * 6 + [True] * 2
 
 
+def test_every_term_with_evidence_is_kept(spark):
+    import numpy as np
+    import pyarrow as pa
+    # Invented words stand for a large abusive vocabulary, each in a few texts only.
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(4)) for _ in range(150)]
+    texts = [(k, _sentence(rng, 20) + (f" {vocabulary[k % 150]}" if k < 3000 else ""), int(k < 3000)) for k in range(9000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert (model.scores(pa.array([f"{_sentence(rng, 20)} {word}" for word in vocabulary])) > 0.5).all()
+    assert (model.scores(pa.array([_sentence(rng, 20) for _ in range(50)])) < 0.5).all()
+    texts = pa.array([" ".join(rng.sample(vocabulary, 20)).replace("ba", "b") for _ in range(20)])
+    whole, split = (toxicity.hits(toxicity.Lexicon(model.automaton.terms, n), texts) for n in (1000, 40))
+    assert all(np.array_equal(a, b) for x, y in zip(whole, split) for a, b in zip(x, y))
+
+
 def test_held_out_accuracy(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")

@@ -1,8 +1,8 @@
 """Toxicity scores from a learnt lexicon, matched with misspellings and weighed by context.
 
 Terms and word stems that mark toxic texts are learnt from labelled ones. Their
-trie is intersected with Levenshtein automata into one table-driven automaton,
-which reads all words of a block of texts at once. Hits add up in windows of
+trie is intersected with Levenshtein automata into table-driven automata of
+bounded size, which read all words of a block of texts at once. Hits add up in windows of
 neighbouring words, apart for quoted words, and a logistic model turns a text's
 sums into a score.
 """
@@ -23,7 +23,11 @@ from waitline.llm import wordhash
 
 SAMPLE_TOXIC = 3000
 SAMPLE_CLEAN = 6000
-MAX_TERMS = 80
+#: Texts that a term must be found in, and the share of chosen terms that may be there by chance.
+LEAST_TEXTS = 5
+FALSE_TERMS = 0.01
+#: Terms of one automaton; more terms are split over several.
+AUTOMATON_TERMS = 400
 MIN_STEM, MAX_STEM = 4, 12
 #: Terms of so many letters may have one edit.
 FUZZY_LETTERS = 4
@@ -146,7 +150,27 @@ class LexiconAutomaton:
         return found[order], outputs[order]
 
 
-def hits(automaton: LexiconAutomaton, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+class Lexicon:
+    """Any number of terms, split over automata; finds what one automaton of all terms would."""
+
+    def __init__(self, terms: list[tuple[str, bool]], automaton_terms: int = AUTOMATON_TERMS):
+        self.terms = terms
+        self.automata = [(k, LexiconAutomaton(terms[k:k + automaton_terms])) for k in range(0, len(terms), automaton_terms)]
+
+    def match(self, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indices of the words that match, and their outputs: the first term with the fewest edits."""
+        parts = [(found, outputs + 2 * k) for k, a in self.automata for found, outputs in [a.match(data, first, last)]]
+        if len(parts) == 1:
+            return parts[0]
+        found, outputs = (np.concatenate(p) for p in zip(*parts))
+        order = np.lexsort((outputs, outputs % 2, found))
+        found, outputs = found[order], outputs[order]
+        best = np.ones(len(found), bool)
+        best[1:] = found[1:] != found[:-1]
+        return found[best], outputs[best]
+
+
+def hits(automaton: LexiconAutomaton | Lexicon, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each text: number of words, places of its hits in words, their outputs, and whether they are quoted."""
     _, is_word, is_quote = characters()
     data, offsets = wordhash.text_bytes(column)
@@ -165,7 +189,7 @@ def hits(automaton: LexiconAutomaton, column: pa.Array) -> Iterator[tuple[int, n
 
 @dataclass
 class ToxicityModel:
-    automaton: LexiconAutomaton | None
+    automaton: Lexicon | None
     weights: np.ndarray
     logistic: np.ndarray
 
@@ -185,39 +209,64 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.logistic, -30, 30)))
 
 
-def _stems(sample: DataFrame) -> list[tuple[str, int, int, int]]:
-    """(stem, toxic texts, texts, toxic texts where it is a whole word) of stems that lean to toxic texts."""
+def _stems(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[list[tuple[str, int, int, int, int]], int]:
+    """Stems that lean to toxic texts, and the number of all stems found often enough to tell.
+
+    Each with its toxic texts and all its texts, and those where it is a whole word.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     cut = f"explode(transform(sequence({MIN_STEM}, least(length(word), {MAX_STEM})), n -> left(word, n)))"
-    return [tuple(r) for r in (
+    stems = (
         sample.select("id", "toxic", F.explode(words).alias("word")).filter(F.length("word") >= MIN_STEM)
         .select("id", "toxic", "word", F.expr(cut).alias("stem"))
-        .groupBy("id", "toxic", "stem").agg(F.max(F.col("stem") == F.col("word")).alias("whole"))
-        .groupBy("stem").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"), F.sum(F.when(F.col("whole"), F.col("toxic")).otherwise(0)).alias("w"))
-        .filter("t >= 5 and t > 0.3 * n").orderBy(F.desc("t"), "stem").limit(20_000).collect())]
+        .groupBy("id", "toxic", "stem").agg(F.max(F.col("stem") == F.col("word")).cast("int").alias("whole"))
+        .groupBy("stem").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"), F.sum(F.col("whole") * F.col("toxic")).alias("w"), F.sum("whole").alias("wn"))
+        .filter(F.col("n") >= LEAST_TEXTS).cache())
+    leaning = stems.filter((F.col("t") >= LEAST_TEXTS) & (F.col("t") * n_clean > (F.col("n") - F.col("t")) * n_toxic))
+    found = [tuple(r) for r in leaning.collect()], stems.count()
+    stems.unpersist()
+    return found
 
 
-def choose_terms(stems: list[tuple[str, int, int, int]], n_toxic: int, n_clean: int, limit: int = MAX_TERMS) -> list[tuple[str, bool]]:
-    """The stems that tell most, one of each family; a stem is open unless it mostly stands alone."""
-    known = {s: (t, n, w) for s, t, n, w in stems}
+def choose_terms(stems: list[tuple[str, int, int, int, int]], n_tested: int, n_toxic: int, n_clean: int) -> list[tuple[str, bool]]:
+    """All stems with enough evidence that no other one covers, those that tell most first; a stem is open unless it mostly stands alone.
+
+    Enough is what keeps the share of chance finds among ``n_tested`` stems below
+    ``FALSE_TERMS`` (Benjamini and Hochberg), by the Chernoff bound of the binomial tail.
+    """
+    known = {s: rest for s, *rest in stems}
+    share = n_toxic / (n_toxic + n_clean)
     longer: dict = {}
-    for s, (t, _, _) in known.items():
-        if s[:-1] in known and t > longer.get(s[:-1], ("", 0))[1]:
-            longer[s[:-1]] = (s, t)
+    for s, (t, *_) in known.items():
+        if s[:-1] in known and (t, s) > longer.get(s[:-1], (0, "")):
+            longer[s[:-1]] = (t, s)
 
-    def gain(s: str) -> float:
-        t, n, _ = known[s]
+    def gain(t: int, n: int) -> float:
         return t * max(0.0, np.log((t + 0.5) / (n_toxic + 1)) - np.log((n - t + 0.5) / (n_clean + 1)) - 1.5)
 
-    chosen: list[tuple[str, bool]] = []
-    for s in sorted(known, key=lambda s: (-gain(s), s)):
-        if len(chosen) >= limit or gain(s) <= 0 or known[s][0] < max(5, 0.004 * n_toxic):
+    def chance(t: int, n: int) -> float:
+        """Logarithm of the chance that so many of ``n`` texts are toxic if the stem tells nothing."""
+        return -(t * np.log(t / n / share) + ((n - t) * np.log((n - t) / n / (1 - share)) if n > t else 0.0))
+
+    ranked = sorted(chance(t, n) for t, n, *_ in known.values())
+    enough = max((c for k, c in enumerate(ranked, 1) if c <= np.log(FALSE_TERMS * k / n_tested)), default=-np.inf)
+    tells = lambda t, n: t >= LEAST_TEXTS and gain(t, n) > 0 and chance(t, n) <= enough
+
+    chosen: dict[str, bool] = {}
+    beginnings: set[str] = set()
+    for s in sorted(known, key=lambda s: (-gain(*known[s][:2]), s)):
+        if not tells(*known[s][:2]):
+            continue
+        while s in longer and longer[s][0] >= 0.95 * known[s][0]:
+            s = longer[s][1]
+        t, _, w, wn = known[s]
+        if s in chosen or any(chosen.get(s[:k]) for k in range(MIN_STEM, len(s))):
             continue
-        while s in longer and longer[s][1] >= 0.95 * known[s][0]:
-            s = longer[s][0]
-        if not any(s.startswith(c) or c.startswith(s) for c, _ in chosen):
-            chosen.append((s, known[s][2] < 0.5 * known[s][0]))
-    return chosen
+        # The beginning of a chosen term counts only for where it is a word itself.
+        if s not in beginnings or tells(w, wn):
+            chosen[s] = s not in beginnings and w < 0.5 * t
+            beginnings.update(s[:k] for k in range(MIN_STEM, len(s)))
+    return list(chosen.items())
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -232,11 +281,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     y = table["toxic"].to_numpy().astype(float)
     n_toxic, n_clean = int(y.sum()), int(len(y) - y.sum())
     prior = np.log((n_toxic + 0.5) / (n_clean + 2.0))
-    terms = choose_terms(_stems(sample), n_toxic, n_clean) if n_toxic and n_clean else []
+    terms = choose_terms(*_stems(sample, n_toxic, n_clean), n_toxic, n_clean) if n_toxic and n_clean else []
     sample.unpersist()
     if not terms:
         return ToxicityModel(None, np.zeros(0), np.array([min(prior, -1.0)]))
-    automaton = LexiconAutomaton(terms)
+    automaton = Lexicon(terms)
     column = table["text"].combine_chunks()
     seen = np.zeros((2 * len(terms), 2))
     for (_, _, outputs, _), label in zip(hits(automaton, column), y):
