@@ -192,6 +192,18 @@ def test_every_term_with_evidence_is_kept(spark):
     assert all(np.array_equal(a, b) for x, y in zip(whole, split) for a, b in zip(x, y))
 
 
+def test_rare_languages_are_learnt(spark):
+    # Invented words; one text in 5,000 is in the rare language.
+    rng = random.Random(8)
+    rare = lambda: " ".join(rng.choice(["жук", "лес", "река", "дом", "поле"]) for _ in range(30))
+    texts = [(k, rare(), "ru") if k % 5000 == 7 else (k, _sentence(rng, 12), ("en", "de")[k % 2]) for k in range(20_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    net = language_id.train(docs, sample_texts=200)
+    assert net.languages == ["de", "en", "ru"]
+    found = language_id.identify_languages(docs, net).where("doc_id % 5000 = 7").collect()
+    assert len(found) == 4 and all(r.lang_pred == "ru" for r in found)
+
+
 def test_held_out_accuracy(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")

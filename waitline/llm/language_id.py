@@ -21,7 +21,8 @@ from waitline.llm import wordhash
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 12
-SAMPLE_TEXTS = 4000
+#: About so many texts of each language are learnt from, all if it has fewer.
+SAMPLE_TEXTS = 1000
 WINDOWS_PER_TEXT = 3
 UNKNOWN = "und"
 
@@ -97,12 +98,18 @@ def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, sample_texts: int) -> tuple[np.ndarray, list[str]]:
-    """Windows from all over the sampled texts, and their languages."""
-    picked = (docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-              .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col, F.lit(3)).alias("h"))
+    """Windows from all over the sampled texts, and their languages.
+
+    Each language has its own share of texts to take, so rare ones are learnt too.
+    Repeated rows count once.
+    """
+    known = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).withColumn("lang", F.col(lang_col))
+    shares = known.groupBy("lang").agg((F.lit(float(sample_texts)) / F.count("*")).alias("share"))
+    picked = (known.select("lang", F.col(text_col).alias("text"), F.xxhash64(id_col, text_col, F.lit(3)).alias("h"))
+              .join(F.broadcast(shares), "lang").filter(F.pmod("h", F.lit(1 << 40)) < F.col("share") * (1 << 40))
               .select("lang", "h", *[F.substring("text", F.pmod(F.xxhash64("h", F.lit(k)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1, F.lit(WINDOW))
                                      .alias(f"w{k}") for k in range(WINDOWS_PER_TEXT)])
-              .orderBy("h", "lang").limit(sample_texts).toPandas())
+              .dropDuplicates(["h", "lang"]).orderBy("h", "lang").toPandas())
     texts = [t for k in range(WINDOWS_PER_TEXT) for t in picked[f"w{k}"]]
     rows = [t.encode()[:WINDOW].ljust(WINDOW) for t in texts]
     return wordhash.LOWER[np.frombuffer(b"".join(rows), np.uint8).reshape(-1, WINDOW)], list(picked["lang"]) * WINDOWS_PER_TEXT
@@ -110,14 +117,15 @@ def _sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, sample_t
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           sample_texts: int = SAMPLE_TEXTS) -> ByteConvNet | None:
-    """A network fitted on windows of at most ``sample_texts`` labelled texts; None if there are none."""
+    """A network fitted on windows of about ``sample_texts`` texts of each language at most; None if there are none."""
     x, langs = _sample(docs, id_col, text_col, lang_col, sample_texts)
     if not langs:
         return None
     names = sorted(set(langs))
     net = ByteConvNet(names)
     if len(names) > 1:
-        net.fit(x, np.array([names.index(v) for v in langs]))
+        # Each language is seen as often however many there are.
+        net.fit(x, np.array([names.index(v) for v in langs]), steps=max(500, 125 * len(names)))
     return net
 
 
