@@ -131,12 +131,15 @@ def test_texts_labelled_low_quality_fail(spark, data_dir):
 
 def test_license_phrases_are_found_at_their_places(spark):
     texts = ["The MIT License. mit license", "GNU General  Public-License v", "a cc, by b", "mit licenses", None,
-             "Licensed under the Apache License, Version 2.0."]
+             "Licensed under the Apache License, Version 2.0.",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files",
+             "under the GNU Lesser General Public License", "the GNU General Public License as published by the Free Software Foundation, either version 3"]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, word string")
     got = {r.doc_id: tuple(r[1:7]) for r in license_scan.scan_licenses(docs).collect()}
     assert got[0][:5] == (5, 2, 1, 3, "mit") and got[1][:5] == (5, 1, 0, 0, "gpl") and got[2][:5] == (4, 1, 1, 1, "cc-by")
     assert got[3] == (2, 0, None, None, "", "") and got[4] == (0, 0, None, None, "", "")
     assert got[5][4:] == ("apache", "apache,apache-2.0")
+    assert got[6][4:] == ("", "mit-notice") and got[7][4:] == ("", "lgpl") and got[8][4:] == ("gpl", "gpl,gpl-3.0")
 
 
 def test_pieces_give_back_every_text(docs, rows):

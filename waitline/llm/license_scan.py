@@ -37,6 +37,19 @@ NOTICES = {
     "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     "isc": ("permission to use copy modify and or distribute this software for any purpose", "and or distribute this software"),
 }
+#: Standard headers and openings of full licence texts: label, text, key phrase.
+HEADERS = (
+    ("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge to any person"),
+    *((f"{name}-{version}.0", f"gnu {title}general public license as published by the free software foundation either version {version}",
+       f"gnu {title}general public license as published by the free software foundation either version {version}")
+      for name, title, version in (("gpl", "", 2), ("gpl", "", 3), ("lgpl", "lesser ", 3), ("agpl", "affero ", 3))),
+    ("gpl-3.0", "gnu general public license version 3 29 june 2007", "gnu general public license version 3"),
+    ("gpl-2.0", "gnu general public license version 2 june 1991", "gnu general public license version 2"),
+    ("lgpl", "gnu lesser general public license", "gnu lesser general public license"),
+    ("agpl", "gnu affero general public license", "gnu affero general public license"),
+    ("apache-2.0", "apache license version 2 0 january 2004", "apache license version 2 0"),
+    ("mpl-2.0", "mozilla public license version 2 0", "mozilla public license version 2 0"),
+)
 MIN_SHARE = 0.8
 _WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -44,7 +57,7 @@ _WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def _templates() -> list[tuple[str, bool, list[str], int]]:
     """(label, is a phrase, words, bit mask of the offsets that must be found)."""
     out = [(label, True, text.split(), (1 << len(text.split())) - 1) for text, label in PHRASES.values()]
-    for label, (text, key) in NOTICES.items():
+    for label, text, key in [*((label, *notice) for label, notice in NOTICES.items()), *HEADERS]:
         words, must = text.split(), key.split()
         at = next(i for i in range(len(words)) if words[i:i + len(must)] == must)
         out.append((label, False, words, ((1 << len(must)) - 1) << at))
