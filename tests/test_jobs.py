@@ -31,14 +31,14 @@ def split_landing(src: str, dest: str, parts: int) -> list:
 
 def test_stream_ingest_resumes_without_repeats(spark, sf_small, scratch):
     files = split_landing(os.path.join(sf_small, "live_payloads.parquet"), f"{scratch}/landing", 3)
-    wh, ck = f"{scratch}/wh", f"{scratch}/ck"
+    wh = f"{scratch}/wh"
     for path, chunk in files[:2]:
         pq.write_table(chunk, path)
-    stream_ingest.stream_live(spark, f"{scratch}/landing", wh, ck, max_files_per_trigger=1)
+    stream_ingest.stream_live(spark, f"{scratch}/landing", wh, max_files_per_trigger=1)
     first = read_raw(spark, wh, "raw_wait_times").count()
     pq.write_table(files[2][1], files[2][0])
-    stream_ingest.stream_live(spark, f"{scratch}/landing", wh, ck)
-    stream_ingest.stream_live(spark, f"{scratch}/landing", wh, ck)  # nothing new
+    stream_ingest.stream_live(spark, f"{scratch}/landing", wh)
+    stream_ingest.stream_live(spark, f"{scratch}/landing", wh)  # nothing new
     got = read_raw(spark, wh, "raw_wait_times")
     batch = ingest.wait_rows(landing.read_live(spark, f"{scratch}/landing"), per_poll=False).drop("payload_id")
     assert 0 < first <= got.count()
@@ -238,17 +238,17 @@ def test_csv_keeps_spaces_and_order(spark, scratch):
 def test_streams_and_rebuilds_share_one_raw_table(spark, sf_small, scratch):
     from waitline.plans import dashboard, ingest as ingest_plans
     files = split_landing(os.path.join(sf_small, "live_payloads.parquet"), f"{scratch}/landing", 2)
-    wh, ck = f"{scratch}/wh", f"{scratch}/ck"
+    wh = f"{scratch}/wh"
     pq.write_table(pq.read_table(os.path.join(sf_small, "parks.parquet")), f"{scratch}/parks.parquet")
     spark.read.parquet(f"{scratch}/parks.parquet").write.parquet(f"{wh}/parks")
     pq.write_table(files[0][1], files[0][0])
-    stream_ingest.stream_live(spark, f"{scratch}/landing", wh, ck)
+    stream_ingest.stream_live(spark, f"{scratch}/landing", wh)
     streamed = dashboard.stg_wait_times(spark, wh).count()
     ingest_plans.rebuild_raw(spark, f"{scratch}/landing", wh)
     replayed = read_raw(spark, wh, "raw_wait_times").count()
     assert 0 < replayed <= streamed  # documents delivered twice count once, streamed rows no longer
     pq.write_table(files[1][1], files[1][0])
-    stream_ingest.stream_live(spark, f"{scratch}/landing", wh, ck)
+    stream_ingest.stream_live(spark, f"{scratch}/landing", wh)
     later = ingest.wait_rows(spark.read.schema(LIVE_ENVELOPE).parquet(files[1][0]), per_poll=False).count()
     assert read_raw(spark, wh, "raw_wait_times").count() == replayed + later
     mart = dashboard.mart_wait_times_by_park(spark, wh)

@@ -13,7 +13,7 @@ from waitline.functions.columns import hour_bucket
 from waitline.operators import ingest, marts, reports, staging
 from waitline.plans import dashboard
 from waitline.plans.inputs import Inputs, end_of_latest_day
-from waitline.sources.warehouse import read_raw
+from waitline.sources.warehouse import commit, read_raw, write_load
 from waitline.schemas import FORECAST_COLUMNS, RAW_SCHEMAS, WAIT_COLUMNS, WEATHER_COLUMNS
 from waitline.session import work_dir
 from waitline.sources import landing, storage
@@ -38,24 +38,9 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str = "raw_wait_times
     return Inputs(spark, tables_dir).table(name)
 
 
-def create_raw_tables(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Create the three raw tables (date-partitioned Parquet) if absent and
-    list them with their column counts."""
-    warehouse = warehouse or work_dir(spark, "raw-tables")
-    suffix = warehouse.rstrip("/").rsplit("-", 1)[-1]
-    out = []
-    for name, schema in RAW_SCHEMAS.items():
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        table = f"{name}_{suffix}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet PARTITIONED BY (collected_date) "
-                  f"LOCATION '{warehouse}/{name}'")
-        out.append((name, len(spark.table(table).columns)))
-    return spark.createDataFrame(out, "table_name string, columns int")
-
-
 def _append(spark: SparkSession, rows: DataFrame, name: str, warehouse: str | None) -> DataFrame:
     warehouse = warehouse or work_dir(spark, f"append-{name}")
-    storage.append_partitioned(rows, f"{warehouse}/{name}")
+    commit(spark, warehouse, {name: write_load(rows, warehouse, name)})
     return read_raw(spark, warehouse, name)
 
 

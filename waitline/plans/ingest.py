@@ -1,25 +1,34 @@
-"""Batch ingestion of landed documents and the landing-area reports.
+"""Ingestion of landed documents and the landing-area reports.
 
-Jobs read the landed envelopes with a fixed schema, quarantine invalid
-documents with their reason, and append typed rows to date-partitioned raw
-tables in a warehouse folder.
+Jobs read the landed envelopes with a fixed schema and parse each document once.
+Its wait and forecast rows and the quarantine of invalid documents, with their
+reason, become part of the raw tables in one commit.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.operators import ingest
 from waitline.plans.inputs import Inputs
 from waitline.schemas import FORECAST_COLUMNS, WAIT_COLUMNS, WEATHER_COLUMNS
-from waitline.session import use_utc, work_dir
+from waitline.session import use_utc, work_dir, written_once
 from waitline.sources import landing, storage
 from waitline.sources.tables import table_path, with_park_name
-from waitline.sources.warehouse import QUARANTINE_LIVE, QUARANTINE_WEATHER, read_raw, replace_raw, table_location
+from waitline.sources.warehouse import (QUARANTINE_LIVE, QUARANTINE_WEATHER, Parts, commit, contents, read_raw,
+                                        write_load)
+
+LIVE, WEATHER = "live", "weather"
+
+
+@dataclass
+class Loaded:
+    """Parts and row counts per table, written but not committed yet."""
+    parts: dict[str, Parts]
+    counts: dict[str, int]
 
 
 @dataclass
@@ -28,87 +37,103 @@ class Appended:
     counts: dict
 
 
-def _append_counted(df: DataFrame, path: str, name: str) -> int:
-    """Append ``df`` and return the number of rows written, observed during
-    the write itself (no second pass over the data)."""
-    obs = Observation(name)
-    storage.append_partitioned(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return storage.observed_rows(obs)
+def live_tables(validated: DataFrame, per_poll: bool) -> dict[str, DataFrame]:
+    """What parsed live documents add to each table. With ``per_poll`` a poll
+    with any invalid document loads nothing."""
+    good = ingest.drop_polls_with_invalid(validated) if per_poll else validated.where(F.col("reason").isNull())
+    rides = ingest.attractions(good)
+    return {"raw_wait_times": ingest.flatten_wait_rows(rides).select(*WAIT_COLUMNS),
+            "raw_forecast": ingest.flatten_forecast_rows(rides).select(*FORECAST_COLUMNS),
+            QUARANTINE_LIVE: _quarantined(validated)}
+
+
+def weather_tables(validated: DataFrame) -> dict[str, DataFrame]:
+    good = validated.where(F.col("reason").isNull())
+    return {"raw_weather": ingest.flatten_weather_rows(good).select(*WEATHER_COLUMNS), QUARANTINE_WEATHER: _quarantined(validated)}
+
+
+def _quarantined(validated: DataFrame) -> DataFrame:
+    return validated.where(F.col("reason").isNotNull()).drop("doc").withColumn("collected_date", F.to_date("collected_at"))
+
+
+def write_documents(envelopes: DataFrame, warehouse: str, kind: str, per_poll: bool = False) -> Loaded:
+    """Parse landed documents once and write the rows of every table.
+
+    The parsed documents are kept as a table until all rows are written, so no
+    output parses them again, even if an executor is lost.
+    """
+    parts, counts = {}, {}
+    with written_once((ingest.validate_live if kind == LIVE else ingest.validate_weather)(envelopes), f"parsed-{kind}") as validated:
+        for name, rows in (live_tables(validated, per_poll) if kind == LIVE else weather_tables(validated)).items():
+            obs = Observation(name)
+            parts[name] = write_load(rows.observe(obs, F.count(F.lit(1)).alias("rows")), warehouse, name)
+            counts[name] = storage.observed_rows(obs)
+    return Loaded(parts, counts)
 
 
 def ingest_live(spark: SparkSession, landing_path: str, warehouse: str, per_poll: bool = True,
                 fmt: str = "parquet") -> Appended:
-    """Validate landed live documents and append wait and forecast rows.
+    """Validate landed live documents and append wait and forecast rows, both or none.
 
     With ``per_poll`` (the scheduled behaviour) a poll with any invalid
-    document loads nothing. The valid attractions are persisted once so the
-    two appends do not parse the JSON twice.
+    document loads nothing.
     """
     use_utc(spark)
-    envelopes = landing.read_live(spark, landing_path, fmt)
-    validated = ingest.validate_live(envelopes)
-    quarantined = validated.where(F.col("reason").isNotNull()).select(
-        "payload_id", "park_id", "collected_at", "landed_at", "body", "reason",
-        F.to_date("collected_at").alias("collected_date"))
-    good = (ingest.drop_polls_with_invalid(validated) if per_poll
-            else validated.where(F.col("reason").isNull()))
-    rides = ingest.attractions(good).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {
-            QUARANTINE_LIVE: _append_counted(quarantined, f"{warehouse}/{QUARANTINE_LIVE}", "q"),
-            "raw_wait_times": _append_counted(ingest.flatten_wait_rows(rides).select(*WAIT_COLUMNS),
-                                              table_location(spark, warehouse, "raw_wait_times"), "w"),
-            "raw_forecast": _append_counted(ingest.flatten_forecast_rows(rides).select(*FORECAST_COLUMNS),
-                                            table_location(spark, warehouse, "raw_forecast"), "f"),
-        }
-    finally:
-        rides.unpersist()
-    return Appended(counts)
+    loaded = write_documents(landing.read_live(spark, landing_path, fmt), warehouse, LIVE, per_poll)
+    commit(spark, warehouse, loaded.parts)
+    return Appended(loaded.counts)
 
 
 def ingest_weather(spark: SparkSession, landing_path: str, warehouse: str, fmt: str = "parquet") -> Appended:
     """Validate landed weather documents and append one raw row per valid one."""
     use_utc(spark)
-    validated = ingest.validate_weather(landing.read_weather(spark, landing_path, fmt))
-    quarantined = validated.where(F.col("reason").isNotNull()).select(
-        "payload_id", "collected_at", "landed_at", "body", "reason",
-        F.to_date("collected_at").alias("collected_date"))
-    rows = ingest.flatten_weather_rows(validated.where(F.col("reason").isNull())).select(*WEATHER_COLUMNS)
-    counts = {
-        QUARANTINE_WEATHER: _append_counted(quarantined, f"{warehouse}/{QUARANTINE_WEATHER}", "q"),
-        "raw_weather": _append_counted(rows, table_location(spark, warehouse, "raw_weather"), "w"),
-    }
-    return Appended(counts)
+    loaded = write_documents(landing.read_weather(spark, landing_path, fmt), warehouse, WEATHER)
+    commit(spark, warehouse, loaded.parts)
+    return Appended(loaded.counts)
 
 
-def rebuild_raw(spark: SparkSession, landing_path: str, warehouse: str, fmt: str = "parquet") -> Appended:
-    """Replay the whole landing into fresh raw wait and forecast tables.
+def first_deliveries(envelopes: DataFrame, keys: list[str]) -> DataFrame:
+    """One envelope per document, the one with the lowest payload id; copies agree in ``keys`` and body.
+
+    Bodies are compared by SHA-256, so only short rows are shuffled.
+    """
+    first = (envelopes.groupBy(*keys, F.sha2("body", 256), F.length("body"))
+             .agg(F.min("payload_id").alias("payload_id")).select("payload_id"))
+    return envelopes.join(first, "payload_id", "left_semi")
 
-    Redelivered documents (same park, poll time and body) count once, the
-    lowest payload id winning; validity is judged per document. The new
-    tables are published as versions, so readers switch atomically and a
-    rerun yields the same rows. They take the place of loaded and streamed rows
-    alike; documents that land later are added by the next load or stream.
+
+def replay_landing(spark: SparkSession, warehouse: str, landings: dict[str, str], fmt: str = "parquet") -> Appended:
+    """Replay whole landings into their raw tables, in place of all rows there.
+
+    ``landings`` names the folder of live documents, weather documents or both.
+    Each document is judged alone, and redelivered ones count once. Readers see the
+    old tables until all new ones are complete. The last document replayed is
+    noted, so that a later stream run takes only those that landed after it.
     """
     use_utc(spark)
-    envelopes = landing.read_live(spark, landing_path, fmt)
-    once = (envelopes.groupBy("park_id", "collected_at", "body")
-            .agg(F.min("payload_id").alias("payload_id"), F.min("landed_at").alias("landed_at")))
-    last = envelopes.agg(F.max("payload_id")).first()[0]
-    validated = ingest.validate_live(once)
-    rides = ingest.attractions(validated.where(F.col("reason").isNull())).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        waits = ingest.flatten_wait_rows(rides).select(*WAIT_COLUMNS)
-        forecasts = ingest.flatten_forecast_rows(rides).select(*FORECAST_COLUMNS)
-        replace_raw(waits, warehouse, "raw_wait_times", last)
-        replace_raw(forecasts, warehouse, "raw_forecast", last)
-        quarantined = validated.where(F.col("reason").isNotNull()).select(
-            "payload_id", "park_id", "collected_at", "landed_at", "body", "reason",
-            F.to_date("collected_at").alias("collected_date"))
-        storage.publish(quarantined, f"{warehouse}/{QUARANTINE_LIVE}")
-    finally:
-        rides.unpersist()
-    return Appended({"raw_wait_times": read_raw(spark, warehouse, "raw_wait_times").count()})
+    before = contents(spark, warehouse)
+    loaded, marks = Loaded({}, {}), {}
+    for kind, path in landings.items():
+        envelopes = (landing.read_live if kind == LIVE else landing.read_weather)(spark, path, fmt)
+        last = envelopes.agg(F.max("payload_id")).first()[0]
+        if last is not None:
+            marks[replayed(kind)] = last
+        once = first_deliveries(envelopes.where(F.col("payload_id") <= F.lit(last)), ["park_id", "collected_at"] if kind == LIVE else ["collected_at"])
+        own = write_documents(once, warehouse, kind)
+        loaded.parts.update(own.parts)
+        loaded.counts.update(own.counts)
+    commit(spark, warehouse, loaded.parts, marks=marks, replaces=before)
+    return Appended(loaded.counts)
+
+
+def replayed(kind: str) -> str:
+    """The mark that holds the last landed document a replay has covered."""
+    return f"replayed {kind}"
+
+
+def rebuild_raw(spark: SparkSession, landing_path: str, warehouse: str, fmt: str = "parquet") -> Appended:
+    """Replay the landed live documents into fresh raw wait and forecast tables."""
+    return replay_landing(spark, warehouse, {LIVE: landing_path}, fmt)
 
 
 # ---- queries over a tables folder ---------------------------------------------------------

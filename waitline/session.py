@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waitline.sources import storage
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -60,7 +64,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "cut", path: str | None = None) -> DataFrame:
     """Materialise ``df`` as a Parquet table in a fresh folder under the
     shared folder and return a read of it.
 
@@ -71,7 +75,7 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     soon as it is written, so a job of many steps holds those of one at a time.
     """
     spark = df.sparkSession
-    path = work_dir(spark, name)
+    path = path or work_dir(spark, name)
     before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
     spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
     try:
@@ -79,3 +83,13 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return spark.read.parquet(f"{path}/table")
+
+
+@contextmanager
+def written_once(df: DataFrame, name: str = "cut") -> Iterator[DataFrame]:
+    """``cut_lineage`` for the time of a ``with`` block: its own folder is removed at the end."""
+    path = work_dir(df.sparkSession, name)
+    try:
+        yield cut_lineage(df, name, path)
+    finally:
+        storage.remove_own(df.sparkSession, path)

@@ -1,12 +1,12 @@
-"""Writing tables: partitioned appends and atomically published versions.
+"""Small files and atomically published versions of tables.
 
 Parquet folders have no transactions, so a table that must be replaced
 while readers use it is stored as immutable versions under
 ``{base}/_versions/{version}`` plus one-line pointer files in ``{base}/_pointers``.
 A new version is fully written before its pointer file appears (written under
 a temporary name, then renamed); the newest pointer names the current
-version. Readers see the old or the new table, never a partial one, a failed
-run leaves the old version current, and nothing is ever deleted.
+version. Readers see the old or the new table, never a partial one, and a failed
+run leaves the old version current. No version is ever deleted.
 """
 
 from __future__ import annotations
@@ -37,16 +37,35 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, p, _ = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create the small text file ``path`` so that it appears complete or not
-    at all (written under a temporary name, then renamed). Nothing is deleted."""
+    at all (written under a temporary name, then renamed). False if there is
+    such a file already; then nothing changes."""
     fs, p, jvm = _fs(spark, path)
+    if fs.exists(p):
+        return False
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
     if not fs.rename(tmp, p):
-        raise IOError(f"could not publish {path}")
+        if not fs.exists(p):
+            raise IOError(f"could not publish {path}")
+        fs.delete(tmp, False)
+        return False
+    return True
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -60,25 +79,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
-def append_partitioned(df: DataFrame, path: str, partition_by: str = "collected_date") -> None:
-    """Append rows to a date-partitioned Parquet table.
-
-    Rows are clustered by date before the write, so each task writes few
-    dates; a date with very many rows is split over several tasks.
-    """
-    (df.hint("rebalance", partition_by).write.mode("append")
-       .partitionBy(partition_by).parquet(path))
-
-
 def current_version(spark: SparkSession, base: str) -> str | None:
     """The version named by the newest pointer file of ``base`` (None if none)."""
-    fs, p, _ = _fs(spark, f"{base}/{POINTERS}")
-    if not fs.exists(p):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().endswith(".ptr"))
-    if not names:
-        return None
-    return read_text(spark, f"{base}/{POINTERS}/{names[-1]}")
+    newest = max((n for n in names(spark, f"{base}/{POINTERS}") if n.endswith(".ptr")), default=None)
+    return read_text(spark, f"{base}/{POINTERS}/{newest}") if newest else None
 
 
 def new_version() -> str:

@@ -3,8 +3,8 @@
 A table is ``{tables_dir}/{name}.parquet`` (a file or a folder of part
 files) or ``{tables_dir}/{name}`` (a folder, possibly partitioned by
 ``collected_date``). The folder may be a warehouse that loads, streams and
-rebuilds write to: a raw table then has the rows of all of them. Reads are lazy, so Catalyst prunes columns and pushes
-filters into the Parquet scan.
+rebuilds write to: a raw table then has the rows of all of them. Reads are
+lazy, so Catalyst prunes columns and pushes filters into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -32,10 +32,9 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name``; raw tables get their fixed schema's column order."""
     schema = schemas.RAW_SCHEMAS.get(name)
-    path = table_path(tables_dir, name)
-    if schema is not None and not storage.exists(spark, f"{tables_dir.rstrip('/')}/{name}.parquet") and warehouse.has_raw(spark, tables_dir, name):
+    if schema is not None and name in warehouse.contents(spark, tables_dir).tables:
         return warehouse.read_raw(spark, tables_dir, name)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(table_path(tables_dir, name))
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return df
