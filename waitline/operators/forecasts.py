@@ -62,6 +62,35 @@ def _lead_hours(hour_col: str, made_col: str):
     return F.floor(diff / F.lit(HOUR_US)).cast("int")
 
 
+def last_forecast_before_hour(raw_forecast: DataFrame) -> DataFrame:
+    """Per ride and hour, ``b``: the newest usable forecast made before that hour."""
+    f = _usable_forecasts(raw_forecast).where(F.col("collected_at") < F.col("forecast_hour"))
+    # ties: the larger wait, then the smaller park id
+    newest = f.groupBy("ride_id", "forecast_hour", "park_id").agg(F.max(F.struct("collected_at", "wait_time")).alias("n"))
+    best = F.struct((-F.unix_micros("n.collected_at")).alias("age"), (-F.col("n.wait_time")).alias("less"), "park_id")
+    return newest.groupBy("ride_id", "forecast_hour").agg(F.min(best).alias("b"))
+
+
+def forecast_skill(raw_forecast: DataFrame, raw_wait_times: DataFrame, parks: DataFrame) -> DataFrame:
+    """Per park, the error of the supplied forecasts beside that of last week's waits.
+
+    Only ride-hours with a forecast, an actual wait and one exactly 168 hours
+    earlier count, each with equal weight. ``skill`` is 1 less the ratio of the
+    mean absolute errors: above 0 the forecasts are the better ones.
+    """
+    rows = filter_operating(filter_reported_waits(raw_wait_times)).where(F.col("ride_id").isNotNull())
+    actual = rows.groupBy("ride_id", hour_bucket("collected_at").alias("forecast_hour")).agg(F.avg("standby_wait").alias("wait"))
+    week_ago = actual.select("ride_id", (F.col("forecast_hour") + F.expr("INTERVAL 168 HOURS")).alias("forecast_hour"),
+                             F.col("wait").alias("week_ago"))
+    joined = (last_forecast_before_hour(raw_forecast).join(actual, ["ride_id", "forecast_hour"]).join(week_ago, ["ride_id", "forecast_hour"])
+              .select(F.col("b.park_id").alias("park_id"), F.abs(-F.col("b.less") - F.col("wait")).alias("off"),
+                      F.abs(F.col("week_ago") - F.col("wait")).alias("week_off")))
+    named = with_park_name(joined.groupBy("park_id").agg(F.count(F.lit(1)).alias("n"), F.sum("off").alias("off"), F.sum("week_off").alias("week_off")), parks)
+    out = named.groupBy("park_name").agg(F.sum("n").alias("ride_hours"), (F.sum("off") / F.sum("n")).alias("forecast_mae"),
+                                         (F.sum("week_off") / F.sum("n")).alias("last_week_mae"))
+    return out.withColumn("skill", F.when(F.col("last_week_mae") != 0, 1 - F.try_divide("forecast_mae", "last_week_mae")))
+
+
 def forecast_accuracy(raw_forecast: DataFrame, raw_wait_times: DataFrame, parks: DataFrame) -> DataFrame:
     """Last forecast made before each hour versus the hour's actual mean wait."""
     f = _usable_forecasts(raw_forecast).where(F.col("collected_at") < F.col("forecast_hour"))

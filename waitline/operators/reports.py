@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitline.functions.columns import hour_bucket, mean_half_up
+from waitline.operators.marts import LOOKBACK_HOURS
+from waitline.session import cut_lineage
+from waitline.sources.tables import with_park_name
+
 TOP_RIDES = 10
 
 
@@ -35,6 +40,32 @@ def overall_kpis(park_mart: DataFrame) -> DataFrame:
         F.count_distinct("park_name").alias("parks_tracked"))
 
 
+def dashboard_history(raw: DataFrame, parks: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
+    """The headline figures as every past hourly run has shown them, one row per run.
+
+    The raw rows are read once and reduced to one row per park and hour. Each of
+    those belongs to the runs of the following ``lookback_hours`` hours, so a sliding day costs
+    no second pass. Runs without a reported wait give 0, NULL, NULL, 0.
+    """
+    hour = hour_bucket("collected_at").alias("hour")
+    by_id = with_park_name(raw.groupBy(hour, "park_id").agg(F.sum("standby_wait").alias("total"), F.count("standby_wait").alias("waits"),
+                                                            F.max("standby_wait").alias("peak")), parks)
+    hours = cut_lineage(by_id.groupBy("hour", "park_name").agg(
+        mean_half_up(F.sum("total"), F.sum("waits")).alias("avg_wait_minutes"), F.sum("waits").alias("waits"),
+        F.max("peak").alias("max_wait_minutes")), "park-hours")
+    step = F.expr("INTERVAL 1 HOUR")
+    span = hours.agg((F.min("hour") + step).alias("first"), (F.max("hour") + step).alias("last")).where(F.col("first").isNotNull())
+    runs = span.select(F.explode(F.sequence("first", "last", step)).alias("run_at"))
+    seen = F.sequence(F.col("hour") + step, F.col("hour") + F.expr(f"INTERVAL {int(lookback_hours)} HOURS"), step)
+    shown = hours.where(F.col("waits") > 0).withColumn("run_at", F.explode(seen))
+    figures = shown.groupBy("run_at").agg(
+        F.count(F.lit(1)).alias("total_snapshots"), _micro_mean("avg_wait_minutes").alias("avg_wait_minutes"),
+        F.max("max_wait_minutes").alias("peak_wait_minutes"), F.count_distinct("park_name").alias("parks_tracked"))
+    return (runs.join(figures, "run_at", "left")
+            .select("run_at", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) if c in ("total_snapshots", "parks_tracked") else c
+                                for c in ("total_snapshots", "avg_wait_minutes", "peak_wait_minutes", "parks_tracked")]))
+
+
 def park_ranking(park_mart: DataFrame) -> DataFrame:
     """Parks by the plain mean of their hourly means, highest first."""
     return (park_mart.where(F.col("park_name").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitline.operators import forecasts, marts, parks, quality, rides, weather
+from waitline.operators import forecasts, marts, outages, parks, quality, rides, weather
 from waitline.plans.inputs import Inputs
 
 
@@ -52,6 +52,18 @@ def ride_outage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rides.ride_outage_episodes(i.raw_wait_times, i.parks)
 
 
+def outage_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether guests wait longer elsewhere in the park while a ride is down."""
+    i = Inputs(spark, tables_dir)
+    return outages.outage_spillover(i.raw_wait_times, i.parks)
+
+
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the supplied forecasts beat repeating last week's waits."""
+    i = Inputs(spark, tables_dir)
+    return forecasts.forecast_skill(i.raw_forecast, i.raw_wait_times, i.parks)
+
+
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
     return rides.status_transitions(i.raw_wait_times, i.parks)

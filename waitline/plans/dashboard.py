@@ -56,6 +56,11 @@ def overall_kpis(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return reports.overall_kpis(mart_wait_times_by_park(spark, tables_dir, as_of))
 
 
+def dashboard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return reports.dashboard_history(i.raw_wait_times, i.parks)
+
+
 def park_ranking(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return reports.park_ranking(mart_wait_times_by_park(spark, tables_dir, as_of))
 
