@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.compare import duck, duck_rows, numeric_equal, spark_rows
-from waitline.plans import analysis, dashboard, ingest, jobs, sql, streams
+from waitline.plans import analysis, dashboard, ingest, jobs, sql, streams, upkeep
 
 QUERIES = {
     "stg_wait_times": dashboard.stg_wait_times,
@@ -28,7 +28,7 @@ QUERIES = {
     "duplicate_load_report": analysis.duplicate_load_report,
 }
 for _name in sql.available():
-    for _module in (dashboard, analysis, ingest, jobs, streams):
+    for _module in (dashboard, analysis, ingest, jobs, streams, upkeep):
         if _name not in QUERIES and hasattr(_module, _name):
             QUERIES[_name] = getattr(_module, _name)
 

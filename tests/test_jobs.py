@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import numeric_equal, spark_rows
 from waitline.operators import ingest
-from waitline.plans import jobs, streams
+from waitline.plans import jobs, streams, upkeep
 from waitline.sources.warehouse import read_raw
 from waitline.schemas import LIVE_ENVELOPE, RAW_WAIT_TIMES, RAW_WEATHER
-from waitline.sources import landing, storage
+from waitline.sources import landing, storage, warehouse
 from waitline.streaming import boards, ingest as stream_ingest
 
 
@@ -93,19 +93,18 @@ def test_csv_quoting(spark, scratch):
     assert header == "RIDE_ID,RIDE_NAME,HOUR"
 
 
-def test_dedupe_swaps_only_repeated_dates(spark, scratch):
+def test_dedupe_rewrites_only_repeated_dates(spark, scratch):
     ts = dt.datetime(2026, 4, 6, 10, tzinfo=dt.timezone.utc)
     other = dt.datetime(2026, 4, 7, 10, tzinfo=dt.timezone.utc)
     row = ("a", "A", "p0", "OPERATING", 10, None, None, ts, ts.date())
     keep = ("b", "B", "p0", "OPERATING", 20, None, None, other, other.date())
-    df = spark.createDataFrame([row, row, keep], RAW_WAIT_TIMES)
-    df.write.partitionBy("collected_date").parquet(f"{scratch}/t")
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_WAIT_TIMES.fields)
-    jobs.register_partitioned_table(spark, "dedupe_case", f"{scratch}/t", ddl)
-    assert jobs.dedupe_table(spark, "dedupe_case", f"{scratch}/rw") == [ts.date()]
-    assert jobs.dedupe_table(spark, "dedupe_case", f"{scratch}/rw") == []
-    assert spark.table("dedupe_case").count() == 2
-    spark.sql("DROP TABLE dedupe_case")
+    warehouse.commit(spark, scratch, {"raw_wait_times": warehouse.write_load(spark.createDataFrame([row, row, keep], RAW_WAIT_TIMES), scratch, "raw_wait_times")})
+    (load, dates), = warehouse.contents(spark, scratch).tables["raw_wait_times"].items()
+    assert upkeep.remove_repeats(spark, scratch) == [ts.date()]
+    assert upkeep.remove_repeats(spark, scratch) == []
+    assert read_raw(spark, scratch, "raw_wait_times").count() == 2
+    assert dates == ["2026-04-06", "2026-04-07"]
+    assert warehouse.contents(spark, scratch).tables["raw_wait_times"][load] == ["2026-04-07"]
 
 
 @pytest.mark.parametrize("late_after", [None, "3650 days"])

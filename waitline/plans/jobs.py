@@ -1,5 +1,4 @@
-"""Jobs that write: mart refresh, CSV export, quarantine split, de-duplication,
-current-status upserts and the incremental weather-mart refresh."""
+"""Jobs that write: mart refresh, CSV export, quarantine split, current-status upserts and the incremental weather-mart refresh."""
 
 from __future__ import annotations
 
@@ -123,40 +122,6 @@ def quarantine_invalid_waits(spark: SparkSession, tables_dir: str, out_dir: str
     return clean.select(*cols).unionByName(bad.select(*cols))
 
 
-# ---- de-duplication by partition swap -----------------------------------------------------
-
-def register_partitioned_table(spark: SparkSession, name: str, path: str, schema_ddl: str) -> None:
-    """Expose a date-partitioned folder as a catalog table with its partitions."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet "
-              f"PARTITIONED BY (collected_date) LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-
-
-def dedupe_table(spark: SparkSession, table: str, rewrite_root: str) -> list:
-    """Remove exact repeated rows, rewriting only the dates that hold repeats.
-
-    Each affected date is written to a fresh folder, then the catalog entry
-    of that partition is repointed (an atomic metadata change), so readers
-    see either the old or the new partition. Rerunning finds no repeats and
-    changes nothing. Returns the rewritten dates.
-    """
-    use_utc(spark)
-    df = spark.table(table)
-    cols = df.columns
-    dates = [r[0] for r in (quality.repeat_groups(df).where(F.col("n") > 1)
-                            .select("collected_date").distinct().collect())]
-    if not dates:
-        return []
-    target = f"{rewrite_root}/{uuid.uuid4().hex}"
-    (df.where(F.col("collected_date").isin(dates)).distinct().select(*cols)
-     .write.partitionBy("collected_date").parquet(target))
-    for d in dates:
-        spark.sql(f"ALTER TABLE {table} PARTITION (collected_date='{d.isoformat()}') "
-                  f"SET LOCATION '{target}/collected_date={d.isoformat()}'")
-    spark.catalog.refreshTable(table)
-    return dates
-
-
 # ---- current ride status board -------------------------------------------------------------
 
 BOARD_COLUMNS = ["ride_id", "ride_name", "park_id", "status", "standby_wait", "lightning_lane_state", "collected_at"]

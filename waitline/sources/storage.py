@@ -43,6 +43,12 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The sizes of the data files in a folder."""
+    fs, p, _ = _fs(spark, path)
+    return [st.getLen() for st in fs.listStatus(p) if st.isFile() and not st.getPath().getName().startswith(("_", "."))]
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create the small text file ``path`` so that it appears complete or not
     at all (written under a temporary name, then renamed). False if there is

@@ -70,15 +70,16 @@ def parts_of(parts: Parts, wanted) -> Parts:
     return {load: own for load, dates in parts.items() if (own := [d for d in dates if d == ANY_DATE or wanted(d)])}
 
 
-def write_load(df: DataFrame, warehouse: str, name: str) -> Parts:
+def write_load(df: DataFrame, warehouse: str, name: str, cluster: bool = True) -> Parts:
     """Write rows as a new load of table ``name``; they count once it is committed.
 
     Rows are clustered by date before the write, so each task writes few dates;
-    a date with very many rows is split over several tasks.
+    a date with very many rows is split over several tasks. Without ``cluster``
+    they stay in the partitions they come in.
     """
     load = storage.new_version()
     path = f"{warehouse.rstrip('/')}/_loads/{name}/load={load}"
-    df.hint("rebalance", DATE).write.mode("errorifexists").partitionBy(DATE).parquet(path)
+    (df.hint("rebalance", DATE) if cluster else df).write.mode("errorifexists").partitionBy(DATE).parquet(path)
     dates = sorted(n.partition("=")[2] for n in storage.names(df.sparkSession, path) if n.startswith(f"{DATE}="))
     return {load: dates} if dates else {}
 

@@ -1,6 +1,7 @@
 """Continuously maintained boards over raw wait rows read as a stream.
 
-The ride-status board max-merges each micro-batch into a stored, versioned
+Over a warehouse, both boards follow its commits, so they see the rows of every
+load, stream and rebuild. Over plain files, the ride-status board max-merges each micro-batch into a stored, versioned
 table keyed by ride (bounded by the number of rides). The park-hour board
 keeps running totals in the state store and logs changed hours per batch.
 Both are idempotent under batch replay, so with the checkpoint a stopped
@@ -15,12 +16,90 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitline.functions.columns import hour_bucket, mean_half_up
+from waitline.functions.columns import hour_bucket, mean_half_up, wait_mean
+from waitline.operators.marts import filter_operating, filter_reported_waits
 from waitline.plans.jobs import BOARD_COLUMNS, latest_per_ride
 from waitline.schemas import RAW_WAIT_TIMES
 from waitline.session import use_utc
 from waitline.sources import landing, storage
-from waitline.sources.tables import bounded_broadcast
+from waitline.sources.tables import bounded_broadcast, with_park_name
+from waitline.sources.warehouse import (ANY_DATE, COMMITS, NO_DATE, commit, contents, parts_of, parts_without, read_parts,
+                                        write_load)
+from waitline.streaming.ingest import run_to_end
+
+
+RAW, BOARD, SEEN = "raw_wait_times", "board", "commit"
+STATUS_SCHEMA = ("ride_id string, ride_name string, park_id string, status string, standby_wait int, "
+                 "lightning_lane_state string, collected_at timestamp, collected_date date")
+HOURLY_SCHEMA = ("wait_hour timestamp, park_name string, avg_wait_minutes double, max_wait_minutes int, "
+                 "rides_tracked bigint, polls bigint, collected_date date")
+
+
+def follow_commits(spark: SparkSession, warehouse: str, checkpoint: str, update) -> None:
+    """Stream the commits of a warehouse, calling ``update`` for each batch of new ones."""
+    commits = spark.readStream.format("text").option("wholetext", "true").load(f"{warehouse.rstrip('/')}/{COMMITS}")
+    run_to_end(commits, checkpoint, lambda batch, batch_id: update())
+
+
+def follow_ride_status(spark: SparkSession, warehouse: str, board_dir: str) -> DataFrame:
+    """Each ride's latest status over the whole raw table of a warehouse, kept up to date.
+
+    New loads are merged into the board. If a job has replaced or moved rows, the
+    board is made anew from those there are. The board and the number of the
+    commit it shows change together, so no load counts twice.
+    """
+    use_utc(spark)
+
+    def update() -> None:
+        board, now = contents(spark, board_dir), contents(spark, warehouse)
+        shown = contents(spark, warehouse, board.marks.get(SEEN, 0)).tables.get(RAW, {})
+        held = now.tables.get(RAW, {})
+        if board.marks.get(SEEN) == now.number:
+            return
+        replaced = bool(parts_without(shown, held))
+        rows = read_parts(spark, warehouse, RAW, held if replaced else parts_without(held, shown), RAW_WAIT_TIMES).select(*BOARD_COLUMNS)
+        if not replaced:
+            rows = rows.unionByName(read_status(spark, board_dir))
+        latest = latest_per_ride(rows).withColumn("collected_date", F.to_date("collected_at"))
+        commit(spark, board_dir, {BOARD: write_load(latest, board_dir, BOARD)}, marks={SEEN: now.number}, replaces=board)
+    follow_commits(spark, warehouse, f"{board_dir}/_checkpoint", update)
+    return read_status(spark, board_dir)
+
+
+def read_status(spark: SparkSession, board_dir: str) -> DataFrame:
+    return read_parts(spark, board_dir, BOARD, contents(spark, board_dir).tables.get(BOARD, {}), STATUS_SCHEMA).select(*BOARD_COLUMNS)
+
+
+def follow_park_hours(spark: SparkSession, warehouse: str, parks: DataFrame, board_dir: str) -> DataFrame:
+    """Hourly operating waits per park over the whole raw table of a warehouse, kept up to date.
+
+    Commits tell which dates have changed. Only those are computed again, from all
+    their rows, so late, replaced and removed rows count right and no state grows
+    with the history.
+    """
+    use_utc(spark)
+
+    def update() -> None:
+        board, now = contents(spark, board_dir), contents(spark, warehouse)
+        shown = contents(spark, warehouse, board.marks.get(SEEN, 0)).tables.get(RAW, {})
+        held, old = now.tables.get(RAW, {}), board.tables.get(BOARD, {})
+        changed = {d for a, b in ((shown, held), (held, shown)) for dates in parts_without(a, b).values() for d in dates}
+        if not changed:
+            return
+        everything = ANY_DATE in changed
+        rows = read_parts(spark, warehouse, RAW, held if everything else parts_of(held, changed.__contains__), RAW_WAIT_TIMES)
+        if not everything:
+            rows = rows.where(F.coalesce(F.col("collected_date").cast("string"), F.lit(NO_DATE)).isin(sorted(changed)))
+        waits = with_park_name(filter_operating(filter_reported_waits(rows)), parks)
+        stats = (waits.groupBy(hour_bucket("collected_at").alias("wait_hour"), "park_name")
+                 .agg(wait_mean().alias("avg_wait_minutes"), F.max("standby_wait").alias("max_wait_minutes"),
+                      F.count_distinct("ride_id").alias("rides_tracked"), F.count(F.lit(1)).alias("polls"))
+                 .withColumn("collected_date", F.to_date("wait_hour")))
+        commit(spark, board_dir, {BOARD: write_load(stats, board_dir, BOARD)}, marks={SEEN: now.number},
+               remove={BOARD: old if everything else parts_of(old, changed.__contains__)})
+    follow_commits(spark, warehouse, f"{board_dir}/_checkpoint", update)
+    return read_parts(spark, board_dir, BOARD, contents(spark, board_dir).tables.get(BOARD, {}), HOURLY_SCHEMA).drop("collected_date")
+
 
 def stream_raw_wait_times(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw wait files as a stream, oldest file first, with the fixed schema."""
