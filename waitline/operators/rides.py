@@ -16,6 +16,10 @@ OPEN_FROM_HOUR = 9
 OPEN_UNTIL_HOUR = 22
 
 
+#: Polls of a ride are put in order hour by hour: a busy ride's day may be too much for one task.
+BUCKET = "hour"
+
+
 def _micros_desc(col: str):
     return -F.unix_micros(F.col(col))
 
@@ -53,7 +57,7 @@ def ride_name_history(raw: DataFrame) -> DataFrame:
     rows = raw.where(F.col("ride_id").isNotNull() & F.col("ride_name").isNotNull()).select(
         "ride_id", "ride_name", "collected_at", F.lit(1).cast("long").alias("_w"))
     seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("ride_name")], ["ride_name"],
-                        running=["_w"])
+                        running=["_w"], bucket=BUCKET)
     totals = rows.groupBy("ride_id").agg(F.sum("_w").alias("_total"))
     starts = (seq.where(F.col("prev_ride_name").isNull() | (F.col("prev_ride_name") != F.col("ride_name")))
               .withColumn("_before", F.col("run__w") - F.col("_w")))
@@ -82,7 +86,7 @@ def ride_outage_episodes(raw: DataFrame, parks: DataFrame) -> DataFrame:
              .agg(F.max(F.coalesce(F.col("status") == "DOWN", F.lit(False))).alias("down"),
                   F.min("park_id").alias("park_id"))
              .withColumn("_down_n", F.col("down").cast("long")))
-    seq = with_previous(polls, "ride_id", [F.col("collected_at")], ["down"], running=["_down_n"])
+    seq = with_previous(polls, "ride_id", [F.col("collected_at")], ["down"], running=["_down_n"], bucket=BUCKET)
     ends_run = ~F.col("down") & F.coalesce(F.col("prev_down"), F.lit(False))
     run = F.col("seq_no") - F.col("run__down_n") - F.when(F.col("down"), 0).otherwise(1)
     episodes = (seq.where(F.col("down") | ends_run)
@@ -108,7 +112,7 @@ def status_transitions(raw: DataFrame, parks: DataFrame) -> DataFrame:
         "ride_id", "park_id", "collected_at", F.coalesce("status", F.lit("NULL")).alias("state"),
         F.col("status").isNull().alias("_null_status"))
     seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("_null_status"), F.col("state"), F.col("park_id")],
-                        ["state"])
+                        ["state"], bucket=BUCKET)
     changes = seq.where(F.col("prev_state").isNotNull() & (F.col("prev_state") != F.col("state")))
     named = with_park_name(changes, parks)
     return (named.groupBy("park_name", F.col("prev_state").alias("from_status"), F.col("state").alias("to_status"))
@@ -166,7 +170,7 @@ def wait_spikes(raw: DataFrame, parks: DataFrame, jump: int = 30) -> DataFrame:
             .select("ride_id", "park_id", "collected_at", "standby_wait").distinct())
     seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("standby_wait"),
                                           F.col("park_id").isNull(), F.col("park_id")],
-                        ["standby_wait", "collected_at"])
+                        ["standby_wait", "collected_at"], bucket=BUCKET)
     spikes = seq.where((F.col("standby_wait") - F.col("prev_standby_wait")) >= jump)
     named = with_park_name(spikes, parks)
     minutes = F.floor((F.unix_micros("collected_at") - F.unix_micros("prev_collected_at")) / F.lit(60_000_000))

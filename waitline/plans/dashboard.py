@@ -7,6 +7,8 @@ newest loaded day, so a replay of historical tables has a full lookback.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +78,28 @@ def top_rides(spark: SparkSession, tables_dir: str, as_of=None, k: int = reports
     return reports.top_rides(mart_wait_times_by_ride(spark, tables_dir, as_of), k)
 
 
+def newest_date_with(raw: DataFrame, usable) -> dt.date | None:
+    """The newest ``collected_date`` that has a row ``usable`` lets pass.
+
+    The newest date comes from the date column alone. From there one day is looked
+    at, then two, four and so on, so the history before isn't read.
+    """
+    first, last = raw.agg(F.min("collected_date"), F.max("collected_date")).first()
+    days = 1
+    while last is not None:
+        since = last - dt.timedelta(days=days - 1)
+        found = usable(raw.where(F.col("collected_date") >= F.lit(since))).agg(F.max("collected_date")).first()[0]
+        if found is not None or since <= first:
+            return found
+        days *= 2
+    return None
+
+
 def latest_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only the newest date with an operating wait is aggregated."""
     i = Inputs(spark, tables_dir)
     stg, weather = i.stg_wait_times(), i.stg_weather()
-    newest = marts.filter_operating(marts.filter_reported_waits(i.raw_wait_times)).agg(F.max("collected_date")).first()[0]
+    newest = newest_date_with(i.raw_wait_times, lambda rows: marts.filter_operating(marts.filter_reported_waits(rows)))
     return reports.latest_conditions(marts.mart_weather_vs_wait_times(stg.where(F.col("collected_date") == F.lit(newest)), weather))
 
 
