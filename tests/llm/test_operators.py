@@ -157,6 +157,31 @@ def test_automaton_finds_one_edit():
     assert places.tolist() == [0, 1, 2, 3, 5, 6, 7, 8] and quoted.tolist() == [False] * 4 + [True] + [False] * 3
 
 
+def test_only_closed_quotations_quote(spark):
+    import pyarrow as pa
+    automaton = toxicity.LexiconAutomaton([("idiot", True)])
+    cases = {'A 24" screen. You idiot': False, 'He said "you idiot" once': True, '"You idiot, get out of here': False, "« Quel idiot ! »": True,
+             '"Fine. You idiot. He said "no" again': False, '"An idiot from 1984"': True, "\u201eSo ein idiot\u201c": True, "»So ein idiot«": True,
+             'idiot"': False, f'"Well {"so " * 400}you idiot"': False, 'The 24" and the 27" idiot': False}
+    found = list(toxicity.hits(automaton, pa.array(['An open "mark', *cases])))[1:]
+    assert {text: quoted.tolist() for text, (_, _, _, quoted) in zip(cases, found)} == {text: [q] for text, q in cases.items()}
+    # Made-up abuse and clean texts: a stray mark in front changes no verdict.
+    rng = random.Random(8)
+    texts = [(k, _sentence(rng, 20) + " you idiot" * (k % 2), k % 2) for k in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    for before in ("", 'A 24" screen. ', '"So '):
+        assert ((model.scores(pa.array([before + t for _, t, _ in texts])) >= 0.5) == [bool(y) for _, _, y in texts]).all()
+
+
+def test_columns_with_names_of_the_operators_keep_their_values(spark, docs):
+    clashing = docs.select("doc_id", "text", "source", "lang", "n_chars", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in ("_doc", "_row", "_source", "_words")])
+    for out in (line_dedup.drop_repeated_lines(clashing), mixing.mix_sources(clashing)):
+        rows = out.where("doc_id is not null")
+        assert out.columns[:len(clashing.columns)] == clashing.columns
+        assert rows.count() == rows.where("_doc = concat('_doc', doc_id) and _row = concat('_row', doc_id) and _source = concat('_source', doc_id) and _words = concat('_words', doc_id)").count() > 0
+
+
 def test_misspelled_short_terms_count_less_than_exact_ones(spark):
     import pyarrow as pa
     # Invented texts; the misspellings are made up for the test.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitline.llm.bind import bind
+from waitline.llm.columns import set_aside
 from waitline.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -130,12 +131,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Texts that had no words before stay as they are. All columns are kept.
     """
+    docs, given = set_aside(docs)
     found = repeated_lines(docs, id_col, text_col).filter("n_removed > 0").select(F.col("doc").alias("_doc"), F.col("removed").alias("_removed"),
                                                                                   (F.col("n_removed") == F.col("n_lines")).alias("_none_left"))
     row = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_removed", i)), "\n")
     return (docs.withColumn("_doc", row).join(found, "_doc", "left").filter("_none_left is null or not _none_left")
-            .withColumn(text_col, F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(left)).select(*docs.columns))
+            .withColumn(text_col, F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(left)).select(*given))
 
 
 def document_line_repeats(spark, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitline.llm.columns import set_aside
+
 BLOCK_TOKENS = 1_000_000
 MAX_REPEATS = 2.0
 
@@ -68,7 +70,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     driver.
     """
     spark = docs.sparkSession
-    docs = docs.drop("mix_epoch", "mix_block", "mix_order")
+    docs, given = set_aside(docs.drop("mix_epoch", "mix_block", "mix_order"))
     words = F.coalesce(F.size(F.split(F.trim(F.col(text_col)), r"\s+")), F.lit(0))
     words = F.when(F.coalesce(F.trim(F.col(text_col)), F.lit("")) == "", 0).otherwise(words).cast("long")
     source = F.coalesce(F.xxhash64(F.col(source_col)), F.lit(0))
@@ -97,7 +99,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     read = placed.withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), F.col("_whole")))).unionByName(last)
     return (read.withColumn("mix_block", F.xxhash64("_source", "_own_block", "mix_epoch", F.lit(seed)))
             .withColumn("mix_order", F.xxhash64("_row", "mix_epoch"))
-            .select(*docs.columns, "mix_epoch", "mix_block", "mix_order"))
+            .select(*given, "mix_epoch", "mix_block", "mix_order"))
 
 
 def mixed_reading_order(spark, tables_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ FUZZY_LETTERS = 4
 #: Share of a term's own evidence that counts for its misspellings too, which a sample rarely holds.
 EDITED_SHARE = 0.1
 CONTEXT_WORDS = 25
+#: A quotation ends within so many characters; a mark without its partner quotes nothing.
+QUOTE_CHARACTERS = 600
 
 #: Letters, marks and digits make up words, for training and matching alike.
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -170,21 +172,47 @@ class Lexicon:
         return found[best], outputs[best]
 
 
+def quotations(part: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last character of every quotation in a block of texts.
+
+    A quotation opens at a mark with no word right before it and closes at a
+    matching one with no word right after it. So an inch mark opens nothing, and a
+    quotation that is never closed doesn't reach the words behind it.
+    """
+    _, is_word, is_quote = characters()
+    marks = np.flatnonzero(is_quote[part])
+    row = np.searchsorted(bounds, marks, side="right")
+    inside = np.concatenate([[False], is_word[part], [False]])
+    opens = ~(inside[marks] & (marks != bounds[row - 1]))
+    closes = ~(inside[marks + 2] & (marks + 1 != bounds[row]))
+    first, last, start = [], [], None
+    for mark in zip(marks.tolist(), part[marks].tolist(), row.tolist(), opens.tolist(), closes.tolist()):
+        at, kind, text, may_open, may_close = mark
+        if start and may_close and text == start[2] and at - start[0] <= QUOTE_CHARACTERS and (
+                kind == start[1] if ord('"') in (kind, start[1]) else kind != start[1]):
+            first.append(start[0])
+            last.append(at)
+            start = None
+        elif may_open:
+            start = mark
+    return np.array(first, dtype=np.int64), np.array(last, dtype=np.int64)
+
+
 def hits(automaton: LexiconAutomaton | Lexicon, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each text: number of words, places of its hits in words, their outputs, and whether they are quoted."""
-    _, is_word, is_quote = characters()
+    _, is_word, _ = characters()
     data, offsets = wordhash.text_bytes(column)
     for a, b in wordhash.blocks(offsets):
         part, bounds = text_characters(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-        quotes = np.flatnonzero(is_quote[part])
+        opened, closed = quotations(part, bounds)
         first, last, rows = wordhash.word_bounds(part, bounds, is_word)
         found, outputs = automaton.match(part, first, last)
         cut = np.searchsorted(found, rows)
-        before = np.searchsorted(quotes, first[found])
-        opened = np.searchsorted(quotes, bounds)
+        # Quotations don't overlap: a word is in one if it has opened but not closed before the word.
+        quoted = np.searchsorted(opened, first[found]) > np.searchsorted(closed, first[found])
         for k in range(b - a):
             own = slice(cut[k], cut[k + 1])
-            yield int(rows[k + 1] - rows[k]), found[own] - rows[k], outputs[own], (before[own] - opened[k]) % 2 == 1
+            yield int(rows[k + 1] - rows[k]), found[own] - rows[k], outputs[own], quoted[own]
 
 
 @dataclass
