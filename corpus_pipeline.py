@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.llm import jaccard_join, line_dedup, mixing, piece_transducer, toxicity
+from waitline.llm.columns import set_aside
 from waitline.session import cut_lineage
 
 
@@ -20,9 +21,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows without an id are judged by the same model under a hash of their text.
     """
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    docs, given = set_aside(docs)
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     toxic = toxicity.score_toxicity(keyed, model, id_col="_row").filter("predicted = 1").select("_row").distinct()
-    return keyed.join(toxic, "_row", "left_anti").select(*docs.columns)
+    return keyed.join(toxic, "_row", "left_anti").select(*given)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
