@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waitline.functions.columns import hour_bucket, wait_mean
 from waitline.operators.marts import filter_operating, filter_reported_waits
-from waitline.sources.tables import with_park_name
+from waitline.sources.tables import bounded_broadcast, with_local_time, with_park_name
 
 HOUR_US = 3_600_000_000
 
@@ -123,3 +123,25 @@ def forecast_error_by_horizon(raw_forecast: DataFrame, raw_wait_times: DataFrame
             .agg(F.sum("n").alias("forecasts"), (F.sum(diff * F.col("n")) / F.sum("n")).alias("bias"),
                  (F.sum(F.abs(diff) * F.col("n")) / F.sum("n")).alias("mae"))
             .select("park_name", "lead_hours", F.col("forecasts").cast("long"), "bias", "mae"))
+
+
+def wait_features(raw_wait_times: DataFrame, raw_forecast: DataFrame, hourly_weather: DataFrame, parks: DataFrame) -> DataFrame:
+    """The training table of wait models: each ride-hour's mean wait beside what was known before that hour.
+
+    That is the ride's waits an hour, a day and a week earlier, the last forecast
+    made before the hour, and the weather of the previous hour. Earlier waits come from one
+    shuffle: every wait is also sent to the hours it is a feature of.
+    """
+    rows = filter_operating(filter_reported_waits(raw_wait_times)).where(F.col("ride_id").isNotNull())
+    listed = rows.join(bounded_broadcast(parks.select("park_id")), "park_id", "left_semi")
+    actual = listed.groupBy("ride_id", "park_id", hour_bucket("collected_at").alias("hour")).agg(F.avg("standby_wait").alias("wait"))
+    lags = {"actual_wait": 0, "hour_ago_wait": 1, "day_ago_wait": 24, "week_ago_wait": 168}
+    later = F.explode(F.array(*[F.struct(F.lit(h).alias("lag"), (F.col("hour") + F.expr(f"INTERVAL {h} HOURS")).alias("at")) for h in lags.values()]))
+    waits = (actual.select("ride_id", "park_id", "wait", later.alias("l")).groupBy("ride_id", "park_id", F.col("l.at").alias("hour"))
+             .agg(*[F.max(F.when(F.col("l.lag") == h, F.col("wait"))).alias(name) for name, h in lags.items()])
+             .where(F.col("actual_wait").isNotNull()))
+    forecast = last_forecast_before_hour(raw_forecast).select("ride_id", F.col("forecast_hour").alias("hour"), (-F.col("b.less")).alias("forecast_wait"))
+    weather = hourly_weather.select((F.col("weather_hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "temperature_f", "precipitation_mm")
+    joined = waits.join(forecast, ["ride_id", "hour"], "left").join(bounded_broadcast(weather), "hour", "left")
+    return (with_local_time(joined, parks, "hour")
+            .select("ride_id", "park_id", "hour", *lags, "forecast_wait", "temperature_f", "precipitation_mm", "day_of_week", "local_hour"))

@@ -64,6 +64,12 @@ def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.forecast_skill(i.raw_forecast, i.raw_wait_times, i.parks)
 
 
+def build_wait_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ride-hour's wait with everything known before it, to train wait models on."""
+    i = Inputs(spark, tables_dir)
+    return forecasts.wait_features(i.raw_wait_times, i.raw_forecast, hourly_weather(spark, tables_dir), i.parks)
+
+
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
     return rides.status_transitions(i.raw_wait_times, i.parks)
