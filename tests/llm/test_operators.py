@@ -1,9 +1,12 @@
 """The corpus operators against brute-force versions, round trips and held-out accuracy, odd rows included."""
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,16 +152,44 @@ def test_pieces_give_back_every_text(docs, rows):
     assert len(got) == len(rows) and all(r.decodes and transducer.decode(r.pieces) == text[r.doc_id] for r in got)
 
 
+def _pieces(transducer, texts):
+    return [ids[a:b].tolist() for ids, cuts, _ in transducer.encode(pa.array(texts)) for a, b in zip(cuts, cuts[1:])]
+
+
+def test_pieces_are_those_of_the_merge_model(spark, sf_small):
+    from sentencepiece import SentencePieceProcessor
+    model = piece_transducer.default_model()
+    chance = random.Random(3)
+    letters = "aabcdeeinrstthTE.  é日本\n😀"
+    texts = ["".join(chance.choices(letters, k=chance.randrange(90))) for _ in range(3000)] + ["", "   x  y ", "z" * 500, " " * 70]
+    texts += [r.text or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect()]
+    assert _pieces(piece_transducer.PieceTransducer.load(model), texts) == SentencePieceProcessor(model_file=model).encode(texts)
+
+
+def test_weights_of_a_unigram_model_give_the_lightest_pieces():
+    weights = {b" ": 2.0, b"a": 3.0, b"b": 3.5, b" a": 4.0, b"ab": 4.25, b"ba": 5.0, b"aba": 8.5, b" ab": 7.0}
+    names = list(weights)
+    transducer = piece_transducer.PieceTransducer([(p, 256 + i, w) for i, (p, w) in enumerate(weights.items())], np.arange(256, dtype=np.int32), 20.0)
+
+    def lightest(text):
+        if not text:
+            return 0.0
+        return min([20.0 + lightest(text[1:])] + [w + lightest(text[len(p):]) for p, w in weights.items() if text.startswith(p)])
+
+    texts = ["".join(t) for n in range(1, 7) for t in itertools.product("abc", repeat=n)]
+    for text, ids in zip(texts, _pieces(transducer, texts)):
+        assert b"".join(names[i - 256] if i > 255 else bytes([i]) for i in ids) == b" " + text.encode()
+        assert sum(weights[names[i - 256]] if i > 255 else 20.0 for i in ids) == lightest(b" " + text.encode())
+
+
 def test_automaton_finds_one_edit():
     automaton = toxicity.LexiconAutomaton([("scoundrel", False), ("rogu", True)])
-    import pyarrow as pa
     words = ["scoundrel", "scoundral", "scondrel", "scoundrels", "scoundr", "roguish", "rogu", "rgu", "xcoundrel"]
     _, places, _, quoted = next(toxicity.hits(automaton, pa.array([" ".join(words[:4]) + ' "' + words[4] + " " + words[5] + '" ' + " ".join(words[6:])])))
     assert places.tolist() == [0, 1, 2, 3, 5, 6, 7, 8] and quoted.tolist() == [False] * 4 + [True] + [False] * 3
 
 
 def test_only_closed_quotations_quote(spark):
-    import pyarrow as pa
     automaton = toxicity.LexiconAutomaton([("idiot", True)])
     cases = {'A 24" screen. You idiot': False, 'He said "you idiot" once': True, '"You idiot, get out of here': False, "« Quel idiot ! »": True,
              '"Fine. You idiot. He said "no" again': False, '"An idiot from 1984"': True, "\u201eSo ein idiot\u201c": True, "»So ein idiot«": True,
@@ -183,7 +214,6 @@ def test_columns_with_names_of_the_operators_keep_their_values(spark, docs):
 
 
 def test_misspelled_short_terms_count_less_than_exact_ones(spark):
-    import pyarrow as pa
     # Invented texts; the misspellings are made up for the test.
     rng = random.Random(4)
     texts = [(k, _sentence(rng, 30) + [" you idiot moron trash", ""][k % 2], 1 - k % 2) for k in range(400)]
@@ -196,7 +226,6 @@ def test_misspelled_short_terms_count_less_than_exact_ones(spark):
 
 
 def test_typographic_punctuation_ends_words():
-    import pyarrow as pa
     automaton = toxicity.LexiconAutomaton([("idiot", True), ("écœurant", False)])
     texts = ["—idiot", "idiot…", "idiot’s", "¡idiota!", "x\u00a0idiot\u00a0y", "ÉCŒURANT", "“idiot”", "«idiot»"]
     found = list(toxicity.hits(automaton, pa.array(texts)))
@@ -206,7 +235,6 @@ def test_typographic_punctuation_ends_words():
 
 def test_every_term_with_evidence_is_kept(spark):
     import numpy as np
-    import pyarrow as pa
     # Invented words stand for a large abusive vocabulary, each in a few texts only.
     rng = random.Random(6)
     vocabulary = ["".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(4)) for _ in range(150)]

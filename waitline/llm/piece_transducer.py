@@ -7,8 +7,10 @@ the longest last piece). No piece spans a word's start, so texts are encoded
 word by word, all different words of a block of texts at once.
 
 Unigram models bring their own weights, negative log probabilities. The scores of
-merge models are only ranks, so their arcs weigh as Zipf's law has it; their
-encodings decode exactly but may cut words otherwise than merging would.
+merge (BPE) models are ranks: the order in which neighbours merge. Their
+transducer's state is the last piece, and an arc weighs infinitely much behind a
+piece that merging would not have left beside it. Merging is local, so the one
+path on which every border holds is the model's own encoding.
 """
 
 from __future__ import annotations
@@ -26,16 +28,32 @@ MODEL_FILE = "piece_bpe_32k.model"
 LONG_SEGMENT = 40
 _P = 0x100000001B3
 _SLOTS = 1 << 21
+#: Borders between two pieces that a task remembers for long words.
+KNOWN_BORDERS = 1 << 20
 
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _last_merge(piece: str, ranks: dict[str, float]) -> tuple[str, ...] | None:
+    """The two parts that merge into ``piece`` at last, none for a character, None if merging never gives the piece."""
+    parts, last = list(piece), ()
+    while len(parts) > 1:
+        rank, k = min((ranks.get(a + b, np.inf), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank == np.inf:
+            return None
+        last = (parts[k], parts[k + 1])
+        parts[k:k + 2] = [parts[k] + parts[k + 1]]
+    return last
+
+
 class PieceTransducer:
     """Arcs from byte strings to piece ids; spaces stand for the model's word mark."""
 
-    def __init__(self, pieces: list[tuple[bytes, int, float]], byte_ids: np.ndarray, fallback: float):
+    def __init__(self, pieces: list[tuple[bytes, int, float]], byte_ids: np.ndarray, fallback: float,
+                 merges: dict[int, tuple[int, int]] | None = None):
+        """``merges`` gives the two parts of every merged piece; the weights of ``pieces`` are then ranks."""
         self.arcs = {p: (i, w) for p, i, w in pieces}
         self.lengths = sorted({len(p) for p in self.arcs})
         self.byte_ids, self.fallback = byte_ids, fallback
@@ -60,6 +78,17 @@ class PieceTransducer:
         self.sizes = np.array([len(t) for t in text])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.text = np.frombuffer(b"".join(text), np.uint8)
+        self.merges = merges is not None
+        if self.merges:
+            # Rank, parts and hash of every piece; single characters and bytes were never merged.
+            self.rank, self.parts = np.full(size, -1.0, np.float32), np.zeros((size, 2), np.int32)
+            self.hash = np.zeros(size, np.uint64)
+            for i, parts in merges.items():
+                self.rank[i], self.parts[i] = self.arcs[text[i]][1], parts
+            for k in range(int(self.sizes.max())):
+                on = np.flatnonzero(self.sizes > k)
+                self.hash[on] = self.hash[on] * np.uint64(_P) + self.text[self.starts[on] + k] + np.uint64(1)
+            self.known: dict[tuple[int, int], bool] = {}
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
@@ -75,12 +104,18 @@ class PieceTransducer:
         for i in range(n):
             if sp.is_byte(i):
                 byte_ids[int(sp.id_to_piece(i)[3:5], 16)] = i
-        scores = {i: sp.get_score(i) for i in plain}
-        usable = [s for s in scores.values() if s > -1e8]
-        ranks = all(float(s).is_integer() for s in usable)
-        weight = {i: float(np.log(min(-s, n) + 20.0) + 2) if ranks else -s for i, s in scores.items()}
-        pieces = [(sp.id_to_piece(i).replace("▁", " ").encode(), i, weight[i]) for i in plain]
-        return cls(pieces, byte_ids, 10.0 + max(weight.values()))
+        probe = "ﬁ  Ａ\u00a0² "
+        if sp.normalize(probe) != "▁" + probe.replace(" ", "▁"):
+            raise ValueError(f"{model_file}: only models that leave all characters but spaces as they are can be compiled")
+        weight = {sp.id_to_piece(i): -sp.get_score(i) for i in plain}
+        ids = {sp.id_to_piece(i): i for i in plain}
+        merges = None
+        if all(float(w).is_integer() for w in weight.values()):
+            made = {p: _last_merge(p, weight) for p in ids}
+            ids = {p: i for p, i in ids.items() if made[p] is not None}
+            merges = {i: (ids[made[p][0]], ids[made[p][1]]) for p, i in ids.items() if made[p]}
+        pieces = [(p.replace("▁", " ").encode(), i, weight[p]) for p, i in ids.items()]
+        return cls(pieces, byte_ids, 10.0 + max(weight.values()), merges)
 
     def _arcs_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         slot = self._slot(keys)
@@ -92,6 +127,34 @@ class PieceTransducer:
             slot[other] = (slot[other] + 1) % _SLOTS
             ids[other] = self.ids[slot[other]]
 
+    def _borders_hold(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging leaves each piece of ``left`` beside that of ``right``.
+
+        The merges next to the border are undone, the latest first. The pair that
+        then meets there must not be one that merges sooner than what was undone;
+        of equal ranks the one further left merges first.
+        """
+        holds, live = np.ones(len(left), bool), np.arange(len(left))
+        undone, on_right = np.full(len(left), np.inf, np.float32), np.zeros(len(left), bool)
+        while len(live):
+            ids, rank = self._arcs_of(self.hash[left] * self.power[self.sizes[right]] + self.hash[right])
+            crossed = (ids >= 0) & ((rank < undone) | (on_right & (rank == undone)))
+            holds[live[crossed]] = False
+            on_right = self.rank[right] >= self.rank[left]
+            undone = np.maximum(self.rank[left], self.rank[right])
+            more = np.flatnonzero(~crossed & (undone >= 0))
+            live, on_right, undone, left, right = live[more], on_right[more], undone[more], left[more], right[more]
+            left, right = np.where(on_right, left, self.parts[left, 1]), np.where(on_right, self.parts[right, 0], right)
+        return holds
+
+    def _border_holds(self, left: int, right: int) -> bool:
+        found = self.known.get((left, right))
+        if found is None:
+            if len(self.known) >= KNOWN_BORDERS:
+                self.known.clear()
+            found = self.known[left, right] = bool(self._borders_hold(np.array([left]), np.array([right]))[0])
+        return found
+
     def _long_path(self, segment: bytes) -> list[int]:
         best, back = [0.0], [(0, 0)]
         for j in range(1, len(segment) + 1):
@@ -100,7 +163,13 @@ class PieceTransducer:
                 if size > j:
                     break
                 found = self.arcs.get(segment[j - size:j])
-                if found and best[j - size] + found[1] <= least:
+                if not found:
+                    continue
+                if self.merges:
+                    if j == size or self._border_holds(back[j - size][1], found[0]):
+                        least, arc = best[j - size], (j - size, found[0])
+                        break
+                elif best[j - size] + found[1] <= least:
                     least, arc = best[j - size] + found[1], (j - size, found[0])
             best.append(least)
             back.append(arc)
@@ -121,15 +190,25 @@ class PieceTransducer:
             byte = data[first[:m] + j - 1]
             prefix[j, :m] = prefix[j - 1, :m] * np.uint64(_P) + byte + np.uint64(1)
             best[j, :m], arc[j, :m], piece[j, :m] = best[j - 1, :m] + self.fallback, 1, self.byte_ids[byte]
+            live = np.arange(m)
             for size in self.lengths:
-                if size > j:
+                if size > j or not len(live):
                     break
-                ids, weights = self._arcs_of(prefix[j, :m] - prefix[j - size, :m] * self.power[size])
-                at = np.flatnonzero(ids >= 0)
-                total = best[j - size, at] + weights[at]
-                better = total <= best[j, at]
-                at = at[better]
-                best[j, at], arc[j, at], piece[j, at] = total[better], size, ids[at]
+                ids, weights = self._arcs_of(prefix[j, live] - prefix[j - size, live] * self.power[size])
+                on = np.flatnonzero(ids >= 0)
+                if self.merges:
+                    # Only one piece can end here, so the words that have found theirs are done.
+                    if size < j:
+                        on = on[self._borders_hold(piece[j - size, live[on]], ids[on])]
+                    total = best[j - size, live[on]]
+                else:
+                    total = best[j - size, live[on]] + weights[on]
+                    better = total <= best[j, live[on]]
+                    on, total = on[better], total[better]
+                at = live[on]
+                best[j, at], arc[j, at], piece[j, at] = total, size, ids[on]
+                if self.merges:
+                    live = np.delete(live, on)
         out, count, at, live = np.zeros((n, width), np.int32), np.zeros(n, np.int64), sizes.copy(), np.arange(n)
         while len(live):
             j = at[live]
@@ -219,6 +298,9 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str =
 
     ``decodes`` tells whether the pieces give back the exact text. Null and empty
     texts have no pieces. Repeated rows each get a row; other columns are ignored.
+    The pieces are those of the model's own encoder, but for the character that
+    the model puts in place of spaces: where a text has it, it is kept as bytes, so
+    that the text decodes.
     The model is read once, where the job is planned.
     """
     transducer = PieceTransducer.load(model_file or default_model())
