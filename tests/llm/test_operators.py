@@ -124,6 +124,23 @@ def test_quality_counts_equal_plain_python(docs, rows):
     assert not any(r.kept for r in got if r.n_words < 20)
 
 
+def test_junk_does_not_widen_the_norm_and_one_more_text_changes_little(spark):
+    chance = np.random.default_rng(4)
+    good, junk = chance.normal(0, 1, (160, 2)) @ [[1, 0.6], [0, 0.8]], chance.normal(9, 0.2, (40, 2))
+    large = [(1000 + k, [0, 2], *map(float, x)) for k, x in enumerate(chance.normal(0, 1, (500, 2)))]
+
+    def distances(n):
+        small = [(k, [0, 1], *map(float, x)) for k, x in enumerate(np.concatenate([good[:n - 40], junk]))]
+        vectors = spark.createDataFrame(small + large, "k long, _groups array<long>, x0 double, x1 double")
+        return {r.k: r.distance for r in quality_outliers.robust_distances(vectors, 2, (0.01, 0.01), 2).filter("k < 1000").collect()}
+
+    for n in (199, 200):
+        found = distances(n)
+        assert len(found) == n and min(found[k] for k in range(n - 40, n)) > 30 > max(found[k] for k in range(n - 40))
+    before = distances(199)
+    assert all(abs(before[k] - found[k]) < 0.1 * (1 + found[k]) for k in range(159))
+
+
 def test_texts_labelled_low_quality_fail(spark, data_dir):
     assert abs(quality_outliers.chi_square_cutoff(0.05, 5) - 11.0705) < 1e-3 and abs(quality_outliers.chi_square_cutoff(0.01, 2) - 9.2103) < 1e-3
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))

@@ -1,9 +1,12 @@
 """Quality rules: fixed text rules, then robust multivariate outliers per language and source.
 
-Each text becomes a vector of transformed statistics. Location and scatter of
-every language and source come from the half of its texts that lie closest
-together (minimum covariance determinant, by concentration steps), so junk
-can't widen the norm that judges it. Texts far out by Mahalanobis distance fail.
+Each text becomes a vector of transformed statistics. Centre and scatter of
+every language and source come from those of its texts that lie closest
+together, so junk can't widen the norm that judges it: concentration steps from
+several starts, of which the one with the least determinant goes on (minimum
+covariance determinant). The fewer texts a source has, the more it leans on the norm
+of its language, and a language on that of the corpus. Texts far out by Mahalanobis
+distance fail.
 """
 
 from __future__ import annotations
@@ -17,9 +20,12 @@ from waitline.llm.bind import bind
 from waitline.session import cut_lineage
 
 WINDOW_WORDS = 8
-MIN_GROUP = 200
+#: A group's own figures and those of the group above it weigh the same at so many texts.
+LEANING = 200
 CORE = 0.75
 STEPS = 3
+#: Figures of up to so many groups (some hundred bytes each) are sent to all tasks.
+BROADCAST_GROUPS = 100_000
 #: Share of the texts of a normal distribution that fall outside the cut-off.
 TAIL = 1e-5
 #: Words (or lines) of an average text that each text's rates are averaged with, so that short texts aren't outliers by chance.
@@ -57,8 +63,8 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 def text_counts(docs: DataFrame, id_col: str, text_col: str, group_cols: list[str]) -> DataFrame:
-    """Word, symbol, line and repetition counts of every text, with a ``_group`` hash."""
-    rows = docs.select(F.col(id_col).alias("_id"), F.xxhash64(F.lit(0), *group_cols).alias("_group"),
+    """Word, symbol, line and repetition counts of every text, with ``_groups``: hashes of the corpus, of its first group column's value, of its first two and so on."""
+    rows = docs.select(F.col(id_col).alias("_id"), F.array(*[F.xxhash64(F.lit(k), *group_cols[:k]) for k in range(len(group_cols) + 1)]).alias("_groups"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     each = ", ".join(f"h[i + {k}]" for k in range(WINDOW_WORDS))
     windows = f"if(size(h) >= {WINDOW_WORDS}, transform(sequence(0, size(h) - {WINDOW_WORDS}), i -> xxhash64({each})), array())"
@@ -75,9 +81,9 @@ def text_counts(docs: DataFrame, id_col: str, text_col: str, group_cols: list[st
     lines = bind("l", r"filter(split(_text, '\n'), x -> x rlike '[^ \\t-\\r]')",
                  "struct(cast(size(l) as long) as _n_lines, cast(size(l) - size(array_distinct(l)) as long) as n_dup_lines)")
     left = lambda pattern: F.length(F.regexp_replace("_text", pattern, "")).cast("long")
-    counts = cut_lineage(rows.select("_id", "_group", F.expr(words).alias("w"), F.expr(lines).alias("l"),
+    counts = cut_lineage(rows.select("_id", "_groups", F.expr(words).alias("w"), F.expr(lines).alias("l"),
                                      left(r"[^#*$%&|<>]+").alias("n_symbols"), left("[^A-Z]+").alias("_capitals")), "counts")
-    return counts.select("_id", "_group", "w.*", "l.*", "n_symbols", "_capitals")
+    return counts.select("_id", "_groups", "w.*", "l.*", "n_symbols", "_capitals")
 
 
 def _statistics() -> list[Column]:
@@ -86,34 +92,72 @@ def _statistics() -> list[Column]:
             F.sqrt(F.col("n_dup_lines") / (F.col("_n_lines") + PRIOR)), F.sqrt(F.col("n_repeat_words") / words)]
 
 
-#: Minus the inverse of the matrix ``scatter``, one pivot after the other.
-_SWEPT = """aggregate(sequence(0, size(scatter) - 1), scatter, (a, k) -> transform(a, (r, i) -> transform(r, (v, j) -> case
+#: The determinant of the matrix ``scatter`` and minus its inverse, one pivot after the other.
+_SWEPT = """aggregate(sequence(0, size(scatter) - 1), named_struct('det', 1D, 's', scatter), (a, k) -> named_struct(
+    'det', a.det * a.s[k][k], 's', transform(a.s, (r, i) -> transform(r, (v, j) -> case
     when i = k and j = k then -1 / v
-    when i = k or j = k then v / a[k][k]
-    else v - a[i][k] * a[k][j] / a[k][k] end)))"""
+    when i = k or j = k then v / a.s[k][k]
+    else v - a.s[i][k] * a.s[k][j] / a.s[k][k] end))))"""
 
 
 def _distance(p: int) -> Column:
-    """Squared Mahalanobis distance from ``m{i}`` with the swept scatter ``s``."""
-    off = [F.col(f"x{i}") - F.col(f"m{i}") for i in range(p)]
+    """Squared Mahalanobis distance from the centre ``m`` with the swept scatter ``s``."""
+    off = [F.col(f"x{i}") - F.col("m")[i] for i in range(p)]
     return -sum((off[i] * off[j] * F.col("s")[i][j] * (1 if i == j else 2) for i in range(p) for j in range(i + 1)), F.lit(0.0))
 
 
-def robust_distances(vectors: DataFrame, p: int, spread: tuple[float, ...]) -> DataFrame:
-    """``vectors`` (_group, x0..) with ``distance``, from each group's own core."""
-    middle = vectors.groupBy("_group").agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(p)])
-    start = [F.pow((F.col(f"x{i}") - F.col(f"m{i}")) / spread[i], 2) for i in range(p)]
-    far = vectors.join(middle, "_group").withColumn("distance", sum(start, F.lit(0.0)))
+def _matrix(cell, p: int) -> Column:
+    return F.array(*[F.array(*[cell(min(i, j), max(i, j)) for j in range(p)]) for i in range(p)])
+
+
+def _starts(members: DataFrame, p: int, spread: tuple[float, ...]) -> DataFrame:
+    """Three first guesses of each group's centre ``m`` and ``scatter``: medians with the least spreads, medians with quartile ranges, plain moments."""
+    quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(p)]
+    moments = _matrix(lambda i, j: F.covar_pop(f"x{i}", f"x{j}") + (spread[i] ** 2 if i == j else 0.0), p)
+    found = members.groupBy("_group").agg(F.first("_level").alias("_level"), F.first("_above").alias("_above"), F.count("*").alias("n"), *quartiles,
+                                          F.array(*[F.avg(f"x{i}") for i in range(p)]).alias("mean"), moments.alias("moments"))
+    medians = F.array(*[F.col(f"q{i}")[1] for i in range(p)])
+    least = _matrix(lambda i, j: F.lit(spread[i] ** 2 if i == j else 0.0), p)
+    ranges = _matrix(lambda i, j: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + spread[i] ** 2 if i == j else F.lit(0.0), p)
+    guesses = [F.struct(F.lit(k).alias("start"), m.alias("m"), c.alias("scatter"))
+               for k, (m, c) in enumerate([(medians, least), (medians, ranges), (F.col("mean"), F.col("moments"))])]
+    return found.select("_group", "_level", "_above", "n", F.inline(F.array(*guesses)))
+
+
+def _leaning(figures: DataFrame, levels: int) -> DataFrame:
+    """``m`` and ``scatter`` of the last level's groups, each drawn towards the group above it."""
+    above = figures.filter("_level = 0").select("_group", "m", "scatter")
+    mixed = f"(a, b) -> (n * a + {LEANING} * b) / (n + {LEANING})"
+    for level in range(1, levels):
+        over = above.select(F.col("_group").alias("_above"), F.col("m").alias("_m"), F.col("scatter").alias("_scatter"))
+        above = (figures.filter(F.col("_level") == level).join(over, "_above")
+                 .select("_group", F.expr(f"zip_with(m, _m, {mixed})").alias("m"),
+                         F.expr(f"zip_with(scatter, _scatter, (r, q) -> zip_with(r, q, {mixed}))").alias("scatter")))
+    return above
+
+
+def robust_distances(vectors: DataFrame, p: int, spread: tuple[float, ...], levels: int) -> DataFrame:
+    """``vectors`` (_groups, x0..) with ``distance`` from the core of their own group, the last of ``_groups``."""
+    members = vectors.select(F.posexplode("_groups").alias("_level", "_group"), "_groups", *[f"x{i}" for i in range(p)])
+    members = members.withColumn("_above", F.expr("get(_groups, _level - 1)")).drop("_groups")
+    figures = cut_lineage(_starts(members, p, spread), "starts")
+    side = F.broadcast if figures.count() <= BROADCAST_GROUPS else lambda df: df
+    xs = members.select("_group", *[f"x{i}" for i in range(p)])
+    # Corrected, as the core lacks the tails; never below the least spread.
+    scatter = _matrix(lambda i, j: F.covar_pop(f"x{i}", f"x{j}") * core_correction(p) + (spread[i] ** 2 if i == j else 0.0), p)
     for _ in range(STEPS):
-        edge = far.groupBy("_group").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
-        core = far.drop(*[f"m{i}" for i in range(p)]).join(edge, "_group").filter("distance <= edge")
-        # Corrected, as the core lacks the tails; never below the least spread.
-        scatter = F.array(*[F.array(*[F.covar_pop(f"x{min(i, j)}", f"x{max(i, j)}") * core_correction(p) + (spread[i] ** 2 if i == j else 0.0)
-                                      for j in range(p)]) for i in range(p)])
-        fitted = core.groupBy("_group").agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(p)], scatter.alias("scatter"))
-        fitted = cut_lineage(fitted.withColumn("s", F.expr(_SWEPT)).drop("scatter"), "core")
-        far = vectors.join(fitted, "_group").withColumn("distance", _distance(p)).select(*vectors.columns, *[f"m{i}" for i in range(p)], "distance")
-    return far.select(*vectors.columns, "distance")
+        swept = figures.withColumn("s", F.expr(_SWEPT)["s"]).select("_group", "start", "m", "s")
+        far = xs.join(side(swept), "_group").withColumn("distance", _distance(p))
+        edge = far.groupBy("_group", "start").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
+        core = xs.join(side(swept.join(edge, ["_group", "start"])), "_group").filter(_distance(p) <= F.col("edge"))
+        fitted = core.groupBy("_group", "start").agg(F.array(*[F.avg(f"x{i}") for i in range(p)]).alias("m"), scatter.alias("scatter"))
+        # All starts take the first step; the densest core goes on.
+        best = fitted.groupBy("_group").agg(F.min_by(F.struct("start", "m", "scatter"), F.struct(F.expr(_SWEPT)["det"], "start")).alias("best"))
+        figures = cut_lineage(figures.select("_group", "_level", "_above", "n").distinct().join(best, "_group")
+                              .select("_group", "_level", "_above", "n", "best.*"), "core")
+    norms = _leaning(figures, levels).select("_group", "m", F.expr(_SWEPT)["s"].alias("s"))
+    return (vectors.withColumn("_group", F.element_at("_groups", -1)).join(side(norms), "_group")
+            .withColumn("distance", _distance(p)).select(*vectors.columns, "distance"))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -121,16 +165,15 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per row of ``docs``: counts, ``base_failed``, ``distance`` and ``kept``.
 
     A text fails the fixed rules with fewer than 20 words or with over 30 % of
-    its words in repeated 8-word windows, so null and empty texts fail. Groups of
-    fewer than ``MIN_GROUP`` texts are judged together. Null group values count as a
-    value. Repeated rows each get the same verdict; other columns are ignored.
+    its words in repeated 8-word windows, so null and empty texts fail. ``group_cols``
+    go from coarse to fine; groups of few texts lean on the group above them. Null group
+    values count as a value. Repeated rows each get the same verdict; other columns are
+    ignored.
     """
     counts = text_counts(docs, id_col, text_col, list(group_cols))
-    sizes = counts.groupBy("_group").agg((F.count("*") < MIN_GROUP).alias("_small"))
-    vectors = (counts.join(sizes, "_group").withColumn("_group", F.when(F.col("_small"), 0).otherwise(F.col("_group")))
-               .select("_id", "_group", *_COUNTS, *[s.alias(f"x{i}") for i, s in enumerate(_statistics())]))
+    vectors = counts.select("_id", "_groups", *_COUNTS, *[s.alias(f"x{i}") for i, s in enumerate(_statistics())])
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (robust_distances(vectors, len(LEAST_SPREAD), LEAST_SPREAD)
+    return (robust_distances(vectors, len(LEAST_SPREAD), LEAST_SPREAD, len(group_cols) + 1)
             .select(F.col("_id").alias(id_col), *_COUNTS, failed.alias("base_failed"),
                     (~failed & (F.col("distance") <= cutoff)).alias("kept"), F.round("distance", 6).alias("distance")))
 
