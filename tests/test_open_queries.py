@@ -1,12 +1,15 @@
 """Queries without a fixed output: error bounds, held-out accuracy, round trips."""
 
+import datetime as dt
 import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, duck_rows, numeric_equal, spark_rows
+from waitline.operators import forecasts
 from waitline.plans import analysis, dashboard, ingest, jobs, sql
 
 
@@ -25,6 +28,32 @@ def test_approx_quantiles_within_rank_bound(spark, sf_small):
             assert lo - slack <= exact_rank <= hi + slack
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_corrected_forecasts_are_closer_to_the_waits(spark, data_dir, tables):
+    waits, given = (spark.read.parquet(os.path.join(data_dir, tables, f"{t}.parquet")) for t in ("raw_wait_times", "raw_forecast"))
+    split = dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc)
+    got = analysis.correct_forecasts(spark, os.path.join(data_dir, tables)).cache()
+    assert got.count() == given.where((F.col("forecasted_time") >= F.lit(split)) & F.col("ride_id").isNotNull() & F.col("wait_time").isNotNull()).count()
+    assert got.where("corrected_wait is null or isnan(corrected_wait)").count() == 0
+    actual = forecasts.hourly_actuals(waits).withColumnRenamed("forecast_hour", "hour")
+    off = (got.withColumn("hour", F.date_trunc("hour", "forecasted_time")).join(actual, ["ride_id", "hour"])
+           .agg(F.avg(F.abs(F.col("corrected_wait") - F.col("actual_wait"))), F.avg(F.abs(F.col("wait_time") - F.col("actual_wait")))).first())
+    assert off[0] <= 0.95 * off[1]
+    # Waits from the split on must not matter.
+    changed = waits.withColumn("standby_wait", F.when(F.col("collected_at") >= F.lit(split), 500).otherwise(F.col("standby_wait")))
+    again = forecasts.correct_forecasts(given, changed, split)
+    assert again.exceptAll(got).count() == got.exceptAll(again).count() == 0
+
+
+def test_forecasts_without_a_usual_wait_stay_as_they_are(spark):
+    split, early = dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc), dt.datetime(2026, 4, 1, 12, tzinfo=dt.timezone.utc)
+    given = spark.createDataFrame([("new", "p", split, early, 30), ("new", "p", split, early, 30), (None, "p", split, early, 5), ("new", "p", split, early, None)],
+                                  "ride_id string, park_id string, forecasted_time timestamp, collected_at timestamp, wait_time int")
+    waits = spark.createDataFrame([], "ride_id string, status string, standby_wait int, collected_at timestamp")
+    got = forecasts.correct_forecasts(given, waits, split).collect()
+    assert [(r.ride_id, r.wait_time, r.corrected_wait) for r in got] == [("new", 30, 30.0)] * 2
+
+
 def test_approx_distinct_within_five_percent(spark, sf_small):
     got = analysis.approx_distinct_rides(spark, sf_small)
     raw = spark.read.parquet(os.path.join(sf_small, "raw_wait_times.parquet")).where("ride_id IS NOT NULL")

@@ -106,6 +106,15 @@ def test_name_history_merge_matches_full_rebuild(spark, sf_small, scratch):
     assert sorted(merged.collect(), key=key) == sorted(full.collect(), key=key)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_updated_name_history_matches_reference_sql(spark, data_dir, tables):
+    import os
+    from tests.compare import duck, duck_rows, spark_rows
+    from waitline.plans import jobs, sql
+    tables_dir = os.path.join(data_dir, tables)
+    assert spark_rows(jobs.update_ride_name_history(spark, tables_dir)) == duck_rows(duck(tables_dir), sql.load("ride_name_history"))
+
+
 def test_name_history_merge_with_late_repeats(spark, sf_small, scratch):
     import os
     import pyarrow.parquet as pq

@@ -91,6 +91,29 @@ def forecast_skill(raw_forecast: DataFrame, raw_wait_times: DataFrame, parks: Da
     return out.withColumn("skill", F.when(F.col("last_week_mae") != 0, 1 - F.try_divide("forecast_mae", "last_week_mae")))
 
 
+def correct_forecasts(raw_forecast: DataFrame, raw_wait_times: DataFrame, split) -> DataFrame:
+    """Forecasts for ``split`` and later, drawn towards each ride's usual wait as far as that would have helped before.
+
+    The usual wait is the median of the hourly means at the same UTC hour, weekdays and
+    weekends apart: outages and rushes move it little. How far to go towards it is
+    learned from the errors of forecasts for hours before ``split``; no later wait is
+    used. A forecast for an hour at which its ride has no usual wait stays as it is.
+    """
+    slot = [F.hour("forecast_hour").alias("hour_of_day"), (F.weekday("forecast_hour") >= 5).alias("weekend")]
+    past = hourly_actuals(raw_wait_times.where(F.col("collected_at") < F.lit(split)))
+    usual = bounded_broadcast(past.groupBy("ride_id", *slot).agg(F.median("actual_wait").alias("usual")))
+    forecasts = _usable_forecasts(raw_forecast).select("*", *slot).join(usual, ["ride_id", "hour_of_day", "weekend"], "left")
+    early = (forecasts.where((F.col("forecasted_time") < F.lit(split)) & F.col("usual").isNotNull())
+             .groupBy("ride_id", "forecast_hour", "wait_time", "usual").agg(F.count(F.lit(1)).alias("n")).join(past, ["ride_id", "forecast_hour"]))
+    gap = F.col("usual") - F.col("wait_time")
+    off = [F.struct(F.round(F.sum(F.abs(F.col("wait_time") + gap * (k / 10) - F.col("actual_wait")) * F.col("n")), 3).alias("off"),
+                    F.lit(k / 10).alias("share")) for k in range(11)]
+    learned = early.agg(F.array_min(F.array(*off))["share"].alias("share")).first()["share"] or 0.0
+    return (forecasts.where(F.col("forecasted_time") >= F.lit(split))
+            .select("ride_id", "forecasted_time", "collected_at", "wait_time",
+                    (F.col("wait_time") + F.coalesce(gap, F.lit(0.0)) * learned).alias("corrected_wait")))
+
+
 def forecast_accuracy(raw_forecast: DataFrame, raw_wait_times: DataFrame, parks: DataFrame) -> DataFrame:
     """Last forecast made before each hour versus the hour's actual mean wait."""
     f = _usable_forecasts(raw_forecast).where(F.col("collected_at") < F.col("forecast_hour"))

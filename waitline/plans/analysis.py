@@ -3,10 +3,12 @@ weather effects, data quality and approximate statistics."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waitline.operators import forecasts, marts, outages, parks, quality, rides, weather
-from waitline.plans.inputs import Inputs
+from waitline.plans.inputs import Inputs, end_of_latest_day
 
 
 def park_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,6 +66,17 @@ def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.forecast_skill(i.raw_forecast, i.raw_wait_times, i.parks)
 
 
+def correct_forecasts(spark: SparkSession, tables_dir: str, split: dt.datetime | None = None) -> DataFrame:
+    """Forecasts of the last seven days (or from ``split`` on), corrected by what was known before."""
+    i = Inputs(spark, tables_dir)
+    end = split or end_of_latest_day(i.raw_wait_times)
+    if end is None:
+        end = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    elif split is None:
+        end -= dt.timedelta(days=7)
+    return forecasts.correct_forecasts(i.raw_forecast, i.raw_wait_times, end)
+
+
 def build_wait_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ride-hour's wait with everything known before it, to train wait models on."""
     i = Inputs(spark, tables_dir)

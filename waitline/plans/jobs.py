@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -219,3 +220,14 @@ def merge_ride_name_history(spark: SparkSession, history_base: str, raw: DataFra
     merged = rides.ride_name_history(raw) if old is None else rides.merge_name_history(old, raw, new_rows)
     storage.publish(merged, history_base)
     return storage.read_current(spark, history_base)
+
+
+def update_ride_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name history of all days but the newest, stored, with the newest day merged into it."""
+    raw = Inputs(spark, tables_dir).raw_wait_times
+    history, end = work_dir(spark, "name-history"), end_of_latest_day(raw)
+    if end is None:
+        return merge_ride_name_history(spark, history, raw, raw)
+    new = F.coalesce(F.col("collected_at") >= F.lit(end - dt.timedelta(days=1)), F.lit(False))
+    merge_ride_name_history(spark, history, raw.where(~new), raw.where(~new))
+    return merge_ride_name_history(spark, history, raw, raw.where(new))
