@@ -54,6 +54,22 @@ def test_forecasts_without_a_usual_wait_stay_as_they_are(spark):
     assert [(r.ride_id, r.wait_time, r.corrected_wait) for r in got] == [("new", 30, 30.0)] * 2
 
 
+def test_usual_waits_are_not_sent_to_every_task(spark):
+    """There is one for every ride and hour of the day, so they grow with the rides."""
+    split, early = dt.datetime(2026, 4, 6, 12, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 30, 12, tzinfo=dt.timezone.utc)
+    given = spark.createDataFrame([("a", "p", t, early - dt.timedelta(hours=2), 30) for t in (early, split)],
+                                  "ride_id string, park_id string, forecasted_time timestamp, collected_at timestamp, wait_time int")
+    waits = spark.createDataFrame([("a", "OPERATING", 50, early)], "ride_id string, status string, standby_wait int, collected_at timestamp")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = forecasts.correct_forecasts(given, waits, split)
+        assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+        assert [r.corrected_wait for r in got.collect()] == [50.0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_approx_distinct_within_five_percent(spark, sf_small):
     got = analysis.approx_distinct_rides(spark, sf_small)
     raw = spark.read.parquet(os.path.join(sf_small, "raw_wait_times.parquet")).where("ride_id IS NOT NULL")

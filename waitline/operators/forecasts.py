@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waitline.functions.columns import hour_bucket, wait_mean
 from waitline.operators.marts import filter_operating, filter_reported_waits
+from waitline.session import cut_lineage
 from waitline.sources.tables import bounded_broadcast, with_local_time, with_park_name
 
 HOUR_US = 3_600_000_000
@@ -101,15 +102,19 @@ def correct_forecasts(raw_forecast: DataFrame, raw_wait_times: DataFrame, split)
     """
     slot = [F.hour("forecast_hour").alias("hour_of_day"), (F.weekday("forecast_hour") >= 5).alias("weekend")]
     past = hourly_actuals(raw_wait_times.where(F.col("collected_at") < F.lit(split)))
-    usual = bounded_broadcast(past.groupBy("ride_id", *slot).agg(F.median("actual_wait").alias("usual")))
-    forecasts = _usable_forecasts(raw_forecast).select("*", *slot).join(usual, ["ride_id", "hour_of_day", "weekend"], "left")
-    early = (forecasts.where((F.col("forecasted_time") < F.lit(split)) & F.col("usual").isNotNull())
-             .groupBy("ride_id", "forecast_hour", "wait_time", "usual").agg(F.count(F.lit(1)).alias("n")).join(past, ["ride_id", "forecast_hour"]))
+    # each slot keeps the hours behind its median, so the waits are gathered once for both
+    usual = cut_lineage(past.groupBy("ride_id", *slot).agg(F.median("actual_wait").alias("usual"), F.collect_list(F.struct("forecast_hour", "actual_wait")).alias("hours")),
+                        "usual-hours")
+    forecasts = _usable_forecasts(raw_forecast)
+    early = (forecasts.where(F.col("forecasted_time") < F.lit(split)).select("ride_id", "forecast_hour", "wait_time")
+             .join(usual.select("ride_id", "usual", F.inline("hours")), ["ride_id", "forecast_hour"]))
     gap = F.col("usual") - F.col("wait_time")
-    off = [F.struct(F.round(F.sum(F.abs(F.col("wait_time") + gap * (k / 10) - F.col("actual_wait")) * F.col("n")), 3).alias("off"),
+    off = [F.struct(F.round(F.sum(F.abs(F.col("wait_time") + gap * (k / 10) - F.col("actual_wait"))), 3).alias("off"),
                     F.lit(k / 10).alias("share")) for k in range(11)]
     learned = early.agg(F.array_min(F.array(*off))["share"].alias("share")).first()["share"] or 0.0
     return (forecasts.where(F.col("forecasted_time") >= F.lit(split))
+            .select("ride_id", "forecasted_time", "collected_at", "wait_time", *slot)
+            .join(usual.drop("hours"), ["ride_id", "hour_of_day", "weekend"], "left")
             .select("ride_id", "forecasted_time", "collected_at", "wait_time",
                     (F.col("wait_time") + F.coalesce(gap, F.lit(0.0)) * learned).alias("corrected_wait")))
 
