@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from waitline.functions.columns import temp_category, wait_category, weather_condition
+from waitline.functions.columns import row_digest, temp_category, wait_category, weather_condition
 
 
 @pytest.mark.parametrize("wait,label", [(None, "NO_DATA"), (-5, "SHORT"), (0, "SHORT"), (15, "SHORT"),
@@ -88,3 +88,8 @@ def test_sequences_never_window_a_whole_key(spark, sf_small, name):
         partition, order = (m.group(1), m.group(2)) if m else ("", unkeyed.search(line).group(1))
         # rows are windowed per (key, day); only the one-row-per-day summary is ordered per key
         assert "_seq_day" in partition or order.startswith("_seq_day"), (partition, order)
+
+
+def test_row_digest_tells_missing_values_apart(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", None), (None, None), ("", None)], "x string, y string")
+    assert sorted(r["count"] for r in rows.groupBy(*row_digest(["x", "y"])).count().collect()) == [1, 1, 1, 2]

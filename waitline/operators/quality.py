@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitline.functions.columns import row_digest
 from waitline.sources.tables import bounded_broadcast
 
 QUARANTINE_REASONS = ["null_ride_id", "negative_wait", "unknown_park"]
 
 
 def repeat_groups(raw: DataFrame) -> DataFrame:
-    """Rows grouped by every column (NULL equals NULL) with their copy count ``n``."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Groups of rows equal in every column (NULL equals NULL): their date and copy count ``n``.
+
+    Rows are told apart by a digest of their values, not by the values themselves.
+    """
+    rows = raw.select("collected_date", *row_digest(raw.columns))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
 def duplicate_load_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -38,25 +43,24 @@ def _known(df: DataFrame, parks: DataFrame) -> DataFrame:
 def data_quality_report(raw: DataFrame, parks: DataFrame) -> DataFrame:
     """Daily counts of rule breaks in the raw wait table.
 
-    Rows are first collapsed to distinct rows with a copy count, so the
-    repeat count and every other rule come out of one aggregation.
+    Repeats come from groups of equal rows, every other rule from plain counts.
     """
-    g = _known(repeat_groups(raw), parks)
-    n = F.col("n")
-
     def rows_where(cond):
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
-
-    return (g.groupBy("collected_date")
-            .agg(F.sum(n).cast("long").alias("rows"),
-                 rows_where(F.col("ride_id").isNull()).alias("null_ride_ids"),
-                 rows_where(F.col("ride_name").isNull()).alias("null_ride_names"),
-                 rows_where(F.col("standby_wait") < 0).alias("negative_waits"),
-                 rows_where(~F.col("_known")).alias("unknown_parks"),
-                 rows_where(F.col("status").isNull()).alias("null_status"),
-                 F.sum(n - 1).cast("long").alias("repeated_rows"),
-                 rows_where((F.col("status") == "OPERATING") & F.col("standby_wait").isNull())
-                 .alias("operating_without_wait")))
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+
+    day = F.struct("collected_date").alias("_day")  # as a struct, a missing date equals another one
+    repeats = repeat_groups(raw).groupBy(day).agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
+    counts = (_known(raw, parks).groupBy(day)
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   rows_where(F.col("ride_id").isNull()).alias("null_ride_ids"),
+                   rows_where(F.col("ride_name").isNull()).alias("null_ride_names"),
+                   rows_where(F.col("standby_wait") < 0).alias("negative_waits"),
+                   rows_where(~F.col("_known")).alias("unknown_parks"),
+                   rows_where(F.col("status").isNull()).alias("null_status"),
+                   rows_where((F.col("status") == "OPERATING") & F.col("standby_wait").isNull())
+                   .alias("operating_without_wait")))
+    return counts.join(repeats, "_day").select("_day.collected_date", "rows", "null_ride_ids", "null_ride_names", "negative_waits", "unknown_parks",
+                                               "null_status", "repeated_rows", "operating_without_wait")
 
 
 def with_quarantine_reason(raw: DataFrame, parks: DataFrame) -> DataFrame:
