@@ -27,18 +27,21 @@ def _micros_desc(col: str):
 def ride_catalog(raw: DataFrame, parks: DataFrame) -> DataFrame:
     """One row per ride: latest name and park, first/last sighting, poll counts.
 
-    "Latest" is a min over (-time, value): the newest row wins and the
-    smallest value breaks ties, all in one partial/final aggregate.
+    Polls are first counted per ride, name and park, which needs only numbers
+    for each. "Latest" is then a min over (-time, value): the newest row wins
+    and the smallest value breaks ties.
     """
     rows = raw.where(F.col("ride_id").isNotNull())
-    named = F.when(F.col("ride_name").isNotNull(), F.struct(_micros_desc("collected_at").alias("t"),
-                                                           F.col("ride_name").alias("v")))
-    agg = rows.groupBy("ride_id").agg(
-        F.min(named).alias("latest_name"),
-        F.min(F.struct(_micros_desc("collected_at").alias("t"), F.col("park_id").alias("v"))).alias("latest_park"),
-        F.min("collected_at").alias("first_seen"), F.max("collected_at").alias("last_seen"),
-        F.count(F.lit(1)).alias("polls"),
-        F.count_if(F.col("status") == "OPERATING").alias("operating_polls"),
+    # a missing time comes first, as a NULL does in a min over structs
+    newest = F.min(F.coalesce(_micros_desc("collected_at"), F.lit(-(2 ** 63)))).alias("t")
+    seen = rows.groupBy("ride_id", "ride_name", "park_id").agg(
+        newest, F.min("collected_at").alias("first_seen"), F.max("collected_at").alias("last_seen"), F.count(F.lit(1)).alias("polls"),
+        F.count_if(F.col("status") == "OPERATING").alias("operating_polls"))
+    agg = seen.groupBy("ride_id").agg(
+        F.min(F.when(F.col("ride_name").isNotNull(), F.struct("t", F.col("ride_name").alias("v")))).alias("latest_name"),
+        F.min(F.struct("t", F.col("park_id").alias("v"))).alias("latest_park"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("polls").alias("polls"), F.sum("operating_polls").alias("operating_polls"),
         F.count_distinct("ride_name").alias("names"))
     flat = agg.select("ride_id", F.col("latest_name.v").alias("latest_name"), F.col("latest_park.v").alias("park_id"),
                       "first_seen", "last_seen", "polls", "operating_polls", "names")
