@@ -70,3 +70,7 @@ def test_predictor_deals_its_training_polls_by_their_number(polls, parks, spark,
     readings = spark.createDataFrame([], "collected_at timestamp, temperature_f double, humidity_pct int, precipitation_mm double, weather_code int, wind_speed_kmh double, collected_date date")
     assert models.wait_predictor(polls, readings, parks).count() > 0
     assert dealt == [4]
+
+
+def test_names_are_added_up_by_day_before_they_are_put_in_order(polls):
+    assert rides.name_stretches(polls).count() == 3 * 20

@@ -154,3 +154,12 @@ def test_late_poll_splits_a_stored_name_run(spark, scratch):
     merged = jobs.merge_ride_name_history(spark, f"{scratch}/h", polls.unionByName(late), late)
     got = [(r.ride_name, r.polls, r.is_current) for r in merged.orderBy("valid_from").collect()]
     assert got == [("A", 5, False), ("B", 1, False), ("A", 5, True)]
+
+
+def test_names_that_alternate_within_a_day(spark):
+    from waitline.operators.rides import ride_name_history
+    names = [(0, "A"), (1, "B"), (2, "A"), (2, "A"), (3, "B"), (3, "C"), (30, "C"), (31, "A")]
+    polls = spark.createDataFrame([("r", n, h) for h, n in names], "ride_id string, ride_name string, h int")
+    history = ride_name_history(polls.withColumn("collected_at", F.timestamp_seconds(F.col("h") * 3600)))
+    got = [(r.ride_name, r.valid_from.hour + 24 * (r.valid_from.day - 1), r.polls) for r in history.orderBy("valid_from", "ride_name").collect()]
+    assert got == [("A", 0, 1), ("B", 1, 1), ("A", 2, 2), ("B", 3, 1), ("C", 3, 2), ("A", 31, 1)]

@@ -19,6 +19,8 @@ OPEN_UNTIL_HOUR = 22
 
 #: Polls of a ride are put in order hour by hour: a busy ride's day may be too much for one task.
 BUCKET = "hour"
+#: Days on which a ride's names alternate are rare, and one number stands for each.
+MAX_MIXED_DAYS = 1_000_000
 
 
 def _micros_desc(col: str):
@@ -50,26 +52,47 @@ def ride_catalog(raw: DataFrame, parks: DataFrame) -> DataFrame:
                                               "last_seen", "polls", "operating_polls", "names")
 
 
-def ride_name_history(raw: DataFrame) -> DataFrame:
-    """Validity intervals of each ride's names (one row per run of equal names).
+def name_stretches(raw: DataFrame) -> DataFrame:
+    """Stretches of a ride's polls under one name, with their ``first`` and ``last`` poll and their number.
 
-    A run starts where the name differs from the previous poll's. Each run
+    Stretches of a ride don't overlap. A ride's polls of one day under one name are
+    added up before they are shuffled, which is a stretch unless another name was
+    seen in between; only such days are taken apart again, moment by moment.
+    """
+    ride_day = F.xxhash64("ride_id", "_day")
+    rows = (raw.where(F.col("ride_id").isNotNull() & F.col("ride_name").isNotNull())
+            .select("ride_id", "ride_name", "collected_at", F.to_date("collected_at").alias("_day")))
+    figures = [F.min("collected_at").alias("first"), F.max("collected_at").alias("last"), F.count(F.lit(1)).alias("polls")]
+    days = cut_lineage(rows.groupBy("ride_id", "ride_name", "_day").agg(*figures).withColumn("_ride_day", ride_day), "name-days")
+    before = F.lag("last").over(Window.partitionBy("_ride_day").orderBy("first"))
+    mixed = days.select("_ride_day", (before >= F.col("first")).alias("_mixed")).where("_mixed").select("_ride_day").distinct()
+    mixed = bounded_broadcast(mixed, MAX_MIXED_DAYS)
+    moments = rows.withColumn("_ride_day", ride_day).join(mixed, "_ride_day", "left_semi").groupBy("ride_id", "ride_name", "collected_at").agg(*figures)
+    columns = ["ride_id", "ride_name", "first", "last", "polls"]
+    return cut_lineage(days.join(mixed, "_ride_day", "left_anti").select(*columns).unionByName(moments.select(*columns)), "name-stretches")
+
+
+def ride_name_history(raw: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Validity intervals of each ride's names (one row per run of equal names), for all rides or those in ``of``.
+
+    A run starts where the name differs from the previous stretch's. Each run
     start then finds the next one (where its run ends) with the same
     day-split sequence, so a ride with many renames never lands on one task.
-    A run's poll count comes from running counts of the rows.
+    A run's poll count comes from running counts.
     """
-    rows = raw.where(F.col("ride_id").isNotNull() & F.col("ride_name").isNotNull()).select(
-        "ride_id", "ride_name", "collected_at", F.lit(1).cast("long").alias("_w"))
-    seq = with_previous(rows, "ride_id", [F.col("collected_at"), F.col("ride_name")], ["ride_name"],
-                        running=["_w"], bucket=BUCKET)
-    totals = rows.groupBy("ride_id").agg(F.sum("_w").alias("_total"))
+    rows = name_stretches(raw)
+    if of is not None:
+        rows = rows.join(of, "ride_id", "left_semi")
+    seq = with_previous(rows, "ride_id", [F.col("first"), F.col("ride_name")], ["ride_name"], ts="first",
+                        running=["polls"], bucket=BUCKET)
+    totals = rows.groupBy("ride_id").agg(F.sum("polls").alias("_total"))
     starts = (seq.where(F.col("prev_ride_name").isNull() | (F.col("prev_ride_name") != F.col("ride_name")))
-              .withColumn("_before", F.col("run__w") - F.col("_w")))
-    runs = (with_next(starts, "ride_id", [F.col("collected_at"), F.col("seq_no")], ["collected_at", "_before"])
+              .select("ride_id", "ride_name", "first", "seq_no", (F.col("run_polls") - F.col("polls")).alias("_before")))
+    runs = (with_next(starts, "ride_id", [F.col("first"), F.col("seq_no")], ["first", "_before"], ts="first")
             .join(totals, "ride_id"))
-    return runs.select("ride_id", "ride_name", F.col("collected_at").alias("valid_from"),
-                       F.col("next_collected_at").alias("valid_to"),
-                       F.col("next_collected_at").isNull().alias("is_current"),
+    return runs.select("ride_id", "ride_name", F.col("first").alias("valid_from"),
+                       F.col("next_first").alias("valid_to"),
+                       F.col("next_first").isNull().alias("is_current"),
                        F.coalesce(F.col("next__before") - F.col("_before"),
                                   F.col("_total") - F.col("_before")).alias("polls"))
 
@@ -245,6 +268,6 @@ def merge_name_history(history: DataFrame, raw: DataFrame, new_rows: DataFrame)
     arrives late splits or extends the run it falls into.
     """
     touched = new_rows.where(F.col("ride_id").isNotNull()).select("ride_id").distinct()
-    rebuilt = ride_name_history(raw.join(touched, "ride_id", "left_semi"))
+    rebuilt = ride_name_history(raw, touched)
     kept = history.join(touched, "ride_id", "left_anti")
     return kept.select(*HISTORY_COLUMNS).unionByName(rebuilt.select(*HISTORY_COLUMNS))
