@@ -74,3 +74,8 @@ def test_predictor_deals_its_training_polls_by_their_number(polls, parks, spark,
 
 def test_names_are_added_up_by_day_before_they_are_put_in_order(polls):
     assert rides.name_stretches(polls).count() == 3 * 20
+
+
+def test_outages_shuffle_polls_by_day_only(polls):
+    plan = rides.down_runs(polls)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "collected_at" in line]

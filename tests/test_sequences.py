@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from waitline.operators import sequences
 from waitline.operators.sequences import trailing_window, with_next, with_previous
 
 
@@ -163,3 +164,16 @@ def test_names_that_alternate_within_a_day(spark):
     history = ride_name_history(polls.withColumn("collected_at", F.timestamp_seconds(F.col("h") * 3600)))
     got = [(r.ride_name, r.valid_from.hour + 24 * (r.valid_from.day - 1), r.polls) for r in history.orderBy("valid_from", "ride_name").collect()]
     assert got == [("A", 0, 1), ("B", 1, 1), ("A", 2, 2), ("B", 3, 1), ("C", 3, 2), ("A", 31, 1)]
+
+
+def test_busy_days_are_split_by_hour(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "BUSY_ROWS", 3)
+    df = spark.createDataFrame(rows(), "k string, t timestamp, v int")
+    busy, hourly = (with_previous(df, "k", [F.col("t"), F.col("v")], ["v"], ts="t", running=["v"], bucket=b) for b in (sequences.BUSY, "hour"))
+    assert busy.columns == hourly.columns and sorted(busy.collect(), key=str) == sorted(hourly.collect(), key=str)
+
+
+def test_rows_of_one_moment_become_one(spark):
+    df = spark.createDataFrame([("a", 1, 5), ("a", 1, 7), ("a", 2, 1), (None, 1, 3)], "k string, s int, v int").withColumn("t", F.timestamp_seconds("s"))
+    got = with_previous(df, "k", [F.col("t")], ["v"], ts="t", moments={"v": F.max("v")})
+    assert sorted((r.k or "", r.t.second, r.v, r.prev_v, r.seq_no) for r in got.collect()) == [("", 1, 3, None, 1), ("a", 1, 7, None, 1), ("a", 2, 1, 7, 2)]
