@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from waitline.operators import models, quality, rides
+from waitline.operators import forecasts, models, quality, rides
 from waitline.operators.sequences import with_previous
 from waitline.plans import jobs
-from waitline.schemas import PARKS, RAW_WAIT_TIMES
+from waitline.schemas import PARKS, RAW_FORECAST, RAW_WAIT_TIMES
 from waitline.sources import storage
 
 
@@ -79,3 +79,9 @@ def test_names_are_added_up_by_day_before_they_are_put_in_order(polls):
 def test_outages_shuffle_polls_by_day_only(polls):
     plan = rides.down_runs(polls)._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "collected_at" in line]
+
+
+def test_wait_features_copy_no_rows(spark, polls, parks):
+    made = spark.createDataFrame([], RAW_FORECAST)
+    weather = spark.createDataFrame([], "weather_hour timestamp, temperature_f double, precipitation_mm double")
+    assert "Generate" not in forecasts.wait_features(polls, made, weather, parks)._jdf.queryExecution().executedPlan().toString()

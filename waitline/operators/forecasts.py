@@ -12,6 +12,8 @@ from waitline.session import cut_lineage
 from waitline.sources.tables import bounded_broadcast, with_local_time, with_park_name
 
 HOUR_US = 3_600_000_000
+#: How many different waits an int can hold.
+WAITS = 2 ** 32
 
 
 def latest_forecast_per_hour(raw_forecast: DataFrame) -> DataFrame:
@@ -157,19 +159,25 @@ def wait_features(raw_wait_times: DataFrame, raw_forecast: DataFrame, hourly_wea
     """The training table of wait models: each ride-hour's mean wait beside what was known before that hour.
 
     That is the ride's waits an hour, a day and a week earlier, the last forecast
-    made before the hour, and the weather of the previous hour. Earlier waits come from one
-    shuffle: every wait is also sent to the hours it is a feature of.
+    made before the hour, and the weather of the previous hour. Waits and forecasts
+    are brought down to one row per hour first. Then one shuffle by ride puts both
+    beside each other, as a ride has few hours however often it is polled.
     """
     rows = filter_operating(filter_reported_waits(raw_wait_times)).where(F.col("ride_id").isNotNull())
     listed = rows.join(bounded_broadcast(parks.select("park_id")), "park_id", "left_semi")
-    actual = listed.groupBy("ride_id", "park_id", hour_bucket("collected_at").alias("hour")).agg(F.avg("standby_wait").alias("wait"))
-    lags = {"actual_wait": 0, "hour_ago_wait": 1, "day_ago_wait": 24, "week_ago_wait": 168}
-    later = F.explode(F.array(*[F.struct(F.lit(h).alias("lag"), (F.col("hour") + F.expr(f"INTERVAL {h} HOURS")).alias("at")) for h in lags.values()]))
-    waits = (actual.select("ride_id", "park_id", "wait", later.alias("l")).groupBy("ride_id", "park_id", F.col("l.at").alias("hour"))
-             .agg(*[F.max(F.when(F.col("l.lag") == h, F.col("wait"))).alias(name) for name, h in lags.items()])
-             .where(F.col("actual_wait").isNotNull()))
-    forecast = last_forecast_before_hour(raw_forecast).select("ride_id", F.col("forecast_hour").alias("hour"), (-F.col("b.less")).alias("forecast_wait"))
+    actual = listed.groupBy("ride_id", "park_id", hour_bucket("collected_at").alias("hour")).agg(F.avg("standby_wait").alias("actual_wait"))
+    made = _usable_forecasts(raw_forecast).where(F.col("collected_at") < F.col("forecast_hour"))
+    # time and wait as one number: the largest is the newest forecast, and of those the one with the larger wait
+    newest = F.max(F.unix_micros("collected_at").cast("decimal(20,0)") * WAITS + F.col("wait_time") + WAITS // 2).alias("made")
+    forecast = (made.groupBy("ride_id", F.col("forecast_hour").alias("hour")).agg(newest)
+                .select("ride_id", "hour", (F.pmod("made", F.lit(WAITS)) - WAITS // 2).cast("int").alias("forecast_wait")))
+    both = actual.unionByName(forecast, allowMissingColumns=True).repartition("ride_id")
+    in_hour = Window.partitionBy("ride_id", "hour")
+    number = F.unix_seconds("hour") / 3600
+    of_ride = Window.partitionBy("ride_id", "park_id").orderBy(number.cast("long"))
+    lags = {"hour_ago_wait": 1, "day_ago_wait": 24, "week_ago_wait": 168}
+    waits = (both.withColumn("forecast_wait", F.max("forecast_wait").over(in_hour)).where(F.col("actual_wait").isNotNull())
+             .withColumns({name: F.max("actual_wait").over(of_ride.rangeBetween(-h, -h)) for name, h in lags.items()}))
     weather = hourly_weather.select((F.col("weather_hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "temperature_f", "precipitation_mm")
-    joined = waits.join(forecast, ["ride_id", "hour"], "left").join(bounded_broadcast(weather), "hour", "left")
-    return (with_local_time(joined, parks, "hour")
-            .select("ride_id", "park_id", "hour", *lags, "forecast_wait", "temperature_f", "precipitation_mm", "day_of_week", "local_hour"))
+    return (with_local_time(waits.join(bounded_broadcast(weather), "hour", "left"), parks, "hour")
+            .select("ride_id", "park_id", "hour", "actual_wait", *lags, "forecast_wait", "temperature_f", "precipitation_mm", "day_of_week", "local_hour"))
