@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from waitline.llm import line_dedup
 from waitline.operators import forecasts, models, quality, rides
 from waitline.operators.sequences import with_previous
 from waitline.plans import jobs
@@ -85,3 +86,16 @@ def test_wait_features_copy_no_rows(spark, polls, parks):
     made = spark.createDataFrame([], RAW_FORECAST)
     weather = spark.createDataFrame([], "weather_hour timestamp, temperature_f double, precipitation_mm double")
     assert "Generate" not in forecasts.wait_features(polls, made, weather, parks)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tokens_of_lines_are_shuffled_without_other_columns(spark, monkeypatch):
+    plans, write = {}, line_dedup.cut_lineage
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+    monkeypatch.setattr(line_dedup, "cut_lineage", noted)
+    docs = spark.createDataFrame([(1, "one two three four five six seven eight"), (2, "one two three four five six seven eight nine")], "doc_id long, text string")
+    assert [r.doc for r in line_dedup.repeated_lines(docs).collect() if r.removed] == [2]
+    made = [line for line in plans["line-postings"].splitlines() if "Generate explode(tokens" in line]
+    assert made and not any("at#" in line for line in made)

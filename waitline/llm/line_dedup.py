@@ -84,9 +84,11 @@ def similar_lines(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: s
     sets = cut_lineage(_shingled(_lines_at(docs, close, id_col, text_col), width).filter("line = close").dropDuplicates(["line"])
                        .select("line", F.struct("doc", "place").alias("at"), "tokens"), "line-sets")
 
-    ranked = (sets.select("line", "at", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    # Only lines and tokens are shuffled by token; what else is known of a line comes back once for each line.
+    ranked = (sets.select("line", F.explode("tokens").alias("token"))
               .withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1")
-              .groupBy("line").agg(F.first("at").alias("at"), F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("df", "token"))).alias("own"))
+              .groupBy("line").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("own"))
+              .join(sets.select("line", "at", F.size("tokens").alias("n")), "line")
               .withColumn("kept", F.size("own") - F.ceil(F.col("n") * percent / 100).cast("int") + 1).filter("kept > 0"))
     # A token's position counts those that no other line has, which come first.
     posted = cut_lineage(ranked.select("line", "at", "n", (F.col("n") - F.size("own")).alias("single"), F.posexplode(F.slice("own", 1, F.col("kept"))).alias("i", "own"))
