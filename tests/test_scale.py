@@ -99,3 +99,27 @@ def test_tokens_of_lines_are_shuffled_without_other_columns(spark, monkeypatch):
     assert [r.doc for r in line_dedup.repeated_lines(docs).collect() if r.removed] == [2]
     made = [line for line in plans["line-postings"].splitlines() if "Generate explode(tokens" in line]
     assert made and not any("at#" in line for line in made)
+
+
+def test_long_lines_with_a_common_phrase_are_not_compared(spark, monkeypatch):
+    tables, write = {}, line_dedup.cut_lineage
+
+    def noted(df, name):
+        tables[name] = write(df, name)
+        return tables[name]
+    monkeypatch.setattr(line_dedup, "cut_lineage", noted)
+    phrase = " ".join(f"common{k}" for k in range(16))
+    docs = spark.createDataFrame([(i, " ".join(f"own{i}x{k}" for k in range(184)) + " " + phrase) for i in range(20)], "doc_id long, text string")
+    assert not [r for r in line_dedup.repeated_lines(docs).collect() if r.removed]
+    assert tables["close-lines"].count() == 0
+
+
+def test_similar_lines_of_any_length_are_found(spark):
+    def line(name, shingles):
+        return " ".join(f"{name}{k}" for k in range(shingles + 4))
+    rows = []
+    for n in (1, 4, 30, 60, 100, 240, 900):
+        least = -(-n * 75 // 100)
+        rows += [(n, line(f"a{n}x", n) + "\n" + line(f"b{n}x", n)), (1000 + n, line(f"a{n}x", least) + "\n" + line(f"b{n}x", least - 1))]
+    got = {r.doc: r.removed for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.removed}
+    assert got == {1000 + n: [0] for n in (1, 4, 30, 60, 100, 240, 900)}

@@ -20,8 +20,9 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: No more lines than this can each be a larger share of all lines than its inverse.
 FREQUENT_LINES = 10_000
-#: Similar lines share this many index entries, or all they have in common if that is less.
-SHARED_ENTRIES = 2
+#: Similar lines share this many index entries and one more for every so many tokens, or all they have in common if that is less.
+#: Long lines share a few with others by chance.
+SHARED_ENTRIES, TOKENS_PER_ENTRY = 2, 25
 
 #: A line in lower case with one space between words and none around them.
 _PLAIN = r"""trim(if(contains(raw, '  ') or raw rlike '[\\t-\\r]', regexp_replace(lower(raw), '[ \\t-\\r]+', ' '), lower(raw)))"""
@@ -55,6 +56,16 @@ def _shingled(lines: DataFrame, width: int) -> DataFrame:
             .withColumn("tokens", F.sort_array(F.array_distinct("shingles"))).drop("shingles"))
 
 
+def _common(size: str, percent: int) -> str:
+    """SQL for the fewest tokens that a line of ``size`` tokens has in common with a similar one, which is no shorter than that."""
+    return f"cast(ceil({size} * {percent} / 100) as int)"
+
+
+def _shared(size: str, common: str) -> str:
+    """SQL for the index entries that two similar lines share if both have ``size`` tokens at least, ``common`` of them in common."""
+    return f"least({SHARED_ENTRIES} + cast({size} div {TOKENS_PER_ENTRY} as int), {common})"
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Lines of ``pairs`` (line, other) that are similar to the other one."""
     own = sets.select("line", "tokens")
@@ -78,21 +89,21 @@ def similar_lines(docs: DataFrame, lines: DataFrame, first: DataFrame, id_col: s
     shared = (entries.withColumn("least", F.min("line").over(same)).withColumn("most", F.max("line").over(same))
               .filter("least < most").dropDuplicates(["token", "line"]))
     close = (shared.groupBy("line").agg(F.count("*").alias("found")).join(first, "line")
-             .filter(f"found >= least({SHARED_ENTRIES}, ceil(n * {percent} / 100))")
+             .filter(f"found >= {_shared(_common('n', percent), _common('n', percent))}")
              .select(F.col("line").alias("close"), "first.doc", "first.place"))
     close = cut_lineage(close, "close-lines")
     sets = cut_lineage(_shingled(_lines_at(docs, close, id_col, text_col), width).filter("line = close").dropDuplicates(["line"])
-                       .select("line", F.struct("doc", "place").alias("at"), "tokens"), "line-sets")
+                       .select("line", F.struct("doc", "place").alias("at"), F.size("tokens").alias("n"), "tokens"), "line-sets")
 
     # Only lines and tokens are shuffled by token; what else is known of a line comes back once for each line.
+    rarest = Window.partitionBy("line").orderBy("df", "token")
+    whole = rarest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = (sets.select("line", F.explode("tokens").alias("token"))
               .withColumn("df", F.count("*").over(Window.partitionBy("token"))).filter("df > 1")
-              .groupBy("line").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("own"))
-              .join(sets.select("line", "at", F.size("tokens").alias("n")), "line")
-              .withColumn("kept", F.size("own") - F.ceil(F.col("n") * percent / 100).cast("int") + 1).filter("kept > 0"))
+              .select("line", "token", F.row_number().over(rarest).alias("i"), F.count("*").over(whole).alias("own")))
     # A token's position counts those that no other line has, which come first.
-    posted = cut_lineage(ranked.select("line", "at", "n", (F.col("n") - F.size("own")).alias("single"), F.posexplode(F.slice("own", 1, F.col("kept"))).alias("i", "own"))
-                         .select("line", "at", "n", (F.col("single") + F.col("i")).alias("pos"), "own.token"), "line-postings")
+    posted = cut_lineage(ranked.join(sets.select("line", "at", "n"), "line").filter(f"i <= own - {_common('n', percent)} + 1")
+                         .select("line", "at", "n", F.expr("n - own + i - 1").alias("pos"), "token"), "line-postings")
     fits = f"""100 * least(n, other_n) >= {percent} * greatest(n, other_n)
                and (100 + {percent}) * (1 + least(n - pos, other_n - other_pos) - 1) >= {percent} * (n + other_n)"""
     as_other = [F.col(c).alias(f"other_{c}") for c in ("at", "n", "pos")] + [F.col("line").alias("other")]
@@ -114,18 +125,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     numbered from 0 and come in the order of documents, then lines. Upper and
     lower case and white space make no difference. Blank lines stay.
     """
-    common = f"cast(ceil(size(tokens) * {percent} / 100) as int)"
-    kept = f"size(tokens) - {common} + least({SHARED_ENTRIES}, {common})"
+    common = _common("size(tokens)", percent)
+    kept = f"size(tokens) - {common} + {_shared('size(tokens)', common)}"
     lines = cut_lineage(_shingled(_raw_lines(docs, id_col, text_col), width)
                         .select("doc", "place", "line", F.monotonically_increasing_id().alias("row"), F.size("tokens").alias("n"),
                                 F.expr(f"slice(tokens, 1, {kept})").alias("index")), "lines")
     first = cut_lineage(lines.groupBy("line").agg(F.min(F.struct("doc", "place", "row")).alias("first"), F.max("n").alias("n"), F.count("*").alias("times")), "first-lines")
     similar = similar_lines(docs, lines, first, id_col, text_col, width, percent).withColumn("similar", F.lit(True))
-    places = lines.select(F.struct("doc", "place").alias("at"), "line").distinct()
+    places = lines.select(F.struct("doc", "place").alias("at"), "line")
     judged = first.join(similar, "line", "left").select("line", F.when(F.col("similar").isNull(), F.struct("first.doc", "first.place")).alias("keeps"))
     gone = F.when(F.col("keeps").isNull() | (F.col("keeps") != F.col("at")), F.col("at.place"))
-    return (places.join(judged, "line").groupBy(F.col("at.doc").alias("doc"))
-            .agg(F.count("*").alias("n_lines"), F.count(gone).alias("n_removed"), F.sort_array(F.collect_list(gone)).alias("removed")))
+    # Rows that repeat a document's id and text count once; after the join their lines are in one place already.
+    return (places.join(judged, "line").select("line", "at", gone.alias("gone")).distinct().groupBy(F.col("at.doc").alias("doc"))
+            .agg(F.count("*").alias("n_lines"), F.count("gone").alias("n_removed"), F.sort_array(F.collect_list("gone")).alias("removed")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
